@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 # Largest number of groups whose per-group constants are broadcast to every
 # task; beyond it the same join runs as a shuffle join.
 MAX_BROADCAST_GROUPS = 100_000
+# Groups up to this many values are handled by Spark's exact percentile
+# aggregate in one task each; larger ones are bracketed first.
+SMALL_GROUP_ROWS = 2_000_000
 
 
 def one_row_totals(df: DataFrame, *aggs: Column) -> DataFrame:
@@ -42,22 +45,39 @@ def exact_percentiles(
     vals = df.select(*[F.col(g) for g in groups], F.col(value_col).cast("double").alias("v")).filter(
         F.col("v").isNotNull()
     )
+    # Group sizes decide the plan: groups no larger than SMALL_GROUP_ROWS are
+    # small enough for Spark's exact ``percentile`` aggregate, which keeps a
+    # group's values in one task; larger groups take the bracketed path.
+    sizes = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("m")).agg(
+        F.max("m").alias("largest"), F.count(F.lit(1)).alias("groups")
+    ).collect()[0]
+    largest = sizes["largest"] or 0
+    small = (not keys) or sizes["groups"] <= MAX_BROADCAST_GROUPS
+    if largest <= SMALL_GROUP_ROWS:
+        result = vals.groupBy(*keys).agg(F.percentile("v", list(probs)).alias("_p")).select(
+            *keys, *[F.col("_p")[j].alias(f"p{j}") for j in range(len(probs))]
+        )
+    else:
+        result = _bracketed(vals, probs, keys, accuracy, small)
+    if keys:
+        # Groups with no non-null value still appear, with null percentiles.
+        all_groups = df.select(*keys).distinct()
+        return all_groups.join(result, keys, "left")
+    return _single_row(df, result, len(probs))
+
+
+def _bracketed(vals: DataFrame, probs: Sequence[float], keys: list[str], accuracy: int, small: bool) -> DataFrame:
     eps = 1.0 / accuracy
     qs: list[float] = []
     for p in probs:
         qs.append(max(0.0, p - 3 * eps))
         qs.append(min(1.0, p + 3 * eps))
-
     sketch = vals.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("m"),
         F.min("v").alias("mn"),
         F.max("v").alias("mx"),
         F.percentile_approx("v", qs, accuracy).alias("ap"),
     )
-    # One row per group; small when groups are few, which is checked before
-    # any of it is broadcast.
-    sketch = sketch.cache()
-    small = (not keys) or sketch.count() <= MAX_BROADCAST_GROUPS
     # Per wanted percentile: target ranks and a bracket that should hold them.
     brackets = sketch.select(
         *keys,
@@ -78,25 +98,17 @@ def exact_percentiles(
             )
         ).alias("b"),
     ).select(*keys, "m", "b.*")
-    brackets = brackets.withColumn("k0", F.floor("pos")).withColumn("k1", F.ceil("pos"))
-
-    located = _locate(vals, brackets, keys, small)
-    # Groups whose bracket missed a target rank (possible only for tiny
-    # groups or a broken sketch bound) are redone over their full range.
-    missed = located.filter(~F.col("ok")).select(*keys, "j")
-    retry = brackets.join(missed, [*keys, "j"], "left_semi").withColumn("lo", F.col("mn")).withColumn("hi", F.col("mx"))
-    located = located.filter(F.col("ok")).unionByName(_locate(vals, retry, keys, small))
-
-    result = located.groupBy(*keys).agg(
+    brackets = brackets.withColumn("k0", F.floor("pos")).withColumn("k1", F.ceil("pos")).cache()
+    located = _locate(vals, brackets, keys, small).cache()
+    # A bracket that missed a target rank (possible only when the sketch's
+    # rank bound fails) is redone over the group's full range.
+    if located.filter(~F.col("ok")).limit(1).count() > 0:
+        missed = located.filter(~F.col("ok")).select(*keys, "j")
+        retry = brackets.join(missed, [*keys, "j"], "left_semi").withColumn("lo", F.col("mn")).withColumn("hi", F.col("mx"))
+        located = located.filter(F.col("ok")).unionByName(_locate(vals, retry, keys, small))
+    return located.groupBy(*keys).agg(
         *[F.max(F.when(F.col("j") == j, F.col("value"))).alias(f"p{j}") for j in range(len(probs))]
     )
-    if keys:
-        # Groups with no non-null value still appear, with null percentiles.
-        all_groups = df.select(*keys).distinct()
-        result = all_groups.join(result, keys, "left")
-    else:
-        result = _single_row(df, result, len(probs))
-    return result
 
 
 def _single_row(df: DataFrame, result: DataFrame, n: int) -> DataFrame:

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shipwise.operators import features as ft
-from shipwise.session import fresh_dir
+from shipwise.operators import preprocessing as pp
+from shipwise.plans.store import exists, fingerprint, store_dir, stored_table
 from shipwise.sources.tables import Tables
 
+FEATURE_INPUTS = ("shop_orders", "order_items", "customers", "sellers", "products", "category_names")
+
 
 def order_features_of(t: Tables) -> DataFrame:
     return ft.order_features(t.shop_orders, t.order_items, t.customers, t.sellers, t.products, t.category_names)
@@ -17,9 +21,9 @@ def materialized_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feature table written once to the shared work folder and read back,
     so multi-pass jobs (split, quantiles, training epochs) scan a plain table
     instead of re-running the joins, and a lost executor recomputes nothing."""
-    out = fresh_dir(spark, "order_features")
-    order_features_of(Tables(spark, tables_dir)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return stored_table(
+        spark, "order_features", tables_dir, FEATURE_INPUTS, lambda: order_features_of(Tables(spark, tables_dir))
+    )
 
 
 def build_order_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,3 +42,91 @@ def feature_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_rate_by_state_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ft.late_rate_by_state_pair(order_features_of(Tables(spark, tables_dir)))
+
+
+# ------------------------------------------------------ training-set jobs
+
+
+def split_features(spark: SparkSession, tables_dir: str, fractions=(0.6, 0.2, 0.2), seed: int = 42) -> DataFrame:
+    """Feature rows with their exact split, written once per input."""
+    return stored_table(
+        spark,
+        "split_features",
+        tables_dir,
+        FEATURE_INPUTS,
+        lambda: pp.split_assignment(materialized_features(spark, tables_dir), "order_id", fractions, seed),
+        extra=f"{fractions}:{seed}",
+    )
+
+
+def train_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return split_features(spark, tables_dir).filter(F.col("split") == "train")
+
+
+def prepared_set(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, pp.PreparedState, str]:
+    """The prepared training set and its fitted state, written together in
+    one folder (``rows`` and ``state``) and reused while the inputs hold."""
+    path = store_dir(spark, "prepared", fingerprint(spark, tables_dir, FEATURE_INPUTS, "middle75:seed42"))
+    if not exists(spark, f"{path}/state/_SUCCESS"):
+        prepared, state = pp.prepare(split_features(spark, tables_dir).drop("split"))
+        prepared.write.mode("overwrite").parquet(f"{path}/rows")
+        rows = spark.read.parquet(f"{path}/rows")
+        state.n_rows = {r["split"]: r["n"] for r in rows.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
+        pp.save_state(spark, state, f"{path}/state")
+    return spark.read.parquet(f"{path}/rows"), pp.load_state(spark, f"{path}/state"), path
+
+
+def prepare_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prepared_set(spark, tables_dir)[0]
+
+
+def train_validation_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return split_features(spark, tables_dir).select("order_id", "split")
+
+
+def _bounds_frame(spark: SparkSession, lo, hi) -> DataFrame:
+    return spark.createDataFrame([(lo, hi)], "lower double, upper double")
+
+
+def target_clip_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _bounds_frame(spark, *pp.middle_bounds(train_rows(spark, tables_dir)))
+
+
+def target_iqr_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _bounds_frame(spark, *pp.iqr_bounds(train_rows(spark, tables_dir)))
+
+
+def approx_target_clip_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _bounds_frame(spark, *pp.approx_middle_bounds(train_rows(spark, tables_dir)))
+
+
+def categorical_vocabularies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    vocab = pp.fit_vocabularies(train_rows(spark, tables_dir), list(ft.CATEGORICALS))
+    return pp.vocabulary_table(spark, vocab)
+
+
+def imputation_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pp.split_medians(split_features(spark, tables_dir), ft.NUMERIC_FEATURES)
+
+
+def approx_imputation_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pp.split_medians(split_features(spark, tables_dir), ft.NUMERIC_FEATURES, approx=True)
+
+
+def standardization_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, state, _ = prepared_set(spark, tables_dir)
+    rows = [(i, f, state.means[i], state.stds[i], state.scales[i]) for i, f in enumerate(state.features)]
+    return spark.createDataFrame(rows, "position int, feature string, mean double, std double, scale double")
+
+
+def split_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepared, state, _ = prepared_set(spark, tables_dir)
+    return prepared.groupBy("split").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.lit(len(state.features)).alias("n_features"),
+        F.lit(state.clip_lower).cast("double").alias("clip_lower"),
+        F.lit(state.clip_upper).cast("double").alias("clip_upper"),
+        F.min("delivery_days").alias("target_min"),
+        F.max("delivery_days").alias("target_max"),
+        F.avg("delivery_days").alias("target_mean"),
+    )
