@@ -139,6 +139,30 @@ def order_line_rollup(lines: DataFrame, products: DataFrame, category_names: Dat
     )
 
 
+def _assemble(base: DataFrame, rollup: DataFrame, seller_side: DataFrame, customers: DataFrame) -> DataFrame:
+    return (
+        base.join(rollup, "order_id", "inner")
+        .join(seller_side, "primary_seller_id", "left")
+        .join(customers.select("customer_id", "customer_state"), "customer_id", "left")
+        .withColumn("approval_delay_hours", hours_between("order_purchase_timestamp", "order_approved_at"))
+        .withColumn("purchase_weekday", purchase_weekday("order_purchase_timestamp"))
+        .withColumn("purchase_hour", F.hour("order_purchase_timestamp"))
+        .withColumn("purchase_month", F.month("order_purchase_timestamp"))
+        .withColumn(
+            "same_state", F.coalesce((F.col("customer_state") == F.col("primary_seller_state")).cast("int"), F.lit(0))
+        )
+    )
+
+
+def _seller_side(history_lines: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Seller history and seller state in one seller-keyed table."""
+    return (
+        _history_of(history_lines)
+        .join(sellers.select("seller_id", F.col("seller_state").alias("primary_seller_state")), "seller_id", "full")
+        .withColumnRenamed("seller_id", "primary_seller_id")
+    )
+
+
 def order_features(
     orders: DataFrame,
     items: DataFrame,
@@ -156,25 +180,41 @@ def order_features(
     base = modelling_orders(orders)
     lines = labelled_items(items, base)
     hist_lines = lines if history_orders is None else lines.join(history_orders.select("order_id"), "order_id", "left_semi")
-    seller_side = _history_of(hist_lines).join(
-        sellers.select("seller_id", F.col("seller_state").alias("primary_seller_state")), "seller_id", "full"
-    ).withColumnRenamed("seller_id", "primary_seller_id")
     rollup = order_line_rollup(lines, products, category_names)
-    out = (
-        base.join(rollup, "order_id", "inner")
-        .join(seller_side, "primary_seller_id", "left")
-        .join(customers.select("customer_id", "customer_state"), "customer_id", "left")
-        .withColumn("approval_delay_hours", hours_between("order_purchase_timestamp", "order_approved_at"))
-        .withColumn("purchase_weekday", purchase_weekday("order_purchase_timestamp"))
-        .withColumn("purchase_hour", F.hour("order_purchase_timestamp"))
-        .withColumn("purchase_month", F.month("order_purchase_timestamp"))
-        .withColumn(
-            "same_state", F.coalesce((F.col("customer_state") == F.col("primary_seller_state")).cast("int"), F.lit(0))
-        )
-    )
+    out = _assemble(base, rollup, _seller_side(hist_lines, sellers), customers)
     return out.select(*FEATURE_COLUMNS)
 
 
+OPEN_STATUSES = ("shipped", "invoiced", "processing", "approved")
+
+
+def open_order_features(
+    orders: DataFrame,
+    items: DataFrame,
+    customers: DataFrame,
+    sellers: DataFrame,
+    products: DataFrame,
+    category_names: DataFrame,
+    statuses: tuple[str, ...] = OPEN_STATUSES,
+) -> DataFrame:
+    """Inputs for approved orders still in transit: the numeric features as in
+    the feature table, with seller history from delivered orders only and the
+    promise measured from approval. One row per such order with a line."""
+    base = orders.filter(F.col("order_status").isin(list(statuses)) & F.col("order_approved_at").isNotNull()).select(
+        "order_id",
+        "customer_id",
+        "order_purchase_timestamp",
+        "order_approved_at",
+        days_between("order_approved_at", "order_estimated_delivery_date").alias("estimated_days"),
+    )
+    open_lines = items.select(
+        "order_id", "order_item_id", "seller_id", "product_id", "price", "freight_value", "shipping_limit_date"
+    ).join(base.select("order_id", "order_approved_at"), "order_id", "inner")
+    history = labelled_items(items, modelling_orders(orders))
+    rollup = order_line_rollup(open_lines, products, category_names)
+    return _assemble(base, rollup, _seller_side(history, sellers), customers)
+
+
 def feature_overview(features: DataFrame) -> DataFrame:
     """Size and overall late rate of the feature table."""
     return features.agg(
