@@ -61,9 +61,15 @@ REVIEW_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
 def parse_review_date(text: str | Column) -> Column:
-    """'YYYY-MM-DD HH:MM:SS' to a naive timestamp; anything else gives null."""
+    """'YYYY-MM-DD HH:MM:SS' to a naive timestamp; anything else, including an
+    impossible calendar date, gives null. No time zone is involved."""
     c = _col(text)
-    return F.when(c.rlike(REVIEW_DATE_PATTERN), F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz"))
+
+    def part(start: int, length: int) -> Column:
+        return F.substring(c, start, length).cast("int")
+
+    parsed = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2))
+    return F.when(c.rlike(REVIEW_DATE_PATTERN), parsed)
 
 
 def date_unparsed(text: str | Column) -> Column:

@@ -90,3 +90,7 @@ SELECT received_at::DATE AS day, count(*) AS n_requests, count(*) FILTER (WHERE
        count(*) FILTER (WHERE lag_hours > 1.0) AS n_late, max(lag_hours) AS max_lag_hours
 FROM l GROUP BY day
 """
+
+DISTINCT_REQUESTS_SQL = """
+SELECT DISTINCT ON (request_id) request_id, sent_at, received_at, body FROM score_requests
+"""

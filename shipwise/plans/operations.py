@@ -214,3 +214,11 @@ def operations_report(spark: SparkSession, tables_dir: str, out_dir: str | None
         )
         counts = c if counts is None else counts.unionByName(c)
     return names.join(counts, "report", "inner")
+
+
+def load_source_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes typed copies of the nine raw tables (and their quarantines)
+    and returns one summary row per table."""
+    from shipwise.sources.loader import load_source_tables as load
+
+    return load(spark, tables_dir, out_dir or fresh_dir(spark, "typed_tables"))
