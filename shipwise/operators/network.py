@@ -48,13 +48,23 @@ def unpack(vec: np.ndarray, sizes: list[int]) -> list[tuple[np.ndarray, np.ndarr
     return layers
 
 
+def rowwise_matmul(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a @ b`` summed in a fixed order per row, so a row's result never
+    depends on which other rows share its batch (BLAS kernels may change the
+    summation order with the matrix shape)."""
+    out = np.zeros((a.shape[0], b.shape[1]))
+    for k in range(a.shape[1]):
+        out = out + a[:, k : k + 1] * b[k]
+    return out
+
+
 def forward(vec: np.ndarray, sizes: list[int], x: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     """Outputs (n,) and the activations of every layer (input first)."""
     acts = [x]
     h = x
     layers = unpack(vec, sizes)
     for i, (w, b) in enumerate(layers):
-        z = h @ w.T + b
+        z = rowwise_matmul(h, w.T) + b
         h = np.maximum(z, 0.0) if i < len(layers) - 1 else z
         acts.append(h)
     return h[:, 0], acts
@@ -115,7 +125,7 @@ def input_gradient(vec: np.ndarray, sizes: list[int], x: np.ndarray) -> tuple[np
     g = np.repeat(layers[-1][0], x.shape[0], axis=0)  # (n, h_last)
     for i in range(len(layers) - 2, -1, -1):
         g = g * (acts[i + 1] > 0)
-        g = g @ layers[i][0]
+        g = rowwise_matmul(g, layers[i][0])
     return out, g
 
 

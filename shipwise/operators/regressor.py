@@ -172,6 +172,20 @@ def _average(results: DataFrame, n_shards: int, size: int) -> tuple[np.ndarray,
     return acc, tot["n"], tot["l"], tot["s"]
 
 
+def stop_after(losses: list[tuple[float, float]], patience: int | None) -> int | None:
+    """The epoch (1-based) after which training stops, for per-epoch
+    (train_loss, val_loss) pairs: the first time ``patience`` consecutive
+    epochs have validation loss above training loss. None if never."""
+    if patience is None:
+        return None
+    streak = 0
+    for epoch, (train_loss, val_loss) in enumerate(losses, start=1):
+        streak = streak + 1 if val_loss > train_loss else 0
+        if streak >= patience:
+            return epoch
+    return None
+
+
 def mse(rows: DataFrame, params: np.ndarray, sizes: list[int]) -> float:
     """Row-weighted mean squared error with frozen weights; 0 when empty."""
     out = rows.mapInPandas(_mse_fn(params, sizes), "sq double, n long").agg(F.sum("sq").alias("sq"), F.sum("n").alias("n"))
@@ -210,7 +224,7 @@ def fit(
     step = 0
     best_val, best = math.inf, params.copy()
     history: list[dict] = []
-    streak = 0
+    losses: list[tuple[float, float]] = []
     try:
         for epoch in range(1, epochs + 1):
             results = shards.mapInPandas(_epoch_fn(params, m, v, step, sizes, lr, batch_size, seed, epoch), _EPOCH_SCHEMA)
@@ -225,8 +239,8 @@ def fit(
                 for h in history:
                     h["is_best"] = False
                 history[-1]["is_best"] = True
-            streak = streak + 1 if val_loss > train_loss else 0
-            if patience is not None and streak >= patience:
+            losses.append((train_loss, val_loss))
+            if stop_after(losses, patience) is not None:
                 break
     finally:
         shards.unpersist()

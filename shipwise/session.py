@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,7 +20,11 @@ DEFAULT_CONF = {
 
 
 def local_session(
-    cores: int = 8, shuffle_partitions: int = 8, app: str = "shipwise", checkpoint_dir: str | None = None
+    cores: int = 8,
+    shuffle_partitions: int = 8,
+    app: str = "shipwise",
+    checkpoint_dir: str | None = None,
+    extra_conf: dict[str, str] | None = None,
 ) -> SparkSession:
     """A local session for tests and small runs; clusters bring their own.
 
@@ -31,13 +34,14 @@ def local_session(
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
-    conf["spark.driver.memory"] = os.environ.get("SHIPWISE_DRIVER_MEMORY", "8g")
+    conf["spark.driver.memory"] = "8g"
+    conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
+    if checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
 
