@@ -62,9 +62,10 @@ def input_value(parsed: Column, name: str) -> Column:
     return F.when(raw.rlike(NUMBER_PATTERN), raw.try_cast("double"))
 
 
-def input_ok(parsed: Column, name: str) -> Column:
+def value_ok(v: Column, name: str) -> Column:
+    """Whether the parsed value ``v`` (a double or null) satisfies the input's
+    rule: present, finite, in range and whole where required."""
     lo, hi, whole = RULES[name]
-    v = input_value(parsed, name)
     ok = v.isNotNull() & ~F.isnan(v) & (v != F.lit(float("inf"))) & (v != F.lit(float("-inf")))
     if lo is not None:
         ok = ok & (v >= F.lit(float(lo)))
@@ -75,26 +76,35 @@ def input_ok(parsed: Column, name: str) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
-def _reasons_of(parsed: Column, body: Column) -> Column:
-    per_field = F.array_compact(F.array(*[F.when(~input_ok(parsed, f), F.lit(f)) for f in FEATURES]))
-    return F.when(body_is_object(parsed, body), per_field).otherwise(F.array(F.lit("body")))
+def _reasons_from(values: list[Column], is_object: Column) -> Column:
+    per_field = F.array_compact(F.array(*[F.when(~value_ok(v, f), F.lit(f)) for v, f in zip(values, FEATURES)]))
+    return F.when(is_object, per_field).otherwise(F.array(F.lit("body")))
 
 
 def reasons(body: str | Column = "body") -> Column:
     """Failing or missing input names in input order; ['body'] when the body
     is not a JSON object; empty exactly when the request is valid."""
     c = F.col(body) if isinstance(body, str) else body
-    return _reasons_of(parsed_body(c), c)
+    parsed = parsed_body(c)
+    return _reasons_from([input_value(parsed, f) for f in FEATURES], body_is_object(parsed, c))
 
 
 def with_validation(requests: DataFrame) -> DataFrame:
-    """Adds ``reasons``, ``valid`` and the 17 inputs as doubles (``inputs``);
-    the body is parsed once."""
-    p = F.col("_parsed")
-    return (
-        requests.withColumn("_parsed", parsed_body("body"))
-        .withColumn("reasons", _reasons_of(p, F.col("body")))
-        .withColumn("valid", F.size("reasons") == 0)
-        .withColumn("inputs", F.array(*[input_value(p, f) for f in FEATURES]))
-        .drop("_parsed")
+    """Adds ``reasons``, ``valid`` and the 17 inputs as doubles (``inputs``).
+
+    The body is parsed once and every input is converted once, in their own
+    projections, so the checks read plain columns instead of repeating the
+    parse and conversion for every rule."""
+    cols = requests.columns
+    names = [f"_v{i}" for i in range(len(FEATURES))]
+    parsed = requests.withColumn("_parsed", parsed_body("body"))
+    values = parsed.select(
+        *cols,
+        body_is_object(F.col("_parsed"), F.col("body")).alias("_is_object"),
+        *[input_value(F.col("_parsed"), f).alias(n) for f, n in zip(FEATURES, names)],
     )
+    return values.select(
+        *cols,
+        _reasons_from([F.col(n) for n in names], F.col("_is_object")).alias("reasons"),
+        F.array(*[F.col(n) for n in names]).alias("inputs"),
+    ).withColumn("valid", F.size("reasons") == 0)

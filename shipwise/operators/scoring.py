@@ -19,7 +19,9 @@ from shipwise.operators import regressor as rg
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    return requests.dropDuplicates(["request_id"])
+    """One row per request. Rows sharing a request_id are identical copies, so
+    whole-row distinct keeps exactly one, as a hash aggregation."""
+    return requests.distinct()
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
@@ -28,16 +30,15 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 
 
 def reject_reason_counts(validated: DataFrame) -> DataFrame:
-    """Invalid requests per failing input, plus 'any' for all invalid ones."""
-    per_reason = (
-        validated.select("request_id", F.explode("reasons").alias("reason"))
+    """Invalid requests per failing input, plus 'any' for all invalid ones.
+    Input rows are one per request and a reason appears once per request, so
+    plain counts are distinct-request counts; one pass, one shuffle."""
+    tagged = F.when(F.col("valid"), F.col("reasons")).otherwise(F.concat(F.col("reasons"), F.array(F.lit("any"))))
+    return (
+        validated.select(F.explode(tagged).alias("reason"))
         .groupBy("reason")
-        .agg(F.count_distinct("request_id").alias("n_requests"))
-    )
-    any_row = validated.filter(~F.col("valid")).agg(F.count_distinct("request_id").alias("n_requests")).select(
-        F.lit("any").alias("reason"), "n_requests"
+        .agg(F.count(F.lit(1)).alias("n_requests"))
     )
-    return per_reason.unionByName(any_row)
 
 
 def late_flag(hours: float = 1.0):
