@@ -10,7 +10,8 @@ with lateness is one more aggregate.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass, field
 
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
@@ -32,6 +33,14 @@ class PcaResult:
     names: list[str]
     ratios: list[float]
     loadings: list[list[float]]
+    r: list = field(default_factory=list)
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
+    @classmethod
+    def from_json(cls, text: str) -> "PcaResult":
+        return cls(**json.loads(text))
 
 
 def scaled_inputs(features: DataFrame) -> DataFrame:
@@ -86,28 +95,39 @@ def explained_variance(spark: SparkSession, pca: PcaResult) -> DataFrame:
     return df.withColumn("cumulative", F.sum("ratio").over(running))
 
 
-def component_correlation(scores: DataFrame, pca: PcaResult) -> DataFrame:
-    """Pearson r of each component's scores with lateness, ranked by |r|
-    (ties to the lower component, null last)."""
-    spark = scores.sparkSession
+def correlations(scores: DataFrame, pca: PcaResult) -> list[float | None]:
+    """Pearson r of each component's scores with lateness, in one aggregate;
+    null where either side is constant."""
     k = len(pca.names)
     if k == 0:
-        return spark.createDataFrame([], "component string, r double, rank int")
+        return []
     y = F.col("is_late").cast("double")
     aggs = [F.stddev_pop(y).alias("sy")]
     for c in range(k):
         s = F.col("scores")[c]
         aggs += [F.covar_pop(s, y).alias(f"c{c}"), F.stddev_pop(s).alias(f"s{c}")]
     row = scores.agg(*aggs).collect()[0]
-    rs = []
+    rs: list[float | None] = []
     for c in range(k):
         denom = (row[f"s{c}"] or 0.0) * (row["sy"] or 0.0)
         rs.append(None if denom == 0.0 or row[f"c{c}"] is None else row[f"c{c}"] / denom)
-    df = spark.createDataFrame([(pca.names[c], c + 1, rs[c]) for c in range(k)], "component string, position int, r double")
+    return rs
+
+
+def correlation_table(spark: SparkSession, pca: PcaResult, rs: list[float | None]) -> DataFrame:
+    """(component, position, r, rank): rank 1 for the largest |r|, ties to the
+    lower component, null r last."""
+    rows = [(pca.names[c], c + 1, rs[c]) for c in range(len(pca.names))]
+    df = spark.createDataFrame(rows, "component string, position int, r double")
     order = Window.orderBy(F.abs("r").desc_nulls_last(), "position")
     return df.withColumn("rank", F.row_number().over(order).cast("int"))
 
 
+def component_correlation(scores: DataFrame, pca: PcaResult) -> DataFrame:
+    """Correlation of every component with lateness, ranked by strength."""
+    return correlation_table(scores.sparkSession, pca, correlations(scores, pca))
+
+
 def loadings_table(spark: SparkSession, pca: PcaResult) -> DataFrame:
     """Long table (component, position, feature, feature_position, loading)."""
     rows = [

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shipwise.operators import features as ft
 from shipwise.operators import pca as pc
 from shipwise.plans.modelling import FEATURE_INPUTS, materialized_features
-from shipwise.plans.store import stored_table
+from shipwise.plans.store import exists, fingerprint, store_dir, stored_table
 from shipwise.session import fresh_dir
 
 
@@ -20,14 +20,21 @@ def scaled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _fitted(spark: SparkSession, tables_dir: str):
+    """Scaled rows and the fitted components with their correlations, fitted
+    once per input and kept as a small text table beside the stored rows."""
     scaled = scaled_rows(spark, tables_dir)
-    return scaled, pc.fit_pca(scaled)
+    path = store_dir(spark, "pca_fit", fingerprint(spark, tables_dir, FEATURE_INPUTS, "k15"))
+    if exists(spark, f"{path}/_SUCCESS"):
+        return scaled, pc.PcaResult.from_json(spark.read.text(path).collect()[0]["value"])
+    model = pc.fit_pca(scaled)
+    model.r = pc.correlations(pc.pca_scores(scaled, model), model)
+    spark.createDataFrame([(model.to_json(),)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    return scaled, model
 
 
 def _correlated(spark: SparkSession, tables_dir: str):
-    scaled, model = _fitted(spark, tables_dir)
-    corr = pc.component_correlation(pc.pca_scores(scaled, model), model)
-    return model, corr, pc.loadings_table(spark, model)
+    _, model = _fitted(spark, tables_dir)
+    return model, pc.correlation_table(spark, model, model.r), pc.loadings_table(spark, model)
 
 
 def pca_explained_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,10 +70,7 @@ def lateness_drivers_report(spark: SparkSession, tables_dir: str, out_dir: str |
     explained variance, correlations, top loadings, importance and the
     loading profile. Returns one row per written table with its row count."""
     out = out_dir or fresh_dir(spark, "lateness_drivers")
-    scaled, model = _fitted(spark, tables_dir)
-    scores = pc.pca_scores(scaled, model)
-    corr = pc.component_correlation(scores, model)
-    loadings = pc.loadings_table(spark, model)
+    model, corr, loadings = _correlated(spark, tables_dir)
     sections = {
         "feature_overview": ft.feature_overview(materialized_features(spark, tables_dir)),
         "explained_variance": pc.explained_variance(spark, model),

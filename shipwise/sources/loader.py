@@ -9,6 +9,7 @@ typed table. Each table is a single narrow pass (scan, parse, flag, write).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,18 +55,25 @@ def typed_table(df: DataFrame, table: str) -> DataFrame:
 
 
 def load_table(spark: SparkSession, tables_dir: str, table: str, out_dir: str) -> tuple:
-    """Writes one typed table and its quarantine; returns the summary row."""
+    """Writes one typed table and its quarantine; returns the summary row.
+
+    The flagged rows are persisted for the two writes and the summary
+    aggregate, so the source is scanned once."""
     raw = read_table(spark, tables_dir, table)
-    flagged = typed_table(raw, table)
-    ok = F.size("broken_rules") == 0
-    flagged.filter(ok).drop("broken_rules").write.mode("overwrite").parquet(f"{out_dir}/{table}")
-    flagged.filter(~ok).write.mode("overwrite").parquet(f"{out_dir}/_quarantine/{table}")
-    written = spark.read.parquet(f"{out_dir}/{table}").count()
-    quarantined = spark.read.parquet(f"{out_dir}/_quarantine/{table}").count()
-    unparsed = 0
-    if table == "order_reviews":
-        unparsed = raw.agg(F.sum(sum(date_unparsed(c) for c in REVIEW_DATE_COLUMNS)).alias("n")).collect()[0]["n"] or 0
-    return (table, raw.count(), written, quarantined, int(unparsed))
+    unparsed = sum(date_unparsed(c) for c in REVIEW_DATE_COLUMNS) if table == "order_reviews" else F.lit(0)
+    flagged = typed_table(raw.withColumn("_unparsed", unparsed), table).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ok = F.size("broken_rules") == 0
+        flagged.filter(ok).drop("broken_rules", "_unparsed").write.mode("overwrite").parquet(f"{out_dir}/{table}")
+        flagged.filter(~ok).drop("_unparsed").write.mode("overwrite").parquet(f"{out_dir}/_quarantine/{table}")
+        s = flagged.agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(~ok).alias("q"),
+            F.coalesce(F.sum("_unparsed"), F.lit(0)).alias("u"),
+        ).collect()[0]
+    finally:
+        flagged.unpersist()
+    return (table, s["n"], s["n"] - s["q"], s["q"], int(s["u"]))
 
 
 def load_source_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
