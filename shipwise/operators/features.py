@@ -130,7 +130,10 @@ def order_line_rollup(lines: DataFrame, products: DataFrame, category_names: Dat
             F.sum("price").alias("total_price"),
             F.sum("freight_value").alias("total_freight"),
             F.count(F.lit(1)).alias("n_items"),
-            F.count_distinct("seller_id").alias("n_sellers"),
+            # An order's sellers are few, so a per-order set keeps this a
+            # single aggregation (one shuffle on order_id) instead of the
+            # two-level plan a distinct count needs.
+            F.size(F.collect_set("seller_id")).cast("bigint").alias("n_sellers"),
             F.min_by("seller_id", "order_item_id").alias("primary_seller_id"),
             days_between(F.first("order_approved_at"), F.min("shipping_limit_date")).alias("shipping_slack_days"),
             F.coalesce(F.sum("weight_g"), F.lit(0.0)).alias("total_weight_g"),
