@@ -54,17 +54,19 @@ def typed_table(df: DataFrame, table: str) -> DataFrame:
     return df.withColumn("broken_rules", broken)
 
 
-def load_table(spark: SparkSession, tables_dir: str, table: str, out_dir: str) -> tuple:
+def load_table(
+    spark: SparkSession, tables_dir: str, table: str, out_dir: str, fmt: str = "parquet", files: dict | None = None
+) -> tuple:
     """Writes one typed table and its quarantine; returns the summary row.
 
     The flagged rows are persisted for the two writes and the summary
     aggregate, so the source is scanned once."""
-    raw = read_table(spark, tables_dir, table)
+    raw = read_table(spark, tables_dir, table, fmt, files)
     unparsed = sum(date_unparsed(c) for c in REVIEW_DATE_COLUMNS) if table == "order_reviews" else F.lit(0)
     flagged = typed_table(raw.withColumn("_unparsed", unparsed), table).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         ok = F.size("broken_rules") == 0
-        flagged.filter(ok).drop("broken_rules", "_unparsed").write.mode("overwrite").parquet(f"{out_dir}/{table}")
+        flagged.filter(ok).drop("broken_rules", "_unparsed").write.mode("overwrite").parquet(f"{out_dir}/{table}.parquet")
         flagged.filter(~ok).drop("_unparsed").write.mode("overwrite").parquet(f"{out_dir}/_quarantine/{table}")
         s = flagged.agg(
             F.count(F.lit(1)).alias("n"),
@@ -76,9 +78,13 @@ def load_table(spark: SparkSession, tables_dir: str, table: str, out_dir: str) -
     return (table, s["n"], s["n"] - s["q"], s["q"], int(s["u"]))
 
 
-def load_source_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Loads all nine raw tables into typed tables under ``out_dir``."""
-    rows = [load_table(spark, tables_dir, t, out_dir) for t in SCHEMAS]
+def load_source_tables(
+    spark: SparkSession, tables_dir: str, out_dir: str, fmt: str = "parquet", files: dict | None = None
+) -> DataFrame:
+    """Loads all nine raw tables (Parquet, or headered CSV exports with
+    ``fmt='csv'``) into typed Parquet tables ``<out_dir>/<table>.parquet``,
+    which every job can then read as its tables folder."""
+    rows = [load_table(spark, tables_dir, t, out_dir, fmt, files) for t in SCHEMAS]
     return spark.createDataFrame(
         rows, "table string, rows_read bigint, rows_written bigint, rows_quarantined bigint, dates_unparsed bigint"
     )

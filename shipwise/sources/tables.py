@@ -8,6 +8,7 @@ filters straight into the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _S, _I, _D, _TS = T.StringType(), T.IntegerType(), T.DoubleType(), T.TimestampNTZType()
@@ -92,13 +93,51 @@ SCHEMAS: dict[str, T.StructType] = {
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 
 
-def table_path(tables_dir: str, name: str) -> str:
-    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+def table_path(tables_dir: str, name: str, fmt: str = "parquet", files: dict[str, str] | None = None) -> str:
+    """Path of one table: ``<dir>/<name>.<fmt>`` unless ``files`` names it."""
+    file = (files or {}).get(name, f"{name}.{fmt}")
+    return f"{tables_dir.rstrip('/')}/{file}"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One raw table, typed by its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A headered CSV export read by column name, not position.
+
+    Every field is read as text (quoted fields may span lines and double their
+    quotes), then the declared columns are picked by header name and cast; an
+    empty or malformed value becomes null instead of failing the job, and a
+    declared column missing from the file is null. Such files cannot be split,
+    so this is for exports; convert them once with the loader.
+    """
+    raw = (
+        spark.read.option("header", True)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("inferSchema", False)
+        .csv(path)
+    )
+    present = set(raw.columns)
+    cols = []
+    for field in schema.fields:
+        if field.name in present:
+            text = F.nullif(F.col(f"`{field.name}`"), F.lit(""))
+            cols.append((text if isinstance(field.dataType, T.StringType) else text.try_cast(field.dataType)).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return raw.select(*cols)
+
+
+def read_table(
+    spark: SparkSession, tables_dir: str, name: str, fmt: str = "parquet", files: dict[str, str] | None = None
+) -> DataFrame:
+    """One raw table, typed by its declared schema and read by column name.
+
+    ``fmt`` is 'parquet' (the default) or 'csv' for headered CSV exports;
+    ``files`` maps table names to file names that differ from ``<name>.<fmt>``.
+    """
+    path = table_path(tables_dir, name, fmt, files)
+    if fmt == "csv":
+        return read_csv_table(spark, path, SCHEMAS[name])
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 class Tables:
