@@ -32,8 +32,9 @@ def models_root(spark: SparkSession) -> str:
     return f"{work_root(spark)}/shipwise/models"
 
 
-def run_path(spark: SparkSession, tables_dir: str, name: str = "default") -> str:
-    return f"{models_root(spark)}/{name}-{fingerprint(spark, tables_dir, FEATURE_INPUTS, 'prepared:middle75:seed42')}"
+def run_path(spark: SparkSession, tables_dir: str, name: str = "default", history: str = "all") -> str:
+    key = fingerprint(spark, tables_dir, FEATURE_INPUTS, f"prepared:middle75:seed42:{history}")
+    return f"{models_root(spark)}/{name}-{key}"
 
 
 def test_errors(prepared: DataFrame, model: rg.NetworkModel) -> dict:
@@ -47,24 +48,26 @@ def test_errors(prepared: DataFrame, model: rg.NetworkModel) -> dict:
     return {"n_rows": r["n"], "mse": r["mse"] or 0.0, "mae": r["mae"] or 0.0}
 
 
-def train(spark: SparkSession, tables_dir: str, name: str = "default", **overrides) -> rg.NetworkModel:
+def train(
+    spark: SparkSession, tables_dir: str, name: str = "default", history: str = "all", **overrides
+) -> rg.NetworkModel:
     """Trains on the prepared set of ``tables_dir``, records test errors and
     saves the model under its run name."""
-    prepared, state, _ = prepared_set(spark, tables_dir)
+    prepared, state, _ = prepared_set(spark, tables_dir, history)
     hidden, layers, lr, epochs = CONFIGS[name]
     params = {"hidden_dim": hidden, "num_hidden": layers, "lr": lr, "epochs": epochs, **overrides}
     model = rg.fit(prepared, state, name=name, **params)
     model.test_metrics = test_errors(prepared, model)
-    rg.save_model(spark, model, run_path(spark, tables_dir, name))
+    rg.save_model(spark, model, run_path(spark, tables_dir, name, history))
     return model
 
 
-def trained_model(spark: SparkSession, tables_dir: str, name: str = "default") -> rg.NetworkModel:
+def trained_model(spark: SparkSession, tables_dir: str, name: str = "default", history: str = "all") -> rg.NetworkModel:
     """The saved model for these tables, trained first if there is none yet."""
-    path = run_path(spark, tables_dir, name)
+    path = run_path(spark, tables_dir, name, history)
     if exists(spark, f"{path}/network/_SUCCESS"):
         return rg.load_model(spark, path)
-    return train(spark, tables_dir, name)
+    return train(spark, tables_dir, name, history)
 
 
 def train_delivery_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,3 +154,25 @@ def score_open_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     features = ft.open_order_features(t.shop_orders, t.order_items, t.customers, t.sellers, t.products, t.category_names)
     return score_open_orders_with(trained_model(spark, tables_dir), features)
+
+
+def leakage_free_model_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test errors of the standard model, whose seller-history inputs include
+    every delivered order's label (test labels too), beside a model trained
+    and evaluated on seller history from train orders only. The gap sizes how
+    much the label leak flatters the standard model."""
+    rows = []
+    for history in ("all", "train"):
+        model = trained_model(spark, tables_dir, history=history)
+        prepared, _, _ = prepared_set(spark, tables_dir, history)
+        test = prepared.filter(F.col("split") == "test").withColumn("pred", rg.predict_column(model))
+        r = test.agg(
+            F.count(F.lit(1)).alias("n"),
+            F.avg((F.col("pred") - F.col("delivery_days")) ** 2).alias("mse"),
+            F.avg(F.abs(F.col("pred") - F.col("delivery_days"))).alias("mae"),
+            F.avg(F.abs(rg.clamp(F.col("pred"), model) - F.col("delivery_days_raw"))).alias("mae_raw"),
+        ).collect()[0]
+        rows.append((history, r["n"], r["mse"] or 0.0, r["mae"] or 0.0, r["mae_raw"] or 0.0))
+    return spark.createDataFrame(
+        rows, "seller_history string, n_test bigint, mse double, mae double, mae_clamped_vs_raw double"
+    )

@@ -63,12 +63,34 @@ def train_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split_features(spark, tables_dir).filter(F.col("split") == "train")
 
 
-def prepared_set(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, pp.PreparedState, str]:
+def train_history_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature rows whose seller history uses train orders only, so no row's
+    own label (or any validation or test label) feeds its seller inputs.
+    Written once per input."""
+
+    def build() -> DataFrame:
+        t = Tables(spark, tables_dir)
+        train_ids = split_features(spark, tables_dir).filter(F.col("split") == "train").select("order_id")
+        return ft.order_features(
+            t.shop_orders, t.order_items, t.customers, t.sellers, t.products, t.category_names, history_orders=train_ids
+        )
+
+    return stored_table(spark, "train_history_features", tables_dir, FEATURE_INPUTS, build)
+
+
+def prepared_set(
+    spark: SparkSession, tables_dir: str, history: str = "all"
+) -> tuple[DataFrame, pp.PreparedState, str]:
     """The prepared training set and its fitted state, written together in
-    one folder (``rows`` and ``state``) and reused while the inputs hold."""
-    path = store_dir(spark, "prepared", fingerprint(spark, tables_dir, FEATURE_INPUTS, "middle75:seed42"))
+    one folder (``rows`` and ``state``) and reused while the inputs hold.
+
+    ``history='train'`` prepares the feature rows whose seller history comes
+    from train orders only; the split is the same, as it depends on the order
+    key alone."""
+    path = store_dir(spark, "prepared", fingerprint(spark, tables_dir, FEATURE_INPUTS, f"middle75:seed42:{history}"))
     if not exists(spark, f"{path}/state/_SUCCESS"):
-        prepared, state = pp.prepare(split_features(spark, tables_dir).drop("split"))
+        source = train_history_features(spark, tables_dir) if history == "train" else split_features(spark, tables_dir).drop("split")
+        prepared, state = pp.prepare(source)
         prepared.write.mode("overwrite").parquet(f"{path}/rows")
         rows = spark.read.parquet(f"{path}/rows")
         state.n_rows = {r["split"]: r["n"] for r in rows.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}

@@ -162,3 +162,14 @@ def test_model_without_vocabularies_is_refused(spark, sf01, trained):
     broken = rg.NetworkModel(sizes=trained.sizes, params=trained.params, state=PreparedState())
     with pytest.raises(ValueError):
         dm.score_open_orders_with(broken, spark.createDataFrame([], "order_id string"))
+
+
+def test_train_history_variant_keeps_the_split(spark, sf01):
+    from shipwise.plans import modelling as md
+
+    a = {r["order_id"]: r["split"] for r in md.prepared_set(spark, sf01)[0].select("order_id", "split").collect()}
+    b = {r["order_id"]: r["split"] for r in md.prepared_set(spark, sf01, "train")[0].select("order_id", "split").collect()}
+    assert a == b
+    errors = {r["seller_history"]: r for r in dm.leakage_free_model_error(spark, sf01).collect()}
+    assert set(errors) == {"all", "train"}
+    assert errors["all"]["n_test"] == errors["train"]["n_test"]
