@@ -586,3 +586,105 @@ FROM scored WHERE focus_score IS NOT NULL ORDER BY rank LIMIT 10"""
 FOCUS_CHART_SQL = f"""WITH focus AS ({CATEGORY_FOCUS_SQL})
 SELECT rank, category, revenue / 1000000.0 AS revenue_millions, 100.0 * bad_review_rate AS bad_review_pct
 FROM focus WHERE rank <= 8"""
+
+
+# ------------------------------------------------------- further reports
+
+
+def seller_lateness_trend(items: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per seller and purchase month: delivered orders and line-weighted late
+    rate, to spot sellers whose lateness is rising."""
+    return (
+        item_facts(items, facts)
+        .withColumn("month", month_label("order_purchase_timestamp"))
+        .groupBy("seller_id", "month")
+        .agg(
+            F.count_distinct("order_id").alias("n_orders"),
+            F.count(F.lit(1)).alias("n_item_rows"),
+            _rate("is_late").alias("late_rate"),
+        )
+    )
+
+
+def freight_share_by_state(facts: DataFrame) -> DataFrame:
+    """Freight against item revenue per customer state."""
+    return (
+        facts.filter(F.col("customer_state").isNotNull())
+        .groupBy("customer_state")
+        .agg(
+            F.count(F.lit(1)).alias("n_orders"),
+            F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
+            F.coalesce(F.sum("freight"), F.lit(0.0)).alias("freight"),
+        )
+        .withColumn("freight_pct", F.try_divide(100.0 * F.col("freight"), F.col("revenue")))
+    )
+
+
+def repeat_buyer_reviews(facts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Reviews of buyers with several delivered orders against buyers with one."""
+    buyers = facts.join(customers.select("customer_id", "customer_unique_id"), "customer_id", "inner")
+    per_buyer = buyers.groupBy("customer_unique_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("review_score").alias("score_sum"),
+        F.count("review_score").alias("scored"),
+        F.sum(F.col("bad_review").cast("int")).alias("bad"),
+    )
+    return (
+        per_buyer.withColumn("buyer_type", F.when(F.col("orders") > 1, "repeat").otherwise("first_time"))
+        .groupBy("buyer_type")
+        .agg(
+            F.count(F.lit(1)).alias("n_buyers"),
+            F.sum("orders").alias("n_orders"),
+            F.try_divide(F.sum("score_sum"), F.sum("scored")).alias("mean_review"),
+            F.try_divide(F.sum("bad"), F.sum("orders")).alias("bad_review_rate"),
+        )
+    )
+
+
+def category_delay_profile(items: DataFrame, facts: DataFrame, products: DataFrame, category_names: DataFrame) -> DataFrame:
+    """Per English category, over its distinct delivered orders with a known
+    delay: mean and exact quartiles of delay against the promise."""
+    orders = (
+        item_facts(items, facts)
+        .filter(F.col("delay_days").isNotNull())
+        .join(product_categories(products, category_names), "product_id", "inner")
+        .select("category", "order_id", "delay_days")
+        .distinct()
+    )
+    basic = orders.groupBy("category").agg(
+        F.count(F.lit(1)).alias("n_orders"), F.avg("delay_days").alias("mean_delay_days")
+    )
+    quart = exact_percentiles(orders, "delay_days", [0.25, 0.5, 0.75], ["category"]).select(
+        "category", F.col("p0").alias("q1_delay_days"), F.col("p1").alias("median_delay_days"), F.col("p2").alias("q3_delay_days")
+    )
+    return basic.join(quart, "category", "inner")
+
+
+SELLER_LATENESS_TREND_SQL = f"""{_WITH_FACTS}, {_ITEM_FACTS}
+SELECT seller_id, strftime(order_purchase_timestamp, '%Y-%m') AS month, count(DISTINCT order_id) AS n_orders,
+       count(*) AS n_item_rows, avg(is_late::INT) AS late_rate
+FROM item_facts GROUP BY seller_id, month"""
+
+FREIGHT_SHARE_BY_STATE_SQL = f"""{_WITH_FACTS}
+SELECT customer_state, count(*) AS n_orders, coalesce(sum(revenue), 0.0) AS revenue,
+       coalesce(sum(freight), 0.0) AS freight,
+       100.0 * coalesce(sum(freight), 0.0) / nullif(coalesce(sum(revenue), 0.0), 0) AS freight_pct
+FROM facts WHERE customer_state IS NOT NULL GROUP BY customer_state"""
+
+REPEAT_BUYER_REVIEWS_SQL = f"""{_WITH_FACTS},
+per_buyer AS (
+  SELECT c.customer_unique_id, count(*) AS orders, sum(f.review_score) AS score_sum, count(f.review_score) AS scored,
+         sum(f.bad_review::INT) AS bad
+  FROM facts f JOIN customers c USING (customer_id) GROUP BY c.customer_unique_id)
+SELECT CASE WHEN orders > 1 THEN 'repeat' ELSE 'first_time' END AS buyer_type, count(*) AS n_buyers,
+       sum(orders) AS n_orders, sum(score_sum) / nullif(sum(scored), 0) AS mean_review,
+       sum(bad) / sum(orders) AS bad_review_rate
+FROM per_buyer GROUP BY buyer_type"""
+
+CATEGORY_DELAY_PROFILE_SQL = f"""{_WITH_FACTS}, {_ITEM_FACTS}, {_CATS},
+o AS (SELECT DISTINCT category, order_id, delay_days FROM item_facts JOIN cats USING (product_id)
+      WHERE delay_days IS NOT NULL)
+SELECT category, count(*) AS n_orders, avg(delay_days) AS mean_delay_days,
+       quantile_cont(delay_days, 0.25) AS q1_delay_days, quantile_cont(delay_days, 0.5) AS median_delay_days,
+       quantile_cont(delay_days, 0.75) AS q3_delay_days
+FROM o GROUP BY category"""

@@ -176,3 +176,21 @@ def leakage_free_model_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(
         rows, "seller_history string, n_test bigint, mse double, mae double, mae_clamped_vs_raw double"
     )
+
+
+def open_order_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open orders predicted to arrive after their promised date, with the
+    predicted delay in days, latest first."""
+    t = Tables(spark, tables_dir)
+    scored = score_open_orders(spark, tables_dir)
+    promised = t.shop_orders.select("order_id", "order_estimated_delivery_date")
+    return (
+        scored.join(promised, "order_id", "inner")
+        .withColumn(
+            "predicted_delay_days",
+            F.timestamp_diff("MICROSECOND", F.col("order_estimated_delivery_date"), F.col("predicted_delivery_at"))
+            / F.lit(86_400_000_000.0),
+        )
+        .filter(F.col("predicted_delay_days") > 0)
+        .select("order_id", "predicted_delivery_at", "order_estimated_delivery_date", "predicted_delay_days")
+    )

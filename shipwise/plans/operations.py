@@ -222,3 +222,22 @@ def load_source_tables(spark: SparkSession, tables_dir: str, out_dir: str | None
     from shipwise.sources.loader import load_source_tables as load
 
     return load(spark, tables_dir, out_dir or fresh_dir(spark, "typed_tables"))
+
+
+def seller_lateness_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return rp.seller_lateness_trend(t.order_items, order_facts_of(t))
+
+
+def freight_share_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.freight_share_by_state(order_facts_of(Tables(spark, tables_dir)))
+
+
+def repeat_buyer_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return rp.repeat_buyer_reviews(order_facts_of(t), t.customers)
+
+
+def category_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return rp.category_delay_profile(t.order_items, order_facts_of(t), t.products, t.category_names)

@@ -42,6 +42,10 @@ CASES = [
     ("category_focus", ops.category_focus, rp.CATEGORY_FOCUS_SQL, ["rank"]),
     ("state_focus", ops.state_focus, rp.STATE_FOCUS_SQL, ["rank"]),
     ("focus_chart", ops.focus_chart, rp.FOCUS_CHART_SQL, ["rank"]),
+    ("seller_lateness_trend", ops.seller_lateness_trend, rp.SELLER_LATENESS_TREND_SQL, ["seller_id", "month"]),
+    ("freight_share_by_state", ops.freight_share_by_state, rp.FREIGHT_SHARE_BY_STATE_SQL, ["customer_state"]),
+    ("repeat_buyer_reviews", ops.repeat_buyer_reviews, rp.REPEAT_BUYER_REVIEWS_SQL, ["buyer_type"]),
+    ("category_delay_profile", ops.category_delay_profile, rp.CATEGORY_DELAY_PROFILE_SQL, ["category"]),
 ]
 
 
