@@ -75,11 +75,20 @@ def score_valid(validated: DataFrame, model: rg.NetworkModel, k: int = 5) -> Dat
     )
 
 
-def split_scored(requests: DataFrame, model: rg.NetworkModel) -> tuple[DataFrame, DataFrame]:
-    """(predictions, rejects) for already de-duplicated requests."""
-    v = with_validation(requests)
-    predictions = score_valid(v.filter(F.col("valid")), model)
-    rejects = v.filter(~F.col("valid")).select("request_id", "received_at", "body", "reasons")
+def validated_for_scoring(requests: DataFrame) -> DataFrame:
+    """De-duplicated requests with ``valid``, ``reasons`` and ``inputs``.
+
+    Materialise this (write it, or persist a micro-batch) before splitting it
+    with :func:`split_scored`: a filter on ``valid`` over the unmaterialised
+    expression would be pushed down and re-evaluate the whole body check
+    inside the scan for every rule it references."""
+    return with_validation(requests).select("request_id", "received_at", "body", "reasons", "valid", "inputs")
+
+
+def split_scored(validated: DataFrame, model: rg.NetworkModel) -> tuple[DataFrame, DataFrame]:
+    """(predictions, rejects) from materialised :func:`validated_for_scoring` rows."""
+    predictions = score_valid(validated.filter(F.col("valid")), model)
+    rejects = validated.filter(~F.col("valid")).select("request_id", "received_at", "body", "reasons")
     return predictions, rejects
 
 

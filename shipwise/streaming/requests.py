@@ -90,13 +90,13 @@ def run_dedupe(stream: DataFrame, out_dir: str, checkpoint: str, available_now:
 def _batch_writer(out_dir: str, model_for_batch: Callable[[], rg.NetworkModel]):
     def write(batch: DataFrame, batch_id: int) -> None:
         model = model_for_batch()
-        batch = batch.persist()
+        validated = sc.validated_for_scoring(batch).persist()
         try:
-            predictions, rejects = sc.split_scored(batch, model)
+            predictions, rejects = sc.split_scored(validated, model)
             predictions.write.mode("overwrite").parquet(f"{out_dir}/predictions/batch_id={batch_id}")
             rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects/batch_id={batch_id}")
         finally:
-            batch.unpersist()
+            validated.unpersist()
 
     return write
 
