@@ -4,12 +4,11 @@ their relation to late delivery."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shipwise.operators import features as ft
 from shipwise.operators import pca as pc
 from shipwise.plans.modelling import FEATURE_INPUTS, materialized_features
-from shipwise.plans.store import exists, fingerprint, store_dir, stored_table
+from shipwise.plans.store import exists, fingerprint, store_dir, stored_table, write_tables
 from shipwise.session import fresh_dir
 
 
@@ -80,15 +79,4 @@ def lateness_drivers_report(spark: SparkSession, tables_dir: str, out_dir: str |
         "feature_importance": pc.feature_importance(loadings, corr),
         "loading_profile": pc.loading_profile(loadings, corr),
     }
-    summary = []
-    for name, df in sections.items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
-        summary.append(
-            spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("n_rows")).select(
-                F.lit(name).alias("report"), "n_rows", F.lit(f"{out}/{name}").alias("path")
-            )
-        )
-    result = summary[0]
-    for s in summary[1:]:
-        result = result.unionByName(s)
-    return result
+    return write_tables(spark, sections, out)

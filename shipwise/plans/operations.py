@@ -7,10 +7,10 @@ lazy DataFrame; nothing runs until the caller acts on it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shipwise.operators import facts as fx
 from shipwise.operators import reports as rp
+from shipwise.plans.store import write_tables
 from shipwise.session import fresh_dir
 from shipwise.sources.tables import Tables
 
@@ -202,18 +202,12 @@ def operations_report(spark: SparkSession, tables_dir: str, out_dir: str | None
         "on_time_share": rp.on_time_share(facts),
         "review_by_delay_bucket": rp.review_by_delay_bucket(facts),
     }
-    rows = [("order_facts",), ("seller_metrics",), ("category_metrics",)]
-    for name, df in sections.items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
-        rows.append((name,))
-    names = spark.createDataFrame(rows, "report string")
-    counts = None
-    for (name,) in rows:
-        c = spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(name).alias("report"), "n_rows", F.lit(f"{out}/{name}").alias("path")
-        )
-        counts = c if counts is None else counts.unionByName(c)
-    return names.join(counts, "report", "inner")
+    written = write_tables(spark, sections, out)
+    base = spark.createDataFrame(
+        [(n, spark.read.parquet(f"{out}/{n}").count(), f"{out}/{n}") for n in ("order_facts", "seller_metrics", "category_metrics")],
+        "report string, n_rows bigint, path string",
+    )
+    return base.unionByName(written)
 
 
 def load_source_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -65,3 +65,25 @@ def stored_table(
     if not exists(spark, f"{path}/_SUCCESS"):
         build().write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# Independent small outputs are written by concurrent Spark jobs so that one
+# job's tail does not leave the cluster idle; Spark schedules jobs from
+# several threads side by side.
+PARALLEL_WRITES = 4
+
+
+def write_tables(spark: SparkSession, sections: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Writes each DataFrame to ``<out_dir>/<name>`` (Parquet), several at a
+    time, and returns (report, n_rows, path) for every written table."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write(item: tuple[str, DataFrame]) -> tuple[str, int, str]:
+        name, df = item
+        path = f"{out_dir}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return name, spark.read.parquet(path).count(), path
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        rows = list(pool.map(write, sections.items()))
+    return spark.createDataFrame(rows, "report string, n_rows bigint, path string")

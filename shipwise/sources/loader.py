@@ -84,7 +84,11 @@ def load_source_tables(
     """Loads all nine raw tables (Parquet, or headered CSV exports with
     ``fmt='csv'``) into typed Parquet tables ``<out_dir>/<table>.parquet``,
     which every job can then read as its tables folder."""
-    rows = [load_table(spark, tables_dir, t, out_dir, fmt, files) for t in SCHEMAS]
+    from concurrent.futures import ThreadPoolExecutor
+
+    # The tables are independent: load several at once as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        rows = list(pool.map(lambda t: load_table(spark, tables_dir, t, out_dir, fmt, files), SCHEMAS))
     return spark.createDataFrame(
         rows, "table string, rows_read bigint, rows_written bigint, rows_quarantined bigint, dates_unparsed bigint"
     )
