@@ -26,6 +26,9 @@ SPLITS = ("train", "validation", "test")
 SPLIT_BUCKET_BITS = 16
 # A vocabulary larger than this is joined with a shuffle instead of inlined.
 MAX_INLINE_VOCABULARY = 10_000
+# Ordinal codes are for categorical columns; a column with more distinct
+# values than this is refused rather than pulled into the fitted state.
+MAX_VOCABULARY = 1_000_000
 
 
 # ------------------------------------------------------------------ split
@@ -153,11 +156,15 @@ def fit_vocabularies(df: DataFrame, columns: Sequence[str]) -> dict[str, list[st
             "x"
         )
     ).select("x.column", "x.value")
-    rows = long.filter(F.col("value").isNotNull()).distinct().collect()
+    rows = long.filter(F.col("value").isNotNull()).distinct().limit(MAX_VOCABULARY * len(columns) + 1).collect()
     vocab: dict[str, list[str]] = {c: [] for c in columns}
+    if len(rows) > MAX_VOCABULARY * len(columns):
+        raise ValueError(f"more than {MAX_VOCABULARY} distinct values in {list(columns)}; not a categorical input")
     for r in rows:
         vocab[r["column"]].append(r["value"])
     for c in vocab:
+        if len(vocab[c]) > MAX_VOCABULARY:
+            raise ValueError(f"more than {MAX_VOCABULARY} distinct values in {c}; not a categorical input")
         vocab[c].sort(key=lambda s: s.encode("utf-8"))
     return vocab
 

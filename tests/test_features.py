@@ -8,7 +8,7 @@ from shipwise.operators import features as ft
 from shipwise.plans import modelling as md
 
 from .conftest import data_root, duck_for
-from .oracle import assert_same
+from .frames import assert_same
 
 CASES = [
     ("build_order_features", md.build_order_features, ft.ORDER_FEATURES_SQL, ["order_id"]),

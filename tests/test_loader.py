@@ -9,7 +9,7 @@ from shipwise.plans.operations import load_source_tables
 from shipwise.sources.loader import LOAD_SUMMARY_SQL
 
 from .conftest import data_root, duck_for
-from .oracle import assert_same
+from .frames import assert_same
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

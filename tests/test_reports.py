@@ -9,7 +9,7 @@ from shipwise.operators import reports as rp
 from shipwise.plans import operations as ops
 
 from .conftest import duck_for
-from .oracle import assert_same
+from .frames import assert_same
 
 CASES = [
     ("build_order_facts", ops.build_order_facts, fx.ORDER_FACTS_SQL, ["order_id"]),
