@@ -194,11 +194,12 @@ def order_status_counts(orders: DataFrame) -> DataFrame:
     return _pct_of_total(counts, "n_orders")
 
 
-def orders_per_month(orders: DataFrame) -> DataFrame:
-    """Orders and delivered orders per purchase month, all statuses."""
+def orders_over_time(orders: DataFrame, unit: str = "month") -> DataFrame:
+    """Orders and delivered orders per purchase period ('year', 'quarter',
+    'month', 'week' or 'day'), all statuses; ``period`` is the period start."""
     return (
-        orders.withColumn("month", month_label("order_purchase_timestamp"))
-        .groupBy("month")
+        orders.withColumn("period", F.date_trunc(unit, "order_purchase_timestamp").cast("timestamp_ntz"))
+        .groupBy("period")
         .agg(
             F.count(F.lit(1)).alias("n_orders"),
             F.count_if(F.col("order_status") == "delivered").alias("n_delivered"),
@@ -206,6 +207,13 @@ def orders_per_month(orders: DataFrame) -> DataFrame:
     )
 
 
+def orders_per_month(orders: DataFrame) -> DataFrame:
+    """Orders and delivered orders per purchase month ('YYYY-MM'), all statuses."""
+    return orders_over_time(orders, "month").select(
+        month_label("period").alias("month"), "n_orders", "n_delivered"
+    )
+
+
 def on_time_share(facts: DataFrame) -> DataFrame:
     """Delivered orders on time and late, with their share."""
     counts = facts.groupBy("is_late").agg(F.count(F.lit(1)).alias("n_orders"))
@@ -303,10 +311,13 @@ def _seller_long(sellers: DataFrame) -> DataFrame:
     ).select("x.measure", "x.v")
 
 
-def seller_stats_summary(sellers: DataFrame) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of the
-    seller measures, each seller weighted equally, rounded to 3 decimals."""
-    long = _seller_long(sellers)
+def describe(df: DataFrame, cols: list[str], decimals: int | None = 3) -> DataFrame:
+    """Count, mean, sample deviation, extremes and exact quartiles of each
+    column (nulls skipped, every row weighted equally): one row per statistic,
+    one column per input column, rounded to ``decimals``."""
+    long = df.select(
+        F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("v")) for m in cols])).alias("x")
+    ).select("x.measure", "x.v")
     basic = long.groupBy("measure").agg(
         F.count("v").cast("double").alias("count"),
         F.avg("v").alias("mean"),
@@ -319,20 +330,27 @@ def seller_stats_summary(sellers: DataFrame) -> DataFrame:
     )
     stats = ["count", "mean", "std", "min", "25%", "50%", "75%", "max"]
     wide = basic.join(quart, "measure", "left")
+    value = F.col("c.value") if decimals is None else F.round("c.value", decimals)
     cells = wide.select(
         "measure",
         F.explode(F.array(*[F.struct(F.lit(s).alias("statistic"), F.col(f"`{s}`").alias("value")) for s in stats])).alias(
             "c"
         ),
-    ).select("measure", "c.statistic", F.round("c.value", 3).alias("value"))
+    ).select("measure", "c.statistic", value.alias("value"))
     return (
         cells.groupBy("statistic")
-        .pivot("measure", list(SELLER_MEASURES))
+        .pivot("measure", list(cols))
         .agg(F.first("value"))
-        .select("statistic", *[F.col(m).cast("double").alias(m) for m in SELLER_MEASURES])
+        .select("statistic", *[F.col(m).cast("double").alias(m) for m in cols])
     )
 
 
+def seller_stats_summary(sellers: DataFrame) -> DataFrame:
+    """Descriptive statistics of the seller measures, each seller weighted
+    equally, rounded to 3 decimals."""
+    return describe(sellers, list(SELLER_MEASURES))
+
+
 def approx_seller_quartiles(sellers: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles of the seller measures from a mergeable sketch."""
     return (
@@ -375,28 +393,39 @@ def seller_scorecard(
 def worst_categories(categories: DataFrame, min_orders: int = 100, k: int = 10) -> DataFrame:
     """Categories with the highest bad-review rate among those with support."""
     order = [F.desc("bad_review_rate"), F.asc("category")]
-    return _ranked(categories.filter(F.col("n_orders") >= min_orders), order, k).select(
+    return _ranked(min_support(categories, min_orders), order, k).select(
         "rank", "category", "n_orders", "bad_review_rate", "mean_review", "late_rate"
     )
 
 
+def share_of_max(df: DataFrame, col: str, out: str) -> DataFrame:
+    """Adds ``out`` = col / (largest col over all rows); the one-row maximum is
+    the only thing broadcast."""
+    top = one_row_totals(df, F.max(col).alias("_max"))
+    return df.crossJoin(top).withColumn(out, F.try_divide(F.col(col), F.col("_max"))).drop("_max")
+
+
+def min_support(df: DataFrame, n: int, col: str = "n_orders") -> DataFrame:
+    """Segments with at least ``n`` orders."""
+    return df.filter(F.col(col) >= n)
+
+
 def focus_score(df: DataFrame, weights: tuple[float, float, float]) -> DataFrame:
     """Weighted score of revenue share (against the largest revenue over all
     rows), review shortfall and late rate."""
     w_rev, w_review, w_late = weights
-    top = one_row_totals(df, F.max("revenue").alias("_max_revenue"))
     score = (
-        F.lit(w_rev) * F.try_divide(F.col("revenue"), F.col("_max_revenue"))
+        F.lit(w_rev) * F.col("_revenue_share")
         + F.lit(w_review) * (1 - F.col("mean_review") / 5.0)
         + F.lit(w_late) * F.col("late_rate")
     )
-    return df.crossJoin(top).withColumn("focus_score", score).drop("_max_revenue")
+    return share_of_max(df, "revenue", "_revenue_share").withColumn("focus_score", score).drop("_revenue_share")
 
 
 def category_focus(categories: DataFrame, min_orders: int = 200, k: int = 15) -> DataFrame:
     """Categories that need attention first."""
     scored = focus_score(categories, CATEGORY_FOCUS_WEIGHTS)
-    kept = scored.filter((F.col("n_orders") >= min_orders) & F.col("focus_score").isNotNull())
+    kept = min_support(scored, min_orders).filter(F.col("focus_score").isNotNull())
     return _ranked(kept, [F.desc("focus_score"), F.asc("category")], k).select(
         "rank", "category", "focus_score", "revenue", "n_orders", "mean_review", "late_rate", "bad_review_rate"
     )
