@@ -9,7 +9,6 @@ typed table. Each table is a single narrow pass (scan, parse, flag, write).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,23 +58,23 @@ def load_table(
 ) -> tuple:
     """Writes one typed table and its quarantine; returns the summary row.
 
-    The flagged rows are persisted for the two writes and the summary
-    aggregate, so the source is scanned once."""
+    Each output is one scan of the source with the rules evaluated inline;
+    nothing is cached, so a lost executor only re-reads its own split. Every
+    row lands in exactly one output, so the counts come from the written
+    files' metadata."""
     raw = read_table(spark, tables_dir, table, fmt, files)
-    unparsed = sum(date_unparsed(c) for c in REVIEW_DATE_COLUMNS) if table == "order_reviews" else F.lit(0)
-    flagged = typed_table(raw.withColumn("_unparsed", unparsed), table).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        ok = F.size("broken_rules") == 0
-        flagged.filter(ok).drop("broken_rules", "_unparsed").write.mode("overwrite").parquet(f"{out_dir}/{table}.parquet")
-        flagged.filter(~ok).drop("_unparsed").write.mode("overwrite").parquet(f"{out_dir}/_quarantine/{table}")
-        s = flagged.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count_if(~ok).alias("q"),
-            F.coalesce(F.sum("_unparsed"), F.lit(0)).alias("u"),
-        ).collect()[0]
-    finally:
-        flagged.unpersist()
-    return (table, s["n"], s["n"] - s["q"], s["q"], int(s["u"]))
+    flagged = typed_table(raw, table)
+    ok = F.size("broken_rules") == 0
+    typed_path, quarantine_path = f"{out_dir}/{table}.parquet", f"{out_dir}/_quarantine/{table}"
+    flagged.filter(ok).drop("broken_rules").write.mode("overwrite").parquet(typed_path)
+    flagged.filter(~ok).write.mode("overwrite").parquet(quarantine_path)
+    written = spark.read.parquet(typed_path).count()
+    quarantined = spark.read.parquet(quarantine_path).count()
+    unparsed = 0
+    if table == "order_reviews":
+        total = sum(date_unparsed(c) for c in REVIEW_DATE_COLUMNS)
+        unparsed = raw.agg(F.coalesce(F.sum(total), F.lit(0)).alias("u")).collect()[0]["u"]
+    return (table, written + quarantined, written, quarantined, int(unparsed))
 
 
 def load_source_tables(
