@@ -68,15 +68,16 @@ def test_scoring_stream_in_batches_equals_batch(spark, sf01, tmp_path):
 
 
 def test_state_report_stream_equals_batch(spark, sf01, tmp_path):
-    orders = pq.read_table(f"{sf01}/shop_orders.parquet")
+    orders = pq.read_table(f"{sf01}/shop_orders.parquet")  # late rows sit at the end
     land = str(tmp_path / "orders")
     step = orders.num_rows // 4 + 1
-    for i in range(4):
-        _land(orders.slice(i * step, step), land, f"part-{i}.parquet")
     t = Tables(spark, sf01)
     rollups = so.static_rollups(spark, t.order_items, t.order_payments, t.order_reviews, t.customers, str(tmp_path / "r"))
-    report = str(tmp_path / "report")
-    so.run_state_report(sr.table_stream(spark, land, "shop_orders", 1), rollups, report, str(tmp_path / "ck"))
+    report, ck = str(tmp_path / "report"), str(tmp_path / "ck")
+    for first, last in ((0, 2), (2, 4)):  # a stop and restart half way
+        for i in range(first, last):
+            _land(orders.slice(i * step, step), land, f"part-{i}.parquet")
+        so.run_state_report(sr.table_stream(spark, land, "shop_orders", 1), rollups, report, ck)
     got = spark.read.parquet(report).toPandas().set_index("customer_state").sort_index()
     want = ops.state_metrics(spark, sf01).toPandas().set_index("customer_state").sort_index()
     assert list(got.index) == list(want.index)
@@ -100,6 +101,25 @@ def test_model_switch(spark, sf01, tmp_path):
         sr.ModelSwitch(spark, {"x": str(tmp_path / "none")}, ("x",), control)
 
 
+def test_hourly_volume_survives_restart(spark, sf01, tmp_path):
+    t = _requests(sf01)
+    land, out, ck = str(tmp_path / "land"), str(tmp_path / "out"), str(tmp_path / "ck")
+    half = t.num_rows // 2
+    _land(t.slice(0, half), land, "part-0.parquet")
+    sr.run_hourly_volume(sr.table_stream(spark, land, "score_requests"), out, ck)
+    _land(t.slice(half), land, "part-1.parquet")
+    sr.run_hourly_volume(sr.table_stream(spark, land, "score_requests"), out, ck)
+    got = sr.read_hourly_volume(spark, out).toPandas().set_index("hour").sort_index()
+    whole = sr.read_hourly_volume(spark, _one_pass_hourly(spark, sf01, tmp_path)).toPandas().set_index("hour").sort_index()
+    pd.testing.assert_frame_equal(got, whole)
+
+
+def _one_pass_hourly(spark, sf01, tmp_path) -> str:
+    out = str(tmp_path / "whole")
+    sr.run_hourly_volume(sr.table_stream(spark, sf01, "score_requests"), out, str(tmp_path / "ck-whole"))
+    return out
+
+
 def test_scoring_fails_without_model(spark, sf01, tmp_path):
     with pytest.raises(FileNotFoundError):
         rq.score_request_batch_from(spark, sf01, str(tmp_path / "no-model"))
