@@ -201,6 +201,13 @@ def operations_report(spark: SparkSession, tables_dir: str, out_dir: str | None
         "orders_per_month": rp.orders_per_month(t.shop_orders),
         "on_time_share": rp.on_time_share(facts),
         "review_by_delay_bucket": rp.review_by_delay_bucket(facts),
+        "seller_scorecard": rp.seller_scorecard(sellers, t.sellers),
+        "promise_error_by_state": rp.promise_error_by_state(facts),
+        "monthly_delivery_trend": rp.monthly_delivery_trend(facts),
+        "freight_share_by_state": rp.freight_share_by_state(facts),
+        "seller_lateness_trend": rp.seller_lateness_trend(t.order_items, facts),
+        "category_delay_profile": rp.category_delay_profile(t.order_items, facts, t.products, t.category_names),
+        "repeat_buyer_reviews": rp.repeat_buyer_reviews(facts, t.customers),
     }
     written = write_tables(spark, sections, out)
     base = spark.createDataFrame(
