@@ -48,9 +48,12 @@ def exact_percentiles(
     # Group sizes decide the plan: groups no larger than SMALL_GROUP_ROWS are
     # small enough for Spark's exact ``percentile`` aggregate, which keeps a
     # group's values in one task; larger groups take the bracketed path.
-    sizes = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("m")).agg(
-        F.max("m").alias("largest"), F.count(F.lit(1)).alias("groups")
-    ).collect()[0]
+    # One row per group (groups whose values are all null included, with m = 0);
+    # kept for the final join so that those groups still appear.
+    group_sizes = (
+        df.select(*[F.col(g) for g in groups], F.col(value_col).alias("v")).groupBy(*keys).agg(F.count("v").alias("m"))
+    ).cache()
+    sizes = group_sizes.agg(F.max("m").alias("largest"), F.count(F.lit(1)).alias("groups")).collect()[0]
     largest = sizes["largest"] or 0
     small = (not keys) or sizes["groups"] <= MAX_BROADCAST_GROUPS
     if largest <= SMALL_GROUP_ROWS:
@@ -61,8 +64,7 @@ def exact_percentiles(
         result = _bracketed(vals, probs, keys, accuracy, small)
     if keys:
         # Groups with no non-null value still appear, with null percentiles.
-        all_groups = df.select(*keys).distinct()
-        return all_groups.join(result, keys, "left")
+        return group_sizes.select(*keys).join(result, keys, "left")
     return _single_row(df, result, len(probs))
 
 

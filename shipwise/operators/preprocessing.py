@@ -301,7 +301,9 @@ def prepare(
     (order_id, split, features, delivery_days, delivery_days_raw) and the
     fitted state. ``clip_mode`` is 'middle', 'iqr', 'bounds' or 'none'."""
     state = PreparedState()
-    split = split_assignment(features, "order_id", fractions, seed)
+    # Rows that already carry their split (for example a stored split table)
+    # keep it; otherwise it is assigned here.
+    split = features if "split" in features.columns else split_assignment(features, "order_id", fractions, seed)
     train = split.filter(F.col("split") == "train")
     if clip_mode == "middle":
         lo, hi = middle_bounds(train, "delivery_days", middle)

@@ -89,7 +89,7 @@ def prepared_set(
     key alone."""
     path = store_dir(spark, "prepared", fingerprint(spark, tables_dir, FEATURE_INPUTS, f"middle75:seed42:{history}"))
     if not exists(spark, f"{path}/state/_SUCCESS"):
-        source = train_history_features(spark, tables_dir) if history == "train" else split_features(spark, tables_dir).drop("split")
+        source = train_history_features(spark, tables_dir) if history == "train" else split_features(spark, tables_dir)
         prepared, state = pp.prepare(source)
         prepared.write.mode("overwrite").parquet(f"{path}/rows")
         rows = spark.read.parquet(f"{path}/rows")
