@@ -337,7 +337,7 @@ def prepare(
 
 def save_state(spark: SparkSession, state: PreparedState, path: str) -> None:
     """Writes the fitted state as a one-line text table (any shared filesystem)."""
-    spark.createDataFrame([(state.to_json(),)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    spark.createDataFrame([(state.to_json(),)], "value string").coalesce(1).write.text(path)
 
 
 def load_state(spark: SparkSession, path: str) -> PreparedState:

@@ -71,7 +71,7 @@ def save_model(spark: SparkSession, model: NetworkModel, path: str) -> None:
     """Weights, history and metrics in ``network``, fitted preparation state
     (scaler, clip bounds, vocabularies, medians) in ``state``."""
     save_state(spark, model.state, f"{path}/state")
-    spark.createDataFrame([(model.to_json(),)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/network")
+    spark.createDataFrame([(model.to_json(),)], "value string").coalesce(1).write.text(f"{path}/network")
 
 
 def load_model(spark: SparkSession, path: str) -> NetworkModel:

@@ -8,6 +8,8 @@ vocabularies or scaler into its inputs.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from shipwise.operators import features as ft
 from shipwise.operators import preprocessing as pp
 from shipwise.operators import regressor as rg
 from shipwise.plans.modelling import FEATURE_INPUTS, materialized_features, prepared_set
-from shipwise.plans.store import exists, fingerprint
+from shipwise.plans.store import exists, fingerprint, replace_with
 from shipwise.session import work_root
 from shipwise.sources.tables import Tables
 
@@ -58,7 +60,10 @@ def train(
     params = {"hidden_dim": hidden, "num_hidden": layers, "lr": lr, "epochs": epochs, **overrides}
     model = rg.fit(prepared, state, name=name, **params)
     model.test_metrics = test_errors(prepared, model)
-    rg.save_model(spark, model, run_path(spark, tables_dir, name, history))
+    final = run_path(spark, tables_dir, name, history)
+    tmp = f"{final}.tmp-{uuid.uuid4().hex}"
+    rg.save_model(spark, model, tmp)
+    replace_with(spark, tmp, final)
     return model
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shipwise.operators import features as ft
 from shipwise.operators import pca as pc
 from shipwise.plans.modelling import FEATURE_INPUTS, materialized_features
-from shipwise.plans.store import exists, fingerprint, store_dir, stored_table, write_tables
+from shipwise.plans.store import build_once, fingerprint, store_dir, stored_table, write_tables
 from shipwise.session import fresh_dir
 
 
@@ -23,12 +23,14 @@ def _fitted(spark: SparkSession, tables_dir: str):
     once per input and kept as a small text table beside the stored rows."""
     scaled = scaled_rows(spark, tables_dir)
     path = store_dir(spark, "pca_fit", fingerprint(spark, tables_dir, FEATURE_INPUTS, "k15"))
-    if exists(spark, f"{path}/_SUCCESS"):
-        return scaled, pc.PcaResult.from_json(spark.read.text(path).collect()[0]["value"])
-    model = pc.fit_pca(scaled)
-    model.r = pc.correlations(pc.pca_scores(scaled, model), model)
-    spark.createDataFrame([(model.to_json(),)], "value string").coalesce(1).write.mode("overwrite").text(path)
-    return scaled, model
+
+    def write(folder: str) -> None:
+        model = pc.fit_pca(scaled)
+        model.r = pc.correlations(pc.pca_scores(scaled, model), model)
+        spark.createDataFrame([(model.to_json(),)], "value string").coalesce(1).write.text(folder)
+
+    build_once(spark, path, "_SUCCESS", write)
+    return scaled, pc.PcaResult.from_json(spark.read.text(path).collect()[0]["value"])
 
 
 def _correlated(spark: SparkSession, tables_dir: str):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shipwise.operators import features as ft
 from shipwise.operators import preprocessing as pp
-from shipwise.plans.store import exists, fingerprint, store_dir, stored_table
+from shipwise.plans.store import build_once, fingerprint, store_dir, stored_table
 from shipwise.sources.tables import Tables
 
 FEATURE_INPUTS = ("shop_orders", "order_items", "customers", "sellers", "products", "category_names")
@@ -88,13 +88,16 @@ def prepared_set(
     from train orders only; the split is the same, as it depends on the order
     key alone."""
     path = store_dir(spark, "prepared", fingerprint(spark, tables_dir, FEATURE_INPUTS, f"middle75:seed42:{history}"))
-    if not exists(spark, f"{path}/state/_SUCCESS"):
+
+    def write(folder: str) -> None:
         source = train_history_features(spark, tables_dir) if history == "train" else split_features(spark, tables_dir)
         prepared, state = pp.prepare(source)
-        prepared.write.mode("overwrite").parquet(f"{path}/rows")
-        rows = spark.read.parquet(f"{path}/rows")
+        prepared.write.parquet(f"{folder}/rows")
+        rows = spark.read.parquet(f"{folder}/rows")
         state.n_rows = {r["split"]: r["n"] for r in rows.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
-        pp.save_state(spark, state, f"{path}/state")
+        pp.save_state(spark, state, f"{folder}/state")
+
+    build_once(spark, path, "state/_SUCCESS", write)
     return spark.read.parquet(f"{path}/rows"), pp.load_state(spark, f"{path}/state"), path
 
 

@@ -32,7 +32,7 @@ def category_metrics_of(t: Tables, facts: DataFrame | None = None) -> DataFrame:
 def build_order_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the delivered-order facts table and returns it, read back."""
     out = fresh_dir(spark, "order_facts")
-    order_facts_of(Tables(spark, tables_dir)).write.mode("overwrite").parquet(out)
+    order_facts_of(Tables(spark, tables_dir)).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -169,13 +169,13 @@ def operations_report(spark: SparkSession, tables_dir: str, out_dir: str | None
     """
     t = Tables(spark, tables_dir)
     out = out_dir or fresh_dir(spark, "operations_report")
-    order_facts_of(t).write.mode("overwrite").parquet(f"{out}/order_facts")
+    order_facts_of(t).write.parquet(f"{out}/order_facts")
     facts = spark.read.parquet(f"{out}/order_facts")
     sellers = rp.seller_metrics(t.order_items, facts)
     categories = rp.category_metrics(t.order_items, facts, t.products, t.category_names)
     states = rp.state_metrics(facts)
-    sellers.write.mode("overwrite").parquet(f"{out}/seller_metrics")
-    categories.write.mode("overwrite").parquet(f"{out}/category_metrics")
+    sellers.write.parquet(f"{out}/seller_metrics")
+    categories.write.parquet(f"{out}/category_metrics")
     sellers = spark.read.parquet(f"{out}/seller_metrics")
     categories = spark.read.parquet(f"{out}/category_metrics")
     focus = rp.category_focus(categories)

@@ -29,10 +29,10 @@ def score_requests_with(
     """Validates and scores every distinct request; writes predictions and
     rejects (with reasons) under ``out_dir`` and returns the predictions."""
     out = out_dir or fresh_dir(spark, "scored_requests")
-    sc.validated_for_scoring(sc.distinct_requests(requests)).write.mode("overwrite").parquet(f"{out}/validated")
+    sc.validated_for_scoring(sc.distinct_requests(requests)).write.parquet(f"{out}/validated")
     predictions, rejects = sc.split_scored(spark.read.parquet(f"{out}/validated"), model)
-    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
-    predictions.write.mode("overwrite").parquet(f"{out}/predictions")
+    rejects.write.parquet(f"{out}/rejects")
+    predictions.write.parquet(f"{out}/predictions")
     return spark.read.parquet(f"{out}/predictions")
 
 

@@ -14,6 +14,7 @@ half-written table behind for later readers (Spark's commit protocol writes
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,42 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def publish(spark: SparkSession, tmp: str, final: str) -> None:
+    """Moves a folder this run has just written into its final place.
+
+    Concurrent jobs may build the same stored table; each writes its own
+    temporary folder and the first to finish is published. A later one finds
+    the table in place and removes its own temporary copy."""
+    fs, src = _hadoop_path(spark, tmp)
+    _, dst = _hadoop_path(spark, final)
+    parent = dst.getParent()
+    if parent is not None and not fs.exists(parent):
+        fs.mkdirs(parent)
+    if fs.exists(dst) or not fs.rename(src, dst):
+        fs.delete(src, True)
+
+
+def replace_with(spark: SparkSession, tmp: str, final: str) -> None:
+    """Puts a folder this run has just written in place of ``final``. An older
+    version is moved aside (kept, renamed ``<final>.replaced-<id>``), never
+    deleted, and readers never see a half-written folder."""
+    fs, dst = _hadoop_path(spark, final)
+    if fs.exists(dst):
+        _, aside = _hadoop_path(spark, f"{final}.replaced-{uuid.uuid4().hex}")
+        fs.rename(dst, aside)
+    publish(spark, tmp, final)
+
+
+def build_once(spark: SparkSession, final: str, marker: str, write: Callable[[str], None]) -> None:
+    """Runs ``write(folder)`` into a fresh temporary folder and publishes it
+    as ``final``, unless ``final/marker`` already exists."""
+    if exists(spark, f"{final}/{marker}"):
+        return
+    tmp = f"{final}.tmp-{uuid.uuid4().hex}"
+    write(tmp)
+    publish(spark, tmp, final)
+
+
 def fingerprint(spark: SparkSession, tables_dir: str, tables: Sequence[str], extra: str = "") -> str:
     """Hash of the listed raw tables' paths, sizes and modification times."""
     h = hashlib.sha256(extra.encode())
@@ -62,8 +99,7 @@ def stored_table(
 ) -> DataFrame:
     """The table ``build()`` returns, written once per distinct input."""
     path = store_dir(spark, kind, fingerprint(spark, tables_dir, tables, extra))
-    if not exists(spark, f"{path}/_SUCCESS"):
-        build().write.mode("overwrite").parquet(path)
+    build_once(spark, path, "_SUCCESS", lambda tmp: build().write.parquet(tmp))
     return spark.read.parquet(path)
 
 
@@ -81,7 +117,7 @@ def write_tables(spark: SparkSession, sections: dict[str, DataFrame], out_dir: s
     def write(item: tuple[str, DataFrame]) -> tuple[str, int, str]:
         name, df = item
         path = f"{out_dir}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         return name, spark.read.parquet(path).count(), path
 
     with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:

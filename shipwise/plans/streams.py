@@ -59,4 +59,4 @@ def stream_state_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     so.run_state_report(
         sr.table_stream(spark, tables_dir, "shop_orders"), rollups, f"{out}/report", f"{out}/_checkpoint"
     )
-    return spark.read.parquet(f"{out}/report")
+    return so.read_state_report(spark, f"{out}/report")

@@ -66,8 +66,8 @@ def load_table(
     flagged = typed_table(raw, table)
     ok = F.size("broken_rules") == 0
     typed_path, quarantine_path = f"{out_dir}/{table}.parquet", f"{out_dir}/_quarantine/{table}"
-    flagged.filter(ok).drop("broken_rules").write.mode("overwrite").parquet(typed_path)
-    flagged.filter(~ok).write.mode("overwrite").parquet(quarantine_path)
+    flagged.filter(ok).drop("broken_rules").write.parquet(typed_path)
+    flagged.filter(~ok).write.parquet(quarantine_path)
     written = spark.read.parquet(typed_path).count()
     quarantined = spark.read.parquet(quarantine_path).count()
     unparsed = 0

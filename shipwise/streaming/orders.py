@@ -5,7 +5,7 @@ come from tables that are read whole, aggregated on ``order_id`` and written
 once before the stream starts, so every micro-batch joins its new orders to
 compact, pre-aggregated tables instead of re-aggregating the raw ones. The
 per-state aggregate is additive, so its state is one row per state, and each
-micro-batch rewrites the whole (small) report table.
+micro-batch commits a new version of the whole (small) report table.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shipwise.functions.timing import is_bad_review
 from shipwise.operators import facts as fx
 from shipwise.operators import reports as rp
+from shipwise.streaming.batches import read_part, write_batch
 
 
 def static_rollups(
@@ -32,7 +33,7 @@ def static_rollups(
     }
     out = {}
     for name, df in parts.items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        df.write.parquet(f"{out_dir}/{name}")
         out[name] = spark.read.parquet(f"{out_dir}/{name}")
     return out
 
@@ -56,10 +57,11 @@ def streaming_facts(orders: DataFrame, rollups: dict[str, DataFrame]) -> DataFra
 def run_state_report(
     orders_stream: DataFrame, rollups: dict[str, DataFrame], report_dir: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keeps ``report_dir`` equal to the state metrics of all orders so far."""
+    """Keeps the report under ``report_dir`` equal to the state metrics of all
+    orders so far; :func:`read_state_report` gives its current version."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(report_dir)
+        write_batch(batch.sparkSession, report_dir, batch_id, {"report": batch})
 
     q = (
         rp.state_metrics(streaming_facts(orders_stream, rollups))
@@ -74,3 +76,14 @@ def run_state_report(
         if query.exception() is not None:
             raise query.exception()
     return query
+
+
+REPORT_SCHEMA = (
+    "customer_state string, revenue double, n_orders bigint, late_rate double, mean_review double, "
+    "bad_review_rate double"
+)
+
+
+def read_state_report(spark: SparkSession, report_dir: str) -> DataFrame:
+    """The current state report: the latest committed micro-batch's output."""
+    return read_part(spark, report_dir, "report", REPORT_SCHEMA, latest_only=True).drop("batch_id")

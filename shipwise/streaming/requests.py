@@ -4,14 +4,16 @@ Requests arrive in ``received_at`` order; a repeated delivery is an identical
 copy of the first, so de-duplication keys on (request_id, received_at) under a
 watermark on ``received_at``: the de-duplication state for a request is
 dropped once the watermark passes it, and the state stays bounded however long
-the stream runs. Outputs are written per micro-batch into folders named by
-batch id and overwritten if a batch is replayed after a failure, so a restart
-from the checkpoint neither loses nor repeats results.
+the stream runs. Outputs are written per micro-batch and committed once
+(``shipwise.streaming.batches``), so a restart from the checkpoint neither
+loses nor repeats results and nothing written earlier is overwritten.
 """
 
 from __future__ import annotations
 
 import logging
+import time
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,6 +25,7 @@ from shipwise.operators import regressor as rg
 from shipwise.operators import scoring as sc
 from shipwise.plans.store import exists
 from shipwise.sources.tables import SCHEMAS
+from shipwise.streaming.batches import is_committed, read_part, write_batch
 
 log = logging.getLogger(__name__)
 
@@ -89,12 +92,14 @@ def run_dedupe(stream: DataFrame, out_dir: str, checkpoint: str, available_now:
 
 def _batch_writer(out_dir: str, model_for_batch: Callable[[], rg.NetworkModel]):
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if is_committed(spark, out_dir, batch_id):
+            return
         model = model_for_batch()
         validated = sc.validated_for_scoring(batch).persist()
         try:
             predictions, rejects = sc.split_scored(validated, model)
-            predictions.write.mode("overwrite").parquet(f"{out_dir}/predictions/batch_id={batch_id}")
-            rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects/batch_id={batch_id}")
+            write_batch(spark, out_dir, batch_id, {"predictions": predictions, "rejects": rejects})
         finally:
             validated.unpersist()
 
@@ -123,11 +128,8 @@ def run_scoring(
 
 
 def read_output(spark: SparkSession, out_dir: str, part: str, schema: str) -> DataFrame:
-    """A scoring output table (all micro-batches), without the batch column."""
-    path = f"{out_dir}/{part}"
-    if not exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop("batch_id")
+    """A scoring output table over all committed micro-batches."""
+    return read_part(spark, out_dir, part, schema).drop("batch_id")
 
 
 PREDICTION_SCHEMA = (
@@ -162,10 +164,11 @@ class ModelSwitch:
         return bool(path) and exists(self.spark, f"{path}/network/_SUCCESS")
 
     def _requested(self) -> str | None:
-        if not exists(self.spark, f"{self.request_path}/_SUCCESS"):
+        """The most recent switch request, if any."""
+        if not exists(self.spark, self.request_path):
             return None
-        rows = self.spark.read.text(self.request_path).collect()
-        return rows[-1]["value"].strip() if rows else None
+        rows = self.spark.read.schema("at long, name string").parquet(f"{self.request_path}/*").collect()
+        return max(rows, key=lambda r: (r["at"], r["name"]))["name"].strip() if rows else None
 
     def __call__(self) -> rg.NetworkModel:
         wanted = self._requested()
@@ -184,8 +187,12 @@ class ModelSwitch:
 
 
 def request_switch(spark: SparkSession, request_path: str, name: str) -> None:
-    """Asks a running scoring stream to switch to model ``name``."""
-    spark.createDataFrame([(name,)], "value string").coalesce(1).write.mode("overwrite").text(request_path)
+    """Asks a running scoring stream to switch to model ``name``. Each request
+    is its own small record under ``request_path``; the latest one counts."""
+    at = time.time_ns()
+    spark.createDataFrame([(at, name)], "at long, name string").coalesce(1).write.parquet(
+        f"{request_path}/{at:020d}-{uuid.uuid4().hex[:8]}"
+    )
 
 
 def hourly_volume(stream: DataFrame) -> DataFrame:
@@ -217,7 +224,7 @@ def run_hourly_volume(stream: DataFrame, out_dir: str, checkpoint: str, availabl
     keeps each hour's latest counts."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/updates/batch_id={batch_id}")
+        write_batch(batch.sparkSession, out_dir, batch_id, {"updates": batch})
 
     q = (
         hourly_volume(stream)
@@ -233,12 +240,11 @@ def run_hourly_volume(stream: DataFrame, out_dir: str, checkpoint: str, availabl
 
 
 def read_hourly_volume(spark: SparkSession, out_dir: str) -> DataFrame:
-    path = f"{out_dir}/updates"
-    if not exists(spark, path):
-        return spark.createDataFrame([], "hour timestamp_ntz, n_requests bigint, n_valid bigint, n_late bigint")
+    """Each hour's latest counts over the committed micro-batches."""
+    schema = "hour timestamp_ntz, n_requests bigint, n_valid bigint, n_late bigint"
     latest = Window.partitionBy("hour").orderBy(F.desc("batch_id"))
     return (
-        spark.read.parquet(path)
+        read_part(spark, out_dir, "updates", schema)
         .withColumn("_rn", F.row_number().over(latest))
         .filter(F.col("_rn") == 1)
         .select("hour", "n_requests", "n_valid", "n_late")

@@ -78,7 +78,7 @@ def test_state_report_stream_equals_batch(spark, sf01, tmp_path):
         for i in range(first, last):
             _land(orders.slice(i * step, step), land, f"part-{i}.parquet")
         so.run_state_report(sr.table_stream(spark, land, "shop_orders", 1), rollups, report, ck)
-    got = spark.read.parquet(report).toPandas().set_index("customer_state").sort_index()
+    got = so.read_state_report(spark, report).toPandas().set_index("customer_state").sort_index()
     want = ops.state_metrics(spark, sf01).toPandas().set_index("customer_state").sort_index()
     assert list(got.index) == list(want.index)
     pd.testing.assert_frame_equal(got[want.columns], want, check_exact=False, rtol=1e-12)
