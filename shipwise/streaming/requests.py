@@ -95,9 +95,11 @@ def _batch_writer(out_dir: str, model_for_batch: Callable[[], rg.NetworkModel]):
         spark = batch.sparkSession
         if is_committed(spark, out_dir, batch_id):
             return
-        model = model_for_batch()
         validated = sc.validated_for_scoring(batch).persist()
         try:
+            if validated.isEmpty():
+                return  # e.g. a batch run only to advance the watermark
+            model = model_for_batch()
             predictions, rejects = sc.split_scored(validated, model)
             write_batch(spark, out_dir, batch_id, {"predictions": predictions, "rejects": rejects})
         finally:
