@@ -5,8 +5,8 @@ line statistics come from a single aggregation on ``order_id`` (sums, distinct
 sellers, the primary seller by lowest line number, slack, weight and the
 category mode). Seller history and seller location are first combined into one
 seller-keyed table so that the per-order rows meet the (possibly very skewed)
-primary-seller key in a single join, which adaptive execution splits when one
-seller holds a large share of orders.
+primary-seller key in a single join, in which the orders of hot sellers meet
+a broadcast copy of their seller rows (``shipwise.functions.joins``).
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shipwise.functions.joins import hot_keys, join_hot_keys_apart
 from shipwise.functions.timing import days_between, hours_between, purchase_weekday
 from shipwise.operators.facts import delivered_orders
 from shipwise.operators.reports import product_category_lookup
@@ -117,6 +118,7 @@ def _history_of(lines: DataFrame) -> DataFrame:
     return lines.groupBy("seller_id").agg(
         F.avg("delivery_days").alias("seller_mean_delivery_days"),
         F.avg("is_late").alias("seller_late_rate"),
+        F.count(F.lit(1)).alias("_seller_lines"),
     )
 
 
@@ -143,9 +145,14 @@ def order_line_rollup(lines: DataFrame, products: DataFrame, category_names: Dat
 
 
 def _assemble(base: DataFrame, rollup: DataFrame, seller_side: DataFrame, customers: DataFrame) -> DataFrame:
+    # One seller may be primary on a large share of orders: its orders meet a
+    # broadcast copy of its seller row instead of piling into one task. The
+    # seller side (one row per seller) is kept for both uses.
+    seller_side = seller_side.persist()
+    hot = hot_keys(seller_side, "primary_seller_id", "_seller_lines")
+    orders = base.join(rollup, "order_id", "inner")
     return (
-        base.join(rollup, "order_id", "inner")
-        .join(seller_side, "primary_seller_id", "left")
+        join_hot_keys_apart(orders, seller_side.drop("_seller_lines"), "primary_seller_id", "left", hot)
         .join(customers.select("customer_id", "customer_state"), "customer_id", "left")
         .withColumn("approval_delay_hours", hours_between("order_purchase_timestamp", "order_approved_at"))
         .withColumn("purchase_weekday", purchase_weekday("order_purchase_timestamp"))

@@ -28,3 +28,18 @@ def test_feature_query_matches_sql(spark, name, job, sql, key, folder):
 def test_feature_rows_are_one_per_order(spark, odd):
     f = md.build_order_features(spark, odd)
     assert f.count() == f.select("order_id").distinct().count()
+
+
+def test_hot_seller_join_gives_the_same_rows(spark, sf01, monkeypatch):
+    from shipwise.functions import joins
+    from shipwise.sources.tables import Tables
+
+    plain = md.order_features_of(Tables(spark, sf01))
+    want = sorted(map(tuple, plain.collect()))
+    # make the busiest sellers count as hot at this size
+    monkeypatch.setattr(joins, "HOT_KEY_MIN_ROWS", 1)
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 20)
+
+    split = md.order_features_of(Tables(spark, sf01))
+    assert "Union" in split._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, split.collect())) == want
