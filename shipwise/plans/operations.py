@@ -171,13 +171,17 @@ def operations_report(spark: SparkSession, tables_dir: str, out_dir: str | None
     out = out_dir or fresh_dir(spark, "operations_report")
     order_facts_of(t).write.parquet(f"{out}/order_facts")
     facts = spark.read.parquet(f"{out}/order_facts")
-    sellers = rp.seller_metrics(t.order_items, facts)
-    categories = rp.category_metrics(t.order_items, facts, t.products, t.category_names)
-    states = rp.state_metrics(facts)
-    sellers.write.parquet(f"{out}/seller_metrics")
-    categories.write.parquet(f"{out}/category_metrics")
+    base = write_tables(
+        spark,
+        {
+            "seller_metrics": rp.seller_metrics(t.order_items, facts),
+            "category_metrics": rp.category_metrics(t.order_items, facts, t.products, t.category_names),
+        },
+        out,
+    )
     sellers = spark.read.parquet(f"{out}/seller_metrics")
     categories = spark.read.parquet(f"{out}/category_metrics")
+    states = rp.state_metrics(facts)
     focus = rp.category_focus(categories)
     sections = {
         "state_metrics": states,
@@ -210,11 +214,10 @@ def operations_report(spark: SparkSession, tables_dir: str, out_dir: str | None
         "repeat_buyer_reviews": rp.repeat_buyer_reviews(facts, t.customers),
     }
     written = write_tables(spark, sections, out)
-    base = spark.createDataFrame(
-        [(n, spark.read.parquet(f"{out}/{n}").count(), f"{out}/{n}") for n in ("order_facts", "seller_metrics", "category_metrics")],
-        "report string, n_rows bigint, path string",
+    facts_row = spark.createDataFrame(
+        [("order_facts", facts.count(), f"{out}/order_facts")], "report string, n_rows bigint, path string"
     )
-    return base.unionByName(written)
+    return facts_row.unionByName(base).unionByName(written)
 
 
 def load_source_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
