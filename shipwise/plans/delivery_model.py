@@ -199,3 +199,29 @@ def open_order_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
         .filter(F.col("predicted_delay_days") > 0)
         .select("order_id", "predicted_delivery_at", "order_estimated_delivery_date", "predicted_delay_days")
     )
+
+
+def model_calibration_by_decile(spark: SparkSession, tables_dir: str, bins: int = 10) -> DataFrame:
+    """Predicted against actual delivery days on the test split, per bin of
+    prediction. Bin edges are prediction quantiles from a mergeable sketch,
+    so no step sorts the whole split; each bin reports its size, mean
+    prediction, mean actual days and mean absolute error, showing where the
+    model over- or under-promises."""
+    rows = evaluate_delivery_model(spark, tables_dir)
+    probs = [i / bins for i in range(1, bins)]
+    edges = rows.agg(F.percentile_approx("predicted_days", probs, 10_000).alias("q")).collect()[0]["q"] or []
+    decile = F.lit(0)
+    for e in edges:
+        decile = decile + (F.col("predicted_days") > F.lit(e)).cast("int")
+    return (
+        rows.withColumn("decile", (decile + 1).cast("int"))
+        .groupBy("decile")
+        .agg(
+            F.count(F.lit(1)).alias("n_orders"),
+            F.min("predicted_days").alias("min_predicted_days"),
+            F.max("predicted_days").alias("max_predicted_days"),
+            F.avg("predicted_days").alias("mean_predicted_days"),
+            F.avg("actual_days").alias("mean_actual_days"),
+            F.avg(F.abs(F.col("predicted_days") - F.col("actual_days"))).alias("mae"),
+        )
+    )

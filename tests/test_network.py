@@ -173,3 +173,14 @@ def test_train_history_variant_keeps_the_split(spark, sf01):
     errors = {r["seller_history"]: r for r in dm.leakage_free_model_error(spark, sf01).collect()}
     assert set(errors) == {"all", "train"}
     assert errors["all"]["n_test"] == errors["train"]["n_test"]
+
+
+def test_calibration_bins_cover_the_test_split(spark, sf01, trained):
+    bins = dm.model_calibration_by_decile(spark, sf01).toPandas().sort_values("decile")
+    rows = dm.evaluate_delivery_model(spark, sf01).toPandas()
+    assert bins.n_orders.sum() == len(rows)
+    assert bins.decile.between(1, 10).all()
+    # bins are ordered by prediction: each bin starts at or above the last one's end
+    assert (bins.min_predicted_days.to_numpy()[1:] >= bins.max_predicted_days.to_numpy()[:-1] - 1e-12).all()
+    overall = (rows.predicted_days - rows.actual_days).abs().mean()
+    assert (bins.mae * bins.n_orders).sum() / bins.n_orders.sum() == pytest.approx(overall, rel=1e-9)
