@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shipwise.functions.joins import hot_keys, join_hot_keys_apart
 from shipwise.functions.stats import equal_width_histogram, exact_percentiles, one_row_totals
 from shipwise.functions.timing import month_label
 from shipwise.operators.facts import ORDER_FACTS_SQL
@@ -66,16 +67,26 @@ def product_category_lookup(products: DataFrame, category_names: DataFrame) -> D
     )
 
 
-def item_facts(items: DataFrame, facts: DataFrame) -> DataFrame:
-    """Every line of an order in the facts, carrying that order's facts."""
-    return items.select("order_id", "seller_id", "product_id", "price").join(facts, "order_id", "inner")
+def item_facts(items: DataFrame, facts: DataFrame, hot: list | None = None) -> DataFrame:
+    """Every line of an order in the facts, carrying that order's facts.
 
+    ``hot`` lists orders holding a large share of all lines (for example many
+    copies of one line, see :func:`hot_orders`); their lines meet a broadcast
+    of their facts rows instead of piling into one shuffle task."""
+    lines = items.select("order_id", "seller_id", "product_id", "price")
+    return join_hot_keys_apart(lines, facts, "order_id", "inner", list(hot or []))
 
-def seller_metrics(items: DataFrame, facts: DataFrame) -> DataFrame:
+
+def hot_orders(facts: DataFrame) -> list:
+    """Orders whose line count makes them hot (see ``shipwise.functions.joins``)."""
+    return hot_keys(facts.select("order_id", "n_items"), "order_id", "n_items")
+
+
+def seller_metrics(items: DataFrame, facts: DataFrame, hot: list | None = None) -> DataFrame:
     """Per seller over its lines: distinct orders, whole-order revenue credited
     once per line, and line-weighted late rate, review and delay."""
     return (
-        item_facts(items, facts)
+        item_facts(items, facts, hot)
         .groupBy("seller_id")
         .agg(
             F.count_distinct("order_id").alias("n_orders"),
@@ -87,11 +98,13 @@ def seller_metrics(items: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
-def category_metrics(items: DataFrame, facts: DataFrame, products: DataFrame, category_names: DataFrame) -> DataFrame:
+def category_metrics(
+    items: DataFrame, facts: DataFrame, products: DataFrame, category_names: DataFrame, hot: list | None = None
+) -> DataFrame:
     """Per English category over lines: whole-order revenue credited per line,
     distinct orders, and line-weighted lateness and reviews."""
     return (
-        item_facts(items, facts)
+        item_facts(items, facts, hot)
         .join(product_categories(products, category_names), "product_id", "inner")
         .groupBy("category")
         .agg(
@@ -104,10 +117,12 @@ def category_metrics(items: DataFrame, facts: DataFrame, products: DataFrame, ca
     )
 
 
-def revenue_by_category(items: DataFrame, facts: DataFrame, products: DataFrame, category_names: DataFrame) -> DataFrame:
+def revenue_by_category(
+    items: DataFrame, facts: DataFrame, products: DataFrame, category_names: DataFrame, hot: list | None = None
+) -> DataFrame:
     """Item revenue per English category, each line price counted once."""
     return (
-        item_facts(items, facts)
+        item_facts(items, facts, hot)
         .join(product_categories(products, category_names), "product_id", "inner")
         .groupBy("category")
         .agg(
@@ -118,10 +133,10 @@ def revenue_by_category(items: DataFrame, facts: DataFrame, products: DataFrame,
     )
 
 
-def revenue_by_state(items: DataFrame, facts: DataFrame) -> DataFrame:
+def revenue_by_state(items: DataFrame, facts: DataFrame, hot: list | None = None) -> DataFrame:
     """Item revenue per customer state, each line price counted once."""
     return (
-        item_facts(items, facts)
+        item_facts(items, facts, hot)
         .filter(F.col("customer_state").isNotNull())
         .groupBy("customer_state")
         .agg(F.sum("price").alias("item_revenue"), F.count_distinct("order_id").alias("n_orders"))
@@ -620,11 +635,11 @@ FROM focus WHERE rank <= 8"""
 # ------------------------------------------------------- further reports
 
 
-def seller_lateness_trend(items: DataFrame, facts: DataFrame) -> DataFrame:
+def seller_lateness_trend(items: DataFrame, facts: DataFrame, hot: list | None = None) -> DataFrame:
     """Per seller and purchase month: delivered orders and line-weighted late
     rate, to spot sellers whose lateness is rising."""
     return (
-        item_facts(items, facts)
+        item_facts(items, facts, hot)
         .withColumn("month", month_label("order_purchase_timestamp"))
         .groupBy("seller_id", "month")
         .agg(
@@ -670,11 +685,13 @@ def repeat_buyer_reviews(facts: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def category_delay_profile(items: DataFrame, facts: DataFrame, products: DataFrame, category_names: DataFrame) -> DataFrame:
+def category_delay_profile(
+    items: DataFrame, facts: DataFrame, products: DataFrame, category_names: DataFrame, hot: list | None = None
+) -> DataFrame:
     """Per English category, over its distinct delivered orders with a known
     delay: mean and exact quartiles of delay against the promise."""
     orders = (
-        item_facts(items, facts)
+        item_facts(items, facts, hot)
         .filter(F.col("delay_days").isNotNull())
         .join(product_categories(products, category_names), "product_id", "inner")
         .select("category", "order_id", "delay_days")

@@ -56,3 +56,19 @@ def test_report_matches_sql(spark, name, job, sql, key, folder):
 
     tables = f"{data_root()}/{folder}"
     assert_same(job(spark, tables), duck_for(tables).sql(sql).df(), key, tol=1e-9)
+
+
+def test_hot_orders_join_gives_the_same_rows(spark, sf01, monkeypatch):
+    from shipwise.functions import joins
+
+    def rows(df):
+        # sums may add in another order, so compare to 9 decimals
+        return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect())
+
+    want = rows(ops.seller_metrics(spark, sf01))
+    # count the largest orders as hot at this size
+    monkeypatch.setattr(joins, "HOT_KEY_MIN_ROWS", 1)
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 200)
+    df = ops.seller_metrics(spark, sf01)
+    assert "Union" in df._jdf.queryExecution().optimizedPlan().toString()
+    assert rows(df) == want
