@@ -17,7 +17,7 @@ import json
 import math
 import sys
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -320,7 +320,3 @@ def named_contributions(explained: Column, model: NetworkModel) -> Column:
             F.element_at(names, z["i"] + 1).alias("feature"), F.round(z["c"], 4).alias("contribution")
         ),
     )
-
-
-def model_dict(model: NetworkModel) -> dict:
-    return {"sizes": model.sizes, "n_params": len(model.params), "state": asdict(model.state)}

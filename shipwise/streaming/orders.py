@@ -11,7 +11,6 @@ micro-batch commits a new version of the whole (small) report table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shipwise.functions.timing import is_bad_review
