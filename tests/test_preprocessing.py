@@ -116,3 +116,17 @@ def test_split_summary_is_consistent(spark, sf01):
     assert (summary.target_min >= summary.clip_lower - 1e-12).all()
     assert (summary.target_max <= summary.clip_upper + 1e-12).all()
     assert pd.notna(summary.target_mean).all()
+
+
+def test_large_group_path_gives_the_same_medians(spark, sf01, monkeypatch):
+    from shipwise.functions import stats
+
+    split = md.split_features(spark, sf01)
+    small = pp.medians_dict(pp.split_medians(split, NUMERIC_FEATURES).collect())
+    # send every group down the bracketed path used for very large groups
+    monkeypatch.setattr(stats, "SMALL_GROUP_ROWS", 0)
+    exact = pp.split_medians(split, NUMERIC_FEATURES)
+    large = pp.medians_dict(exact.collect())
+    for s, per in small.items():
+        for f, v in per.items():
+            assert large[s][f] == pytest.approx(v, abs=1e-12), (s, f)
