@@ -51,10 +51,20 @@ def table_stream(spark: SparkSession, path: str, table: str, max_files_per_trigg
     return reader.parquet(path)
 
 
+def _epoch() -> F.Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
 def event_time(c: str) -> F.Column:
-    """A naive timestamp as the zoned type that watermarks require (the same
-    session zone converts it back, so values round-trip)."""
-    return F.col(c).cast("timestamp")
+    """A naive timestamp as the zoned type that watermarks require, read as
+    if it were UTC whatever the session time zone, so hour windows line up
+    with the naive hours."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), F.col(c)))
+
+
+def naive_time(c: F.Column) -> F.Column:
+    """Back from :func:`event_time` to the naive timestamp."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(c), _epoch())
 
 
 def dedupe_requests(stream: DataFrame) -> DataFrame:
@@ -217,7 +227,7 @@ def hourly_volume(stream: DataFrame) -> DataFrame:
             F.count_if(F.col("valid")).alias("n_valid"),
             F.count_if(sc.late_flag()).alias("n_late"),
         )
-        .select(F.col("w.start").cast("timestamp_ntz").alias("hour"), "n_requests", "n_valid", "n_late")
+        .select(naive_time(F.col("w.start")).alias("hour"), "n_requests", "n_valid", "n_late")
     )
 
 
