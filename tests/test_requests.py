@@ -139,3 +139,14 @@ def test_hourly_request_volume(spark, sf01):
     got = st.hourly_request_volume(spark, sf01).toPandas().set_index("hour").sort_index()
     assert len(got) == len(want)
     assert (got[["n_requests", "n_valid", "n_late"]].to_numpy() == want.sort_index().to_numpy()).all()
+
+
+def test_hourly_volume_ignores_session_time_zone(spark, sf01):
+    utc = st.hourly_request_volume(spark, sf01).toPandas().sort_values("hour").reset_index(drop=True)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        other = st.hourly_request_volume(spark, sf01).toPandas().sort_values("hour").reset_index(drop=True)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc.equals(other)
