@@ -203,7 +203,7 @@ def operations_report(spark: SparkSession, tables_dir: str, out_dir: str | None
         "installment_distribution": rp.installment_distribution(t.order_payments),
         "seller_concentration": rp.seller_concentration(sellers),
         "seller_risk_counts": rp.seller_risk_counts(sellers),
-        "seller_stats_summary": rp.seller_stats_summary(sellers),
+        "seller_stats_summary": lambda: rp.seller_stats_summary(sellers),
         "orders_per_seller_histogram": rp.orders_per_seller_histogram(sellers),
         "review_score_distribution": rp.review_score_distribution(t.order_reviews),
         "bad_review_rate": rp.bad_review_rate(facts),
@@ -224,7 +224,9 @@ def operations_report(spark: SparkSession, tables_dir: str, out_dir: str | None
         "monthly_delivery_trend": rp.monthly_delivery_trend(facts),
         "freight_share_by_state": rp.freight_share_by_state(facts),
         "seller_lateness_trend": rp.seller_lateness_trend(t.order_items, facts, hot),
-        "category_delay_profile": rp.category_delay_profile(t.order_items, facts, t.products, t.category_names, hot),
+        "category_delay_profile": lambda: rp.category_delay_profile(
+            t.order_items, facts, t.products, t.category_names, hot
+        ),
         "repeat_buyer_reviews": rp.repeat_buyer_reviews(facts, t.customers),
     }
     written = write_tables(spark, sections, out)

@@ -109,13 +109,18 @@ def stored_table(
 PARALLEL_WRITES = 4
 
 
-def write_tables(spark: SparkSession, sections: dict[str, DataFrame], out_dir: str) -> DataFrame:
+def write_tables(
+    spark: SparkSession, sections: dict[str, DataFrame | Callable[[], DataFrame]], out_dir: str
+) -> DataFrame:
     """Writes each DataFrame to ``<out_dir>/<name>`` (Parquet), several at a
-    time, and returns (report, n_rows, path) for every written table."""
+    time, and returns (report, n_rows, path) for every written table. A
+    section may be given as a function building its DataFrame, so that
+    sections whose building runs jobs of its own are built concurrently too."""
     from concurrent.futures import ThreadPoolExecutor
 
-    def write(item: tuple[str, DataFrame]) -> tuple[str, int, str]:
-        name, df = item
+    def write(item: tuple[str, DataFrame | Callable[[], DataFrame]]) -> tuple[str, int, str]:
+        name, section = item
+        df = section() if callable(section) else section
         path = f"{out_dir}/{name}"
         df.write.parquet(path)
         return name, spark.read.parquet(path).count(), path
