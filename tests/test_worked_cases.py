@@ -105,3 +105,15 @@ def test_state_focus_has_no_support_filter(spark, tiny):
     focus = ops.state_focus(spark, tiny).collect()
     assert {r["customer_state"] for r in focus} <= {"AA", "BB"}
     assert [r["rank"] for r in focus] == list(range(1, len(focus) + 1))
+
+
+def test_orders_over_time_by_week(spark, sf01):
+    import pandas as pd
+
+    from shipwise.operators import reports as rp
+
+    raw = pd.read_parquet(f"{sf01}/shop_orders.parquet")
+    want = raw.groupby(raw.order_purchase_timestamp.dt.to_period("W-SUN").dt.start_time).size()
+    got = rp.orders_over_time(Tables(spark, sf01).shop_orders, "week").toPandas().set_index("period").n_orders
+    assert got.sort_index().tolist() == want.sort_index().tolist()
+    assert list(pd.to_datetime(got.sort_index().index)) == list(want.sort_index().index)
