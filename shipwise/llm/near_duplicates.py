@@ -1,16 +1,19 @@
 """Near-duplicate groups by MinHash with tensored banding.
 
-Banding with tables of four minhashes each would need four fresh hash
-functions per table. Here two small collections of ``HALVES`` half keys, two
-minhashes each, are made instead, and every half of the first collection is
-combined with every half of the second: ``HALVES`` squared tables from
-4 * ``HALVES`` hash functions. Documents meet in a table if both halves agree.
-
-Candidates are confirmed on their full shingle sets. Texts with equal sets are
-taken as one from the start. In each table, documents are compared first with
-one hub, which joins a large group of copies in as many comparisons as it has
-members; then every pair that shares a table and is not yet in one component
-is compared, so no candidate link between components is left out.
+Banding with a table for each key would need fresh hash functions for every
+table. Here two small collections of ``HALVES`` half keys are made instead,
+``ROWS`` minhashes each, and every half of the first collection is combined
+with every half of the second: ``HALVES`` squared tables from
+2 * ``ROWS`` * ``HALVES`` hash functions. Documents meet in a table if both
+halves agree.
+
+Texts with equal shingle sets are taken as one from the start. Then documents
+that share a half are compared with one hub of that half, which joins a large
+group of near copies in about as many comparisons as it has members. Halves
+whose documents are all in one component by then are settled. The tables are
+formed from the others, and every pair that meets in a table but is in
+different components is compared, so no candidate link between components is
+left out. A link counts only if the full shingle sets confirm it.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipwise.llm.work import small_side, stored
@@ -32,10 +35,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 80
-#: A pair at similarity s is missed with a chance of about 2 * (1 - s**2)**HALVES: 7 in 100,000 at 0.8.
-HALVES = 10
-#: Hub rounds before all remaining pairs are compared, and how many such pairs per table entry end them early.
-HUB_ROUNDS, FEW_PAIRS = 6, 2
+#: A pair at similarity s is missed with a chance of about 2 * (1 - s**ROWS)**HALVES: 7 in 10,000 at 0.8, 2 in 100,000 at 0.85.
+HALVES, ROWS = 20, 5
+#: Rounds of comparisons with hubs before all remaining pairs are compared.
+HUB_ROUNDS = 2
+#: One bit of every minhash makes a sketch. Similar sets differ in a tenth of the bits;
+#: four deviations more rule a pair out before its sets are fetched.
+SKETCH_DIFFERENCE = 0.185
+#: Shingles of partner sets that may be broadcast, 8 bytes each.
+MAX_BROADCAST_SHINGLES = 6_000_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -61,28 +69,35 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     return np.unique(runs)
 
 
-def half_keys(found: np.ndarray, halves: int) -> np.ndarray:
-    """Both collections of half keys of a shingle set, one after the other."""
-    rng = np.random.default_rng(7)
-    factors, offsets = rng.integers(1, 2**63, (2, 4 * halves), np.uint64) * np.uint64(2) + np.uint64(1)
-    least = np.full(4 * halves, np.iinfo(np.uint64).max)
-    for i in range(0, len(found), 4096):  # bounds the memory that a very long text takes
-        least = np.minimum(least, (found[i : i + 4096, None] * factors + offsets).min(axis=0))
-    places = np.arange(2 * halves, dtype=np.uint64)
-    return _mixed(_mixed(least[::2] + places) * _MIX + least[1::2])
+def signature(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both collections of half keys of a shingle set, one after the other, and its sketch."""
+    n = 2 * HALVES * ROWS
+    factors = np.random.default_rng(7).integers(0, 2**63, n, np.uint64) * np.uint64(2) + np.uint64(1)
+    least = np.full(n, np.iinfo(np.uint64).max)
+    for i in range(0, len(found), 256):  # bounds the memory that a very long text takes
+        least = np.minimum(least, (found[i : i + 256, None] * factors).min(axis=0))
+    least = _mixed(least)
+    halves = np.arange(2 * HALVES, dtype=np.uint64)
+    for row in least.reshape(-1, ROWS).T:
+        halves = _mixed(halves * _MIX + row)
+    bits = np.packbits((least & np.uint64(1)).astype(np.uint8))
+    return halves, np.pad(bits, (0, -len(bits) % 8)).view(np.uint64)
 
 
-def _signatures(size: int, halves: int):
+def _signatures(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, digests, keys = [], [], []
+            counts, digests, keys, sketches = [], [], [], []
             for text in batch.column(1):
                 found = shingles(text.as_py(), size)
+                halves, sketch = signature(found) if len(found) else (None, None)
                 counts.append(len(found))
                 digests.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
-                keys.append(half_keys(found, halves).view(np.int64) if len(found) else None)
-            columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "digest", "halves"])
+                keys.append(halves if halves is None else halves.view(np.int64))
+                sketches.append(sketch if sketch is None else sketch.view(np.int64))
+            longs = pa.list_(pa.int64())
+            columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, longs), pa.array(sketches, longs)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "digest", "halves", "sketch"])
 
     return run
 
@@ -121,89 +136,104 @@ def components(edges: DataFrame) -> DataFrame:
     return edges.toDF("id", "component").unionByName(roots.select(F.col("b").alias("id"), F.col("b").alias("component")))
 
 
-def _tables(sets: DataFrame, halves: int) -> DataFrame:
-    """Entries (key, id) of all tables in which at least two documents meet."""
-    rows = sets.select("id", F.posexplode("halves").alias("place", "half"))
-    # A half that no other document has can't be part of a shared key.
-    shared = rows.groupBy("half").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("half")
-    kept = rows.join(shared, "half", "left_semi").groupBy("id").agg(
-        F.collect_list(F.when(F.col("place") < halves, F.col("half"))).alias("first"),
-        F.collect_list(F.when(F.col("place") >= halves, F.col("half"))).alias("second"),
-    )
-    keys = kept.select("id", "second", F.explode("first").alias("one")).select("id", "one", F.explode("second").alias("other"))
-    keys = stored(keys.select(F.xxhash64("one", "other").alias("key"), "id"), "table-keys")
-    met = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key")
-    return stored(keys.join(met, "key", "left_semi"), "table-entries")
+def _may_link(one: str, other: str, percent: int) -> Column:
+    """Whether two sets, given as columns with size and sketch, can be similar enough."""
+    of = lambda side, name: F.col(f"{side}.{name}")
+    bits = 2 * HALVES * ROWS
+    words = range(-(-bits // 64))
+    apart = sum((F.bit_count(F.get(of(one, "sketch"), F.lit(i)).bitwiseXOR(F.get(of(other, "sketch"), F.lit(i)))) for i in words), F.lit(0))
+    sizes = of(one, "size"), of(other, "size")
+    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (apart <= int(SKETCH_DIFFERENCE * bits))
+
+
+def _pair(one: str, other: str) -> list[Column]:
+    return [F.col(f"{one}.id").alias("a"), F.col(f"{other}.id").alias("b")]
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose shingle sets are similar enough."""
-    of = lambda side: sets.select(F.col("id").alias(side), F.col("shingles").alias(f"{side}_set"))
-    both = pairs.join(of("a"), "a").join(of("b"), "b")
+    """The pairs (a, b) whose shingle sets are similar enough.
+
+    Few documents are partners (b) of many. If their sets are small enough to
+    be broadcast, no set is shuffled for each of its pairs."""
+    pairs = stored(pairs.distinct(), "candidate-pairs")
+    partners = sets.join(small_side(pairs.select(F.col("b").alias("id")).distinct()), "id", "left_semi")
+    partners = partners.select(F.col("id").alias("b"), F.col("shingles").alias("b_set"))
+    if (partners.agg(F.sum(F.size("b_set"))).first()[0] or 0) <= MAX_BROADCAST_SHINGLES:
+        partners = F.broadcast(partners)
+    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("a_set")), "a").join(partners, "b")
     common = F.size(F.array_intersect("a_set", "b_set"))
     return both.filter(100 * common >= percent * (F.size("a_set") + F.size("b_set") - common)).select("a", "b")
 
 
+def _unsettled(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key has documents of several components."""
+    several = rows.groupBy(key).agg(F.min("doc.component").alias("low"), F.max("doc.component").alias("high")).filter("low <> high")
+    return rows.join(several.select(key), key, "left_semi")
+
+
 def near_duplicates(
-    docs: DataFrame,
-    doc_id: str = "doc_id",
-    text: str = "text",
-    size: int = SHINGLE_WORDS,
-    percent: int = THRESHOLD_PERCENT,
-    halves: int = HALVES,
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = SHINGLE_WORDS, percent: int = THRESHOLD_PERCENT
 ) -> DataFrame:
     """One row per document with its near-duplicate component.
 
     Documents are linked if their sets of ``size``-word shingles have a
-    Jaccard similarity of at least ``percent`` hundredths. ``component_id`` is
-    the smallest id reachable by links; that document is ``kept``. Null and
-    wordless texts are linked with nothing. A document without id is not
-    compared and is kept. Rows that share an id are each looked up by their
-    own text.
+    Jaccard similarity of at least ``percent`` hundredths; the tables are laid
+    out for 80 and more. ``component_id`` is the smallest id reachable by
+    links; that document is ``kept``. Null and wordless texts are linked with
+    nothing. A document without id is not compared and is kept. Rows that
+    share an id are each looked up by their own text.
     """
     found = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("string").alias("text"))
     id_type = found.schema["id"].dataType.simpleString()
-    signed = stored(
-        found.mapInArrow(_signatures(size, halves), f"id {id_type}, n_shingles bigint, digest binary, halves array<bigint>"),
-        "signatures",
-    )
+    fields = f"id {id_type}, n_shingles bigint, digest binary, halves array<bigint>, sketch array<bigint>"
+    signed = stored(found.mapInArrow(_signatures(size), fields), "signatures")
     # Equal sets are one from here on, so a large group of copies is one row.
-    distinct = stored(
-        signed.filter("id is not null and digest is not null")
-        .groupBy("digest")
-        .agg(F.min("id").alias("id"), F.first("halves").alias("halves")),
-        "distinct-sets",
-    )
-    entries = _tables(distinct, halves)
-    meeting = stored(entries.select("id").distinct(), "meeting")
-    sets = stored(
-        found.join(small_side(meeting), "id", "left_semi").mapInArrow(_sets(size), f"id {id_type}, shingles array<bigint>").dropDuplicates(["id"]),
-        "shingle-sets",
-    )
+    distinct = signed.filter("id is not null and digest is not null").groupBy("digest")
+    first = [F.first(c).alias(c) for c in ("halves", "sketch", "n_shingles")]
+    distinct = stored(distinct.agg(F.min("id").alias("id"), *first), "distinct-sets")
+
+    halves = distinct.select("id", F.posexplode("halves").alias("place", "half"))
+    shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("half")
+    halves = halves.join(shared, "half", "left_semi")
+    doc = F.struct("id", F.col("id").alias("component"), F.col("n_shingles").alias("size"), "sketch").alias("doc")
+    halves = stored(halves.join(distinct.select("id", doc), "id").select("half", "place", "doc"), "shared-halves")
+    meeting = stored(halves.select("doc.id").distinct(), "meeting")
+    sets = found.join(small_side(meeting), "id", "left_semi").mapInArrow(_sets(size), f"id {id_type}, shingles array<bigint>")
+    sets = stored(sets.dropDuplicates(["id"]), "shingle-sets")
 
     links = None
-    labelled = entries.withColumn("component", F.col("id"))
     for turn in range(HUB_ROUNDS):
-        order = F.col("id") if turn == 0 else F.struct(F.xxhash64("id", F.lit(turn)), "id")
-        hubs = labelled.groupBy("key").agg(F.min_by(F.struct("id", "component"), order).alias("hub"))
-        apart = labelled.join(hubs, "key").filter("component <> hub.component")
-        pairs = apart.select(F.greatest("id", "hub.id").alias("a"), F.least("id", "hub.id").alias("b")).distinct()
-        new = _linked(pairs, sets, percent)
+        order = F.col("doc.id") if turn == 0 else F.struct(F.xxhash64("doc.id", F.lit(turn)), "doc.id")
+        hubs = halves.groupBy("half").agg(F.min_by("doc", order).alias("hub"))
+        pairs = halves.join(hubs, "half").filter(F.col("doc.component") != F.col("hub.component"))
+        new = _linked(pairs.filter(_may_link("doc", "hub", percent)).select(*_pair("doc", "hub")), sets, percent)
         links = stored(new if links is None else links.unionByName(new), "links")
-        labelled = stored(_relabelled(entries, links), "labelled")
-        if _pairs_apart(labelled) <= FEW_PAIRS * max(1, entries.count()):
-            break
-    other = labelled.select("key", F.col("id").alias("b"), F.col("component").alias("b_component"))
-    pairs = labelled.join(other, "key").filter("id > b and component <> b_component").select(F.col("id").alias("a"), "b").distinct()
-    links = stored(links.unionByName(_linked(pairs, sets, percent)), "links")
+        named = components(links).withColumnRenamed("component", "named")
+        halves = halves.join(named, halves["doc.id"] == named["id"], "left")
+        halves = halves.withColumn("doc", F.col("doc").withField("component", F.coalesce("named", "doc.component")))
+        halves = stored(_unsettled(halves.select("half", "place", "doc"), "half"), "shared-halves")
+
+    one = halves.filter(F.col("place") < HALVES).select(F.col("doc.id").alias("id"), F.col("half").alias("one"), "doc")
+    other = halves.filter(F.col("place") >= HALVES).select(F.col("doc.id").alias("id"), F.col("half").alias("other"))
+    entries = one.join(other, "id").select(F.xxhash64("one", "other").alias("key"), "doc")
+    entries = stored(_unsettled(entries, "key"), "table-entries")
+    # A table may hold one large component and a few other documents: only those are compared with all.
+    sizes = entries.groupBy("key", F.col("doc.component").alias("component")).agg(F.count(F.lit(1)).alias("n"))
+    main = sizes.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"))
+    entries = stored(entries.join(main, "key").withColumn("in_main", F.col("doc.component") == F.col("main")), "table-entries")
+    others = entries.filter("not in_main").select("key", F.col("doc").alias("with"))
+    pairs = entries.join(others, "key").filter(
+        (F.col("in_main") | (F.col("doc.id") > F.col("with.id")))
+        & (F.col("doc.component") != F.col("with.component"))
+        & _may_link("doc", "with", percent)
+    )
+    links = stored(links.unionByName(_linked(pairs.select(*_pair("doc", "with")), sets, percent)), "links")
 
     # Stored, so that the join below can split the digest of a large group of copies.
-    grouped = stored(
-        distinct.join(components(links), "id", "left").select("digest", F.coalesce("component", "id").alias("component")),
-        "set-components",
-    )
+    grouped = distinct.select("digest", "id").join(components(links), "id", "left")
+    grouped = stored(grouped.select("digest", F.coalesce("component", "id").alias("component")), "set-components")
     component = F.coalesce("component", "id")
-    return signed.join(grouped, "digest", "left").select(
+    return signed.select("id", "n_shingles", "digest").join(grouped, "digest", "left").select(
         F.col("id").alias(doc_id),
         "n_shingles",
         F.when(F.col("id").isNotNull(), component).alias("component_id"),
@@ -211,17 +241,6 @@ def near_duplicates(
     )
 
 
-def _relabelled(entries: DataFrame, links: DataFrame) -> DataFrame:
-    return entries.join(components(links), "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-
-
-def _pairs_apart(labelled: DataFrame) -> int:
-    """How many pairs meet in a table and are in different components."""
-    sizes = labelled.groupBy("key", "component").agg(F.count(F.lit(1)).cast("double").alias("n"))
-    pairs = sizes.groupBy("key").agg(((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"))
-    return int(pairs.agg(F.coalesce(F.sum("pairs"), F.lit(0.0))).first()[0])
-
-
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **settings) -> DataFrame:
     """One document of each near-duplicate group, with all its columns."""
     dropped = near_duplicates(docs, doc_id, text, **settings).filter("not kept").select(F.col(doc_id).alias("dropped_id"))
