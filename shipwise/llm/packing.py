@@ -33,11 +33,16 @@ from shipwise.llm.work import stored
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Word encodings a worker remembers before it starts afresh.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_500_000
 #: Groups that pieces are ranked in, per length; about 100,000 pieces each keeps a task small.
 PIECES_PER_GROUP = 100_000
 
 
+# Byte-level BPE writes each byte as a printable character: itself where it is one, else the next from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_SYMBOLS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
+
 @dataclass(frozen=True)
 class Capacity:
     """What one sequence can hold. None sets no bound beyond the tokens."""
@@ -63,6 +68,7 @@ class WordEncoder:
         self.source = tokenizer_json
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.merges = self.tokenizer.model
         self.known: dict[str, bytes] = {}
         self.words = re.compile(r"[ \n]*[^ \n]+|[ \n]+").findall
         self.other_space = re.compile(r"[^\S \n]|[\x1c-\x1f\x85]").search
@@ -71,6 +77,9 @@ class WordEncoder:
         return WordEncoder, (self.source,)
 
     def _encoded(self, text: str) -> bytes:
+        if text.isalpha() or (text[:1] == " " and text[1:].isalpha()):  # one word: only the merges are left to do
+            symbols = text.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
+            return np.array([token.id for token in self.merges.tokenize(symbols)], "<u4").tobytes()
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _word(self, word: str) -> bytes:

@@ -19,7 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shipwise.llm.work import replacing, small_side, stored
+from shipwise.llm.work import replacing, stored
 
 # Executors need not have this package: what runs there travels with the tasks.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,6 +27,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 RUN = 3
 #: Short runs are too common to be a passage, so they are drawn out to LEAST_WORDS; a run of fewer sentences counts if it has LONG_WORDS.
 LEAST_WORDS, LONG_WORDS = 12, 40
+#: Repeated runs that may be broadcast to the texts they are cut from, about 20 bytes each.
+MAX_BROADCAST_SPANS = 500_000
 
 _BASE = 0x9E3779B97F4A7C15
 _SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?]+[^\S\n]*\n*|\n+|$)")
@@ -114,6 +116,7 @@ def remove_repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     later = stored(later.groupBy("id").agg(F.collect_set(F.struct("first", "size")).alias("repeated")), "repeated-spans")
 
     rows, others, schema = replacing(docs, text, f"`{text}` string, n_sentences bigint, n_removed bigint")
-    spans_of = small_side(later, 100_000)
-    joined = rows.join(spans_of, rows[doc_id] == spans_of["id"], "left").select(*[rows[c] for c in others], "repeated", rows[text])
+    n_spans = later.agg(F.coalesce(F.sum(F.size("repeated")), F.lit(0))).first()[0]
+    later = F.broadcast(later) if n_spans <= MAX_BROADCAST_SPANS else later
+    joined = rows.join(later, rows[doc_id] == later["id"], "left").select(*[rows[c] for c in others], "repeated", rows[text])
     return joined.mapInArrow(_cleaned(schema.names, len(others)), schema)
