@@ -16,12 +16,9 @@ from shipwise.operators.features import FEATURES
 
 # A decimal number as text: optional sign, digits with an optional fraction
 # (or a bare fraction), optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
-_CORRUPT = "_corrupt_body"
-BODY_SCHEMA = T.StructType(
-    [T.StructField(f, T.StringType(), True) for f in FEATURES] + [T.StructField(_CORRUPT, T.StringType(), True)]
-)
+BODY_SCHEMA = T.ArrayType(T.StructType([T.StructField(f, T.StringType(), True) for f in FEATURES]))
 
 # Per input: (lower bound or None, upper bound or None, must be whole).
 RULES: dict[str, tuple[float | None, float | None, bool]] = {
@@ -46,19 +43,22 @@ RULES: dict[str, tuple[float | None, float | None, bool]] = {
 
 
 def parsed_body(body: str | Column = "body") -> Column:
-    """The body parsed into one text field per input plus a marker that is
-    non-null when the body is not a JSON object."""
+    """The objects in the body, with one text field per input.
+
+    The body is read as the content of an array, so whatever follows the
+    first object is parsed too and can't go unnoticed."""
     c = F.col(body) if isinstance(body, str) else body
-    return F.from_json(c, BODY_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    return F.from_json(F.concat(F.lit("["), c, F.lit("]")), BODY_SCHEMA, {"allowSingleQuotes": "false"})
 
 
 def body_is_object(parsed: Column, body: Column) -> Column:
-    return body.isNotNull() & parsed.isNotNull() & parsed[_CORRUPT].isNull()
+    """Whether the body is a single JSON object."""
+    return F.coalesce(body.isNotNull() & (F.size(parsed) == 1) & F.get(parsed, F.lit(0)).isNotNull(), F.lit(False))
 
 
 def input_value(parsed: Column, name: str) -> Column:
     """The input as a double when it is a decimal number, else null."""
-    raw = parsed[name]
+    raw = F.get(parsed, F.lit(0))[name]
     return F.when(raw.rlike(NUMBER_PATTERN), raw.try_cast("double"))
 
 

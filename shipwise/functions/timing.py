@@ -13,18 +13,27 @@ _MICROS_PER_DAY = 86_400_000_000.0
 _MICROS_PER_HOUR = 3_600_000_000.0
 
 
+def micros_between(start: str | Column, end: str | Column) -> Column:
+    """Whole microseconds from ``start`` to ``end``, both naive.
+
+    The timestamps are subtracted as they are; ``timestamp_diff`` would first
+    read them in the session's time zone."""
+    seconds = (_col(end) - _col(start)).cast("interval second").cast("decimal(20,6)")
+    return (seconds * 1_000_000).cast("bigint")
+
+
 def days_between(start: str | Column, end: str | Column) -> Column:
     """Fractional days from ``start`` to ``end`` (negative when end is earlier).
 
     Microsecond differences of naive timestamps, so no time zone or daylight
     saving rule can shift a duration.
     """
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(_MICROS_PER_DAY)
+    return micros_between(start, end) / F.lit(_MICROS_PER_DAY)
 
 
 def hours_between(start: str | Column, end: str | Column) -> Column:
     """Fractional hours from ``start`` to ``end``."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(_MICROS_PER_HOUR)
+    return micros_between(start, end) / F.lit(_MICROS_PER_HOUR)
 
 
 def false_if_null(flag: Column) -> Column:
@@ -57,7 +66,7 @@ def month_label(ts: str | Column) -> Column:
 
 
 # Review dates are stored as text; only this exact shape is a date.
-REVIEW_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+REVIEW_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d\z"
 
 
 def parse_review_date(text: str | Column) -> Column:

@@ -2,8 +2,8 @@
 inputs are unchanged.
 
 A stored table's folder name carries a fingerprint of the raw files it was
-built from (path, size and modification time, read through Hadoop's
-FileSystem, so any shared filesystem works). A job asking for the same table
+built from (path, size and modification time of each, read through Hadoop's
+FileSystem, so any shared filesystem works) and of the library's code. A job asking for the same table
 over the same inputs reads the written copy instead of recomputing it; a
 changed input gives a new fingerprint and a fresh build. Tables are written
 completely before they are used, so an executor lost mid-job never leaves a
@@ -13,7 +13,9 @@ half-written table behind for later readers (Spark's commit protocol writes
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import importlib.resources
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -35,6 +37,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _hadoop_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def publish(spark: SparkSession, tmp: str, final: str) -> None:
     """Moves a folder this run has just written into its final place.
 
@@ -71,17 +78,29 @@ def build_once(spark: SparkSession, final: str, marker: str, write: Callable[[st
     publish(spark, tmp, final)
 
 
+@functools.cache
+def code_version() -> str:
+    """Hash of the library's source, so that a table built by other code is not reused."""
+    package = importlib.resources.files("shipwise")
+    sources = sorted(package.rglob("*.py")) if hasattr(package, "rglob") else []
+    return hashlib.sha256(b"".join(source.read_bytes() for source in sources)).hexdigest()
+
+
 def fingerprint(spark: SparkSession, tables_dir: str, tables: Sequence[str], extra: str = "") -> str:
-    """Hash of the listed raw tables' paths, sizes and modification times."""
-    h = hashlib.sha256(extra.encode())
+    """Hash of every file of the listed raw tables (path, size, modification
+    time) and of this library's code."""
+    h = hashlib.sha256(f"{extra}:{code_version()}".encode())
     for name in sorted(tables):
         path = table_path(tables_dir, name)
         fs, p = _hadoop_path(spark, path)
         h.update(path.encode())
         if fs.exists(p):
-            summary = fs.getContentSummary(p)
-            status = fs.getFileStatus(p)
-            h.update(f"{summary.getLength()}:{status.getModificationTime()}".encode())
+            files = fs.listFiles(p, True)
+            found = []
+            while files.hasNext():
+                file = files.next()
+                found.append(f"{file.getPath()}:{file.getLen()}:{file.getModificationTime()}")
+            h.update("\n".join(sorted(found)).encode())
     return h.hexdigest()[:16]
 
 

@@ -20,33 +20,31 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shipwise.functions.timing import micros_between
 from shipwise.functions.requests import with_validation
 from shipwise.operators import regressor as rg
 from shipwise.operators import scoring as sc
-from shipwise.plans.store import exists
+from shipwise.plans.store import exists, is_folder
 from shipwise.sources.tables import SCHEMAS
 from shipwise.streaming.batches import is_committed, read_part, write_batch
 
 log = logging.getLogger(__name__)
 
-# How far out of received_at order a copy of a request may arrive and still
-# be recognised as a copy.
-DEDUPE_DELAY = "24 hours"
-# How long after its send time a request may arrive and still count in its hour.
-LATE_ARRIVAL_DELAY = "73 hours"
-
 
 def table_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of one table's Parquet files.
 
     ``path`` is either a folder that receives the table's files as they land,
-    or a folder holding ``<table>.parquet`` among other tables, which is then
-    picked out by name.
+    or a folder holding ``<table>.parquet``, a file or a folder of files,
+    among other tables.
     """
     reader = spark.readStream.schema(SCHEMAS[table])
+    whole = f"{path.rstrip('/')}/{table}.parquet"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if exists(spark, f"{path.rstrip('/')}/{table}.parquet"):
+    if is_folder(spark, whole):
+        return reader.parquet(whole)
+    if exists(spark, whole):
         reader = reader.option("pathGlobFilter", f"{table}.parquet")
     return reader.parquet(path)
 
@@ -56,10 +54,10 @@ def _epoch() -> F.Column:
 
 
 def event_time(c: str) -> F.Column:
-    """A naive timestamp as the zoned type that watermarks require, read as
+    """A naive timestamp as the zoned type that time windows require, read as
     if it were UTC whatever the session time zone, so hour windows line up
     with the naive hours."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), F.col(c)))
+    return F.timestamp_micros(micros_between(_epoch(), c))
 
 
 def naive_time(c: F.Column) -> F.Column:
@@ -68,13 +66,12 @@ def naive_time(c: F.Column) -> F.Column:
 
 
 def dedupe_requests(stream: DataFrame) -> DataFrame:
-    """Each request once, whatever the number of deliveries."""
-    return (
-        stream.withColumn("_received", event_time("received_at"))
-        .withWatermark("_received", DEDUPE_DELAY)
-        .dropDuplicates(["request_id", "_received"])
-        .drop("_received")
-    )
+    """Each request once, whatever the number of deliveries and their order.
+
+    There is no watermark, since one would drop first deliveries that are read
+    late. The state therefore keeps every request id; on a long-running feed,
+    use the RocksDB state store, which holds it on disk."""
+    return stream.dropDuplicates(["request_id"])
 
 
 def _run(query: StreamingQuery) -> None:
@@ -208,17 +205,11 @@ def request_switch(spark: SparkSession, request_path: str, name: str) -> None:
 
 
 def hourly_volume(stream: DataFrame) -> DataFrame:
-    """Distinct requests per hour of send time, kept open for late arrivals.
-
-    One watermark, on send time, serves both the de-duplication (copies share
-    their send time) and the hourly windows, whose state is dropped once no
-    request for that hour can still arrive."""
-    v = (
-        stream.filter(F.col("sent_at").isNotNull())
-        .withColumn("_sent", event_time("sent_at"))
-        .withWatermark("_sent", LATE_ARRIVAL_DELAY)
-        .dropDuplicates(["request_id", "_sent"])
-    )
+    """Distinct requests per hour of send time, however late they arrive.
+
+    An hour is never closed: client clocks are not reliable enough to tell
+    when the last request for it has come. The counts take one row an hour."""
+    v = dedupe_requests(stream.filter(F.col("sent_at").isNotNull())).withColumn("_sent", event_time("sent_at"))
     return (
         with_validation(v)
         .groupBy(F.window("_sent", "1 hour").alias("w"))

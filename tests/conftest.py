@@ -19,7 +19,7 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     work = tempfile.mkdtemp(prefix="shipwise-tests-")
-    session = local_session(cores=4, shuffle_partitions=4, app="shipwise-tests", checkpoint_dir=work)
+    session = local_session(cores=4, shuffle_partitions=4, app="shipwise-tests", extra_conf={"spark.checkpoint.dir": work})
     yield session
     session.stop()
 

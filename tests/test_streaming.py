@@ -124,3 +124,18 @@ def test_scoring_fails_without_model(spark, sf01, tmp_path):
     with pytest.raises(FileNotFoundError):
         rq.score_request_batch_from(spark, sf01, str(tmp_path / "no-model"))
     assert isinstance(dm.trained_model(spark, sf01), rg.NetworkModel)
+
+
+def test_a_folder_table_in_many_files_loses_nothing(spark, odd, tmp_path):
+    """Files are read in an order that has nothing to do with the requests' times."""
+    requests = spark.read.parquet(f"{odd}/score_requests.parquet")
+    folder = tmp_path / "tables" / "score_requests.parquet"
+    requests.repartition(4, "request_id").write.parquet(str(folder))
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    for _ in range(2):  # stopped and resumed
+        sr.run_dedupe(sr.table_stream(spark, str(tmp_path / "tables"), "score_requests", 1), out, ck)
+    assert spark.read.parquet(out).count() == requests.select("request_id").distinct().count()
+    hours = str(tmp_path / "hours")
+    sr.run_hourly_volume(sr.table_stream(spark, str(tmp_path / "tables"), "score_requests", 1), hours, str(tmp_path / "ck-hours"))
+    counted = sr.read_hourly_volume(spark, hours).selectExpr("sum(n_requests)").first()[0]
+    assert counted == requests.filter("sent_at is not null").select("request_id").distinct().count()
