@@ -154,8 +154,10 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose shingle sets are similar enough.
 
     Few documents are partners (b) of many. If their sets are small enough to
-    be broadcast, no set is shuffled for each of its pairs."""
-    pairs = stored(pairs.distinct(), "candidate-pairs")
+    be broadcast, no set is shuffled for each of its pairs. As long as the
+    pairs themselves can be broadcast, they travel to the sets and not the
+    sets to them."""
+    pairs = small_side(stored(pairs.distinct(), "candidate-pairs"))
     partners = sets.join(small_side(pairs.select(F.col("b").alias("id")).distinct()), "id", "left_semi")
     partners = partners.select(F.col("id").alias("b"), F.col("shingles").alias("b_set"))
     if (partners.agg(F.sum(F.size("b_set"))).first()[0] or 0) <= MAX_BROADCAST_SHINGLES:
