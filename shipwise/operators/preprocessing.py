@@ -296,11 +296,19 @@ def prepare(
     clip_mode: str = "middle",
     clip_bounds: tuple | None = None,
     middle: float = 75.0,
+    target: str = "delivery_days",
 ) -> tuple[DataFrame, PreparedState]:
     """Split, clip, encode, impute and standardise; returns the prepared rows
     (order_id, split, features, delivery_days, delivery_days_raw) and the
-    fitted state. ``clip_mode`` is 'middle', 'iqr', 'bounds' or 'none'."""
+    fitted state. ``clip_mode`` is 'middle', 'iqr', 'bounds' or 'none'. With
+    ``target='is_late'`` nothing is clipped and the rows carry is_late, 0 or 1,
+    in place of the delivery days."""
     state = PreparedState()
+    if target == "is_late":
+        clip_mode = "none"
+        labels = [F.col("is_late").cast("int").alias("is_late")]
+    else:
+        labels = [F.col("delivery_days"), F.col("delivery_days_raw")]
     # Rows that already carry their split (for example a stored split table)
     # keep it; otherwise it is assigned here.
     split = features if "split" in features.columns else split_assignment(features, "order_id", fractions, seed)
@@ -329,8 +337,7 @@ def prepare(
         "order_id",
         "split",
         scaled_array(FEATURES, state.means, state.scales).alias("features"),
-        "delivery_days",
-        "delivery_days_raw",
+        *labels,
     )
     return prepared, state
 

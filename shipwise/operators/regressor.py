@@ -3,12 +3,13 @@ and scoring.
 
 Training rows are assigned to shards by a hash of the order key and hash
 partitioned on the shard once; the partitioned rows are persisted, so no epoch
-shuffles them again. Each epoch broadcasts the parameters and Adam moments
+shuffles them again. Each epoch sends out the parameters and Adam moments
 (a few thousand numbers), runs one seeded pass of mini-batch Adam per shard
-inside ``mapInPandas``, and averages the shard results weighted by rows. With
-one shard this is plain sequential mini-batch Adam; shards are capped in size
-so each fits in one task. Validation loss is one more aggregate per epoch.
-Only parameters ever reach the driver.
+inside ``mapInPandas``, and averages the shard results weighted by rows. The
+number of shards is a parameter and the same for every input size. A task
+takes its rows one Arrow batch after the other, so its memory does not grow
+with the shard. Validation loss is one more aggregate per epoch. Only
+parameters ever reach the driver.
 """
 
 from __future__ import annotations
@@ -33,11 +34,8 @@ from shipwise.operators.preprocessing import PreparedState, load_state, save_sta
 # The network kernels travel to Python workers by value.
 cloudpickle.register_pickle_by_value(sys.modules[nn.__name__])
 
-# Most training rows one shard (one task) holds.
-MAX_SHARD_ROWS = 1_000_000
-# Up to this many shard results are collected directly; more are averaged by
-# a Spark aggregation first.
-MAX_COLLECTED_SHARDS = 64
+# Shards trained side by side in every epoch. One is plain sequential Adam.
+SHARDS = 8
 
 
 @dataclass
@@ -99,25 +97,28 @@ def _shard_rows(train: DataFrame, n_shards: int) -> DataFrame:
         train.select("order_id", "features", F.col("delivery_days").alias("y"))
         .withColumn("shard", F.pmod(F.xxhash64(F.lit("shard"), "order_id"), F.lit(n_shards)).cast("int"))
         .repartition(n_shards, "shard")
+        .sortWithinPartitions("shard", "order_id")
     )
 
 
 def _epoch_fn(params: np.ndarray, m: np.ndarray, v: np.ndarray, step: int, sizes, lr, batch_size, seed, epoch):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        for shard, part in pdf.groupby("shard", sort=True):
-            part = part.sort_values("order_id", kind="stable")
-            x = np.stack(part["features"].to_numpy()).astype(np.float64)
-            y = part["y"].to_numpy(dtype=np.float64)
-            order = np.random.default_rng([seed, epoch, int(shard)]).permutation(len(y))
-            p2, m2, v2, s2, loss_sum = nn.adam_epoch(params, m, v, step, sizes, x, y, order, lr, batch_size)
+        states, rngs, totals = {}, {}, {}
+        for pdf in batches:
+            for shard, part in pdf.groupby("shard", sort=True):
+                x = np.stack(part["features"].to_numpy()).astype(np.float64)
+                y = part["y"].to_numpy(dtype=np.float64)
+                rng = rngs.setdefault(shard, np.random.default_rng([seed, epoch, int(shard)]))
+                state = states.get(shard, (params, m, v, step))
+                *state, loss_sum = nn.adam_epoch(*state, sizes, x, y, rng.permutation(len(y)), lr, batch_size)
+                n, loss_before = totals.get(shard, (0, 0.0))
+                states[shard], totals[shard] = state, (n + len(y), loss_before + loss_sum)
+        for shard, (p2, m2, v2, s2) in states.items():
+            n, loss_sum = totals[shard]
             yield pd.DataFrame(
                 {
                     "shard": [int(shard)],
-                    "n": [len(y)],
+                    "n": [n],
                     "loss_sum": [loss_sum],
                     "steps": [s2 - step],
                     "state": [np.concatenate([p2, m2, v2])],
@@ -145,31 +146,12 @@ def _mse_fn(params: np.ndarray, sizes):
 _EPOCH_SCHEMA = "shard int, n long, loss_sum double, steps long, state array<double>"
 
 
-def _average(results: DataFrame, n_shards: int, size: int) -> tuple[np.ndarray, int, float, int]:
+def _average(results: DataFrame) -> tuple[np.ndarray, int, float, int]:
     """Row-weighted average of shard states; also rows, loss sum and steps."""
-    if n_shards <= MAX_COLLECTED_SHARDS:
-        rows = results.collect()
-        n = sum(r["n"] for r in rows)
-        if n == 0:
-            raise ValueError("no training rows")
-        acc = np.zeros(size)
-        for r in rows:
-            acc += np.asarray(r["state"]) * r["n"]
-        steps = max(r["steps"] for r in rows)
-        return acc / n, n, sum(r["loss_sum"] for r in rows), steps
-    results = results.cache()
-    tot = results.agg(F.sum("n").alias("n"), F.sum("loss_sum").alias("l"), F.max("steps").alias("s")).collect()[0]
-    avg = (
-        results.select("n", F.posexplode("state").alias("i", "x"))
-        .groupBy("i")
-        .agg((F.sum(F.col("x") * F.col("n")) / F.sum("n")).alias("x"))
-        .collect()
-    )
-    acc = np.zeros(size)
-    for r in avg:
-        acc[r["i"]] = r["x"]
-    results.unpersist()
-    return acc, tot["n"], tot["l"], tot["s"]
+    rows = sorted(results.collect(), key=lambda r: r["shard"])
+    n = sum(r["n"] for r in rows)
+    average = sum(np.asarray(r["state"]) * (r["n"] / n) for r in rows)
+    return average, n, sum(r["loss_sum"] for r in rows), max(r["steps"] for r in rows)
 
 
 def stop_after(losses: list[tuple[float, float]], patience: int | None) -> int | None:
@@ -203,22 +185,26 @@ def fit(
     epochs: int = 150,
     patience: int | None = 3,
     seed: int = 42,
-    max_shard_rows: int = MAX_SHARD_ROWS,
+    n_shards: int = SHARDS,
     name: str = "default",
 ) -> NetworkModel:
     """Trains on the ``train`` split and keeps the weights of the epoch with
     the strictly lowest validation loss. Stops after ``patience`` consecutive
-    epochs whose validation loss exceeds their training loss."""
+    epochs whose validation loss exceeds their training loss. The output bias
+    starts at the mean train label, so training sets out from the constant
+    prediction it has to beat."""
     train = prepared.filter(F.col("split") == "train")
+    mean_label = train.agg(F.avg("delivery_days")).first()[0]
+    if mean_label is None:
+        raise ValueError("no training rows")
     val = prepared.filter(F.col("split") == "validation").select("features", F.col("delivery_days").alias("y"))
-    n_train = state.n_rows.get("train") or train.count()
-    n_shards = max(1, math.ceil(n_train / max_shard_rows))
     shards = _shard_rows(train, n_shards).persist(StorageLevel.MEMORY_AND_DISK)
     val = val.persist(StorageLevel.MEMORY_AND_DISK)
 
     sizes = nn.layer_sizes(len(FEATURES), hidden_dim, num_hidden)
     size = nn.n_params(sizes)
     params = nn.init_params(sizes, seed)
+    params[-1] = mean_label
     m = np.zeros(size)
     v = np.zeros(size)
     step = 0
@@ -228,7 +214,7 @@ def fit(
     try:
         for epoch in range(1, epochs + 1):
             results = shards.mapInPandas(_epoch_fn(params, m, v, step, sizes, lr, batch_size, seed, epoch), _EPOCH_SCHEMA)
-            avg, n, loss_sum, steps = _average(results, n_shards, 3 * size)
+            avg, n, loss_sum, steps = _average(results)
             params, m, v = avg[:size], avg[size : 2 * size], avg[2 * size :]
             step += steps
             train_loss = loss_sum / n

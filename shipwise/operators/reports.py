@@ -665,16 +665,20 @@ def freight_share_by_state(facts: DataFrame) -> DataFrame:
 
 
 def repeat_buyer_reviews(facts: DataFrame, customers: DataFrame) -> DataFrame:
-    """Reviews of buyers with several delivered orders against buyers with one."""
-    buyers = facts.join(customers.select("customer_id", "customer_unique_id"), "customer_id", "inner")
+    """Reviews of delivered orders: buyers who ordered several times against
+    buyers who ordered once. Orders that were never delivered make a buyer a
+    repeat buyer too."""
+    buyers = customers.select("customer_id", "customer_unique_id").join(facts, "customer_id", "left")
     per_buyer = buyers.groupBy("customer_unique_id").agg(
-        F.count(F.lit(1)).alias("orders"),
+        (F.min("customer_id") < F.max("customer_id")).alias("repeat"),  # each order has its own customer_id
+        F.count("order_id").alias("orders"),
         F.sum("review_score").alias("score_sum"),
         F.count("review_score").alias("scored"),
         F.sum(F.col("bad_review").cast("int")).alias("bad"),
     )
     return (
-        per_buyer.withColumn("buyer_type", F.when(F.col("orders") > 1, "repeat").otherwise("first_time"))
+        per_buyer.filter("orders > 0")
+        .withColumn("buyer_type", F.when(F.col("repeat"), "repeat").otherwise("first_time"))
         .groupBy("buyer_type")
         .agg(
             F.count(F.lit(1)).alias("n_buyers"),
@@ -719,10 +723,11 @@ FROM facts WHERE customer_state IS NOT NULL GROUP BY customer_state"""
 
 REPEAT_BUYER_REVIEWS_SQL = f"""{_WITH_FACTS},
 per_buyer AS (
-  SELECT c.customer_unique_id, count(*) AS orders, sum(f.review_score) AS score_sum, count(f.review_score) AS scored,
+  SELECT c.customer_unique_id, count(DISTINCT c.customer_id) AS placed, count(f.order_id) AS orders, sum(f.review_score) AS score_sum, count(f.review_score) AS scored,
          sum(f.bad_review::INT) AS bad
-  FROM facts f JOIN customers c USING (customer_id) GROUP BY c.customer_unique_id)
-SELECT CASE WHEN orders > 1 THEN 'repeat' ELSE 'first_time' END AS buyer_type, count(*) AS n_buyers,
+  FROM customers c LEFT JOIN facts f ON f.customer_id = c.customer_id
+  GROUP BY c.customer_unique_id HAVING count(f.order_id) > 0)
+SELECT CASE WHEN placed > 1 THEN 'repeat' ELSE 'first_time' END AS buyer_type, count(*) AS n_buyers,
        sum(orders) AS n_orders, sum(score_sum) / nullif(sum(scored), 0) AS mean_review,
        sum(bad) / sum(orders) AS bad_review_rate
 FROM per_buyer GROUP BY buyer_type"""

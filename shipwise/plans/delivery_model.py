@@ -18,7 +18,7 @@ from shipwise.operators import preprocessing as pp
 from shipwise.operators import regressor as rg
 from shipwise.plans.modelling import FEATURE_INPUTS, materialized_features, prepared_set
 from shipwise.plans.store import exists, fingerprint, replace_with
-from shipwise.session import work_root
+from shipwise.session import fresh_dir, work_root
 from shipwise.sources.tables import Tables
 
 # Named network shapes: (hidden width, hidden layers, learning rate, epochs).
@@ -67,6 +67,11 @@ def train(
     return model
 
 
+def saved_model(spark: SparkSession, tables_dir: str, name: str = "default") -> rg.NetworkModel:
+    """The saved model for these tables; fails when there is none."""
+    return rg.load_model(spark, run_path(spark, tables_dir, name))
+
+
 def trained_model(spark: SparkSession, tables_dir: str, name: str = "default", history: str = "all") -> rg.NetworkModel:
     """The saved model for these tables, trained first if there is none yet."""
     path = run_path(spark, tables_dir, name, history)
@@ -84,7 +89,7 @@ def train_delivery_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def evaluation_rows(spark: SparkSession, tables_dir: str, model: rg.NetworkModel | None = None) -> DataFrame:
     """Test orders with actual, predicted (clamped) and promised days."""
-    model = model or rg.load_model(spark, run_path(spark, tables_dir))
+    model = model or saved_model(spark, tables_dir)
     prepared, _, _ = prepared_set(spark, tables_dir)
     promised = materialized_features(spark, tables_dir).select("order_id", "estimated_days")
     return (
@@ -108,20 +113,28 @@ def evaluation_summary(rows: DataFrame) -> DataFrame:
     )
 
 
-def evaluate_delivery_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scores the test split with the saved model (trained first if absent)."""
-    return evaluation_rows(spark, tables_dir, trained_model(spark, tables_dir))
+def evaluate_delivery_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Scores the test split with the saved model; fails when there is none.
+
+    Writes the scored orders and, beside them, the mean absolute errors of the
+    model and of the promised date (``rows`` and ``errors`` under ``out_dir``)."""
+    rows = evaluation_rows(spark, tables_dir)
+    out = out_dir or fresh_dir(spark, "evaluation")
+    rows.write.parquet(f"{out}/rows")
+    rows = spark.read.parquet(f"{out}/rows")
+    evaluation_summary(rows).write.parquet(f"{out}/errors")
+    return rows
 
 
 def test_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model = trained_model(spark, tables_dir)
+    model = saved_model(spark, tables_dir)
     prepared, _, _ = prepared_set(spark, tables_dir)
     m = test_errors(prepared, model)
     return spark.createDataFrame([(m["n_rows"], m["mse"], m["mae"])], "n_rows bigint, mse double, mae double")
 
 
 def model_error_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = evaluate_delivery_model(spark, tables_dir)
+    rows = evaluation_rows(spark, tables_dir)
     states = materialized_features(spark, tables_dir).select("order_id", "customer_state")
     return (
         rows.join(states, "order_id", "inner")
@@ -158,7 +171,7 @@ def score_open_orders_with(model: rg.NetworkModel, open_features: DataFrame) ->
 def score_open_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     features = ft.open_order_features(t.shop_orders, t.order_items, t.customers, t.sellers, t.products, t.category_names)
-    return score_open_orders_with(trained_model(spark, tables_dir), features)
+    return score_open_orders_with(saved_model(spark, tables_dir), features)
 
 
 def leakage_free_model_error(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,6 +211,7 @@ def open_order_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         .filter(F.col("predicted_delay_days") > 0)
         .select("order_id", "predicted_delivery_at", "order_estimated_delivery_date", "predicted_delay_days")
+        .orderBy(F.desc("predicted_delay_days"), "order_id")
     )
 
 
@@ -207,7 +221,7 @@ def model_calibration_by_decile(spark: SparkSession, tables_dir: str, bins: int
     so no step sorts the whole split; each bin reports its size, mean
     prediction, mean actual days and mean absolute error, showing where the
     model over- or under-promises."""
-    rows = evaluate_delivery_model(spark, tables_dir)
+    rows = evaluation_rows(spark, tables_dir)
     probs = [i / bins for i in range(1, bins)]
     edges = rows.agg(F.percentile_approx("predicted_days", probs, 10_000).alias("q")).collect()[0]["q"] or []
     decile = F.lit(0)

@@ -37,11 +37,11 @@ def seller_delivery_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ft.feature_overview(order_features_of(Tables(spark, tables_dir)))
+    return ft.feature_overview(materialized_features(spark, tables_dir))
 
 
 def late_rate_by_state_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ft.late_rate_by_state_pair(order_features_of(Tables(spark, tables_dir)))
+    return ft.late_rate_by_state_pair(materialized_features(spark, tables_dir))
 
 
 # ------------------------------------------------------ training-set jobs
@@ -79,19 +79,21 @@ def train_history_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prepared_set(
-    spark: SparkSession, tables_dir: str, history: str = "all"
+    spark: SparkSession, tables_dir: str, history: str = "all", target: str = "delivery_days"
 ) -> tuple[DataFrame, pp.PreparedState, str]:
     """The prepared training set and its fitted state, written together in
     one folder (``rows`` and ``state``) and reused while the inputs hold.
 
     ``history='train'`` prepares the feature rows whose seller history comes
     from train orders only; the split is the same, as it depends on the order
-    key alone."""
-    path = store_dir(spark, "prepared", fingerprint(spark, tables_dir, FEATURE_INPUTS, f"middle75:seed42:{history}"))
+    key alone. ``target`` is 'delivery_days' or 'is_late'."""
+    path = store_dir(
+        spark, "prepared", fingerprint(spark, tables_dir, FEATURE_INPUTS, f"middle75:seed42:{history}:{target}")
+    )
 
     def write(folder: str) -> None:
         source = train_history_features(spark, tables_dir) if history == "train" else split_features(spark, tables_dir)
-        prepared, state = pp.prepare(source)
+        prepared, state = pp.prepare(source, target=target)
         prepared.write.parquet(f"{folder}/rows")
         rows = spark.read.parquet(f"{folder}/rows")
         state.n_rows = {r["split"]: r["n"] for r in rows.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -105,6 +107,12 @@ def prepare_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepared_set(spark, tables_dir)[0]
 
 
+def prepare_lateness_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The model inputs of ``prepare_training_set`` with ``is_late`` as target.
+    Vocabularies, medians and scaler are saved beside the rows."""
+    return prepared_set(spark, tables_dir, target="is_late")[0]
+
+
 def train_validation_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split_features(spark, tables_dir).select("order_id", "split")
 

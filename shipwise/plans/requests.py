@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shipwise.operators import regressor as rg
 from shipwise.operators import scoring as sc
-from shipwise.plans.delivery_model import trained_model
+from shipwise.plans.delivery_model import saved_model
 from shipwise.session import fresh_dir
 from shipwise.sources.tables import Tables
 
@@ -44,5 +44,5 @@ def score_request_batch_from(spark: SparkSession, tables_dir: str, model_path: s
 
 def score_request_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores the stored requests with the default model saved for these
-    tables (trained first when none is saved yet)."""
-    return score_requests_with(spark, Tables(spark, tables_dir).score_requests, trained_model(spark, tables_dir))
+    tables; fails when there is none."""
+    return score_requests_with(spark, Tables(spark, tables_dir).score_requests, saved_model(spark, tables_dir))

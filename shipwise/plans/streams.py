@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shipwise.plans.delivery_model import run_path, trained_model
+from shipwise.plans.delivery_model import run_path, saved_model
 from shipwise.session import fresh_dir
 from shipwise.sources.tables import Tables
 from shipwise.streaming import orders as so
@@ -27,21 +27,22 @@ def dedupe_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scores the request feed with the default model for these tables."""
-    model = trained_model(spark, tables_dir)
+    """Scores the request feed with the default model saved for these tables;
+    fails when there is none."""
+    model = saved_model(spark, tables_dir)
     out = fresh_dir(spark, "scoring_stream")
     sr.run_scoring(sr.table_stream(spark, tables_dir, "score_requests"), out, f"{out}/_checkpoint", lambda: model)
     return sr.read_output(spark, out, "predictions", sr.PREDICTION_SCHEMA)
 
 
-def score_stream_model_switch(spark: SparkSession, tables_dir: str) -> DataFrame:
+def score_stream_model_switch(spark: SparkSession, tables_dir: str, control: str | None = None) -> DataFrame:
     """Scores the request feed with the first saved model of the preference
-    list; a name written to ``<out>/model_request`` switches models between
-    micro-batches without restarting the stream."""
-    trained_model(spark, tables_dir)
+    list; fails when none of them is saved. A model name written to the path
+    ``control`` (see ``request_switch``) switches models between micro-batches
+    without restarting the stream."""
     models = {name: run_path(spark, tables_dir, name) for name in MODEL_PREFERENCE}
     out = fresh_dir(spark, "switching_stream")
-    switch = sr.ModelSwitch(spark, models, MODEL_PREFERENCE, f"{out}/model_request")
+    switch = sr.ModelSwitch(spark, models, MODEL_PREFERENCE, control or f"{out}/model_request")
     sr.run_scoring(sr.table_stream(spark, tables_dir, "score_requests"), out, f"{out}/_checkpoint", switch)
     return sr.read_output(spark, out, "predictions", sr.PREDICTION_SCHEMA)
 

@@ -87,10 +87,11 @@ def test_sharded_epoch_equals_sequential_adam_for_one_shard(spark):
     rows += [(f"v{i:04d}", "validation", x[i].tolist(), float(y[i]), float(y[i])) for i in range(20)]
     df = spark.createDataFrame(rows, "order_id string, split string, features array<double>, delivery_days double, delivery_days_raw double")
     state = PreparedState(n_rows={"train": 150, "validation": 20})
-    model = rg.fit(df.repartition(5), state, hidden_dim=4, num_hidden=2, epochs=2, patience=None, batch_size=32)
+    model = rg.fit(df.repartition(5), state, hidden_dim=4, num_hidden=2, epochs=2, patience=None, batch_size=32, n_shards=1)
     # the same two epochs, run directly
     sizes = nn.layer_sizes(17, 4, 2)
     vec = nn.init_params(sizes, 42)
+    vec[-1] = y.mean()
     m, v, step = np.zeros_like(vec), np.zeros_like(vec), 0
     order_ids = sorted(r[0] for r in rows if r[1] == "train")
     pos = {k: i for i, k in enumerate(r[0] for r in rows if r[1] == "train")}
@@ -125,6 +126,33 @@ def test_training_beats_promise_and_constant(spark, sf01, trained):
     assert m["mse"] >= m["mae"] ** 2
 
 
+def test_evaluation_writes_both_errors(spark, sf01, trained, tmp_path):
+    rows = dm.evaluate_delivery_model(spark, sf01, str(tmp_path / "out")).toPandas()
+    errors = spark.read.parquet(str(tmp_path / "out" / "errors")).first()
+    assert errors["n_rows"] == len(rows)
+    assert errors["model_mae"] == pytest.approx((rows.predicted_days - rows.actual_days).abs().mean())
+    assert errors["promise_mae"] == pytest.approx((rows.estimated_days - rows.actual_days).abs().mean())
+
+
+def test_jobs_fail_without_a_saved_model(spark, sf01, tmp_path, monkeypatch):
+    from shipwise.plans import requests, streams
+
+    monkeypatch.setattr(dm, "run_path", lambda *_: str(tmp_path / "none"))
+    for job in (dm.evaluate_delivery_model, requests.score_request_batch, streams.score_request_stream):
+        with pytest.raises(FileNotFoundError):
+            job(spark, sf01)
+
+
+def test_lateness_set_has_the_same_inputs(spark, sf01):
+    from shipwise.plans import modelling as md
+
+    days = {r["order_id"]: (r["split"], r["features"]) for r in md.prepare_training_set(spark, sf01).collect()}
+    late = md.prepare_lateness_set(spark, sf01).collect()
+    assert {r["order_id"]: (r["split"], r["features"]) for r in late} == days
+    want = {r["order_id"]: int(r["is_late"]) for r in md.build_order_features(spark, sf01).select("order_id", "is_late").collect()}
+    assert all(r["is_late"] == want[r["order_id"]] for r in late)
+
+
 def test_save_then_load_changes_no_prediction(spark, sf01, trained, tmp_path):
     path = str(tmp_path / "model")
     rg.save_model(spark, trained, path)

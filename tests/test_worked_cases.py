@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from shipwise.operators import reports as rp
 from shipwise.plans import modelling as md
 from shipwise.plans import operations as ops
 from shipwise.sources.tables import SCHEMAS, Tables
@@ -117,3 +118,14 @@ def test_orders_over_time_by_week(spark, sf01):
     got = rp.orders_over_time(Tables(spark, sf01).shop_orders, "week").toPandas().set_index("period").n_orders
     assert got.sort_index().tolist() == want.sort_index().tolist()
     assert list(pd.to_datetime(got.sort_index().index)) == list(want.sort_index().index)
+
+
+def test_an_undelivered_order_makes_a_repeat_buyer(spark):
+    facts = spark.createDataFrame(
+        [("o1", "c1", 5, False), ("o3", "c3", 1, True)], "order_id string, customer_id string, review_score int, bad_review boolean"
+    )
+    customers = spark.createDataFrame(
+        [("c1", "ann"), ("c2", "ann"), ("c3", "bo"), ("c4", "cy")], "customer_id string, customer_unique_id string"
+    )
+    found = {r["buyer_type"]: tuple(r)[1:] for r in rp.repeat_buyer_reviews(facts, customers).collect()}
+    assert found == {"repeat": (1, 1, 5.0, 0.0), "first_time": (1, 1, 1.0, 1.0)}
