@@ -13,7 +13,9 @@ group of near copies in about as many comparisons as it has members. Halves
 whose documents are all in one component by then are settled. The tables are
 formed from the others, and every pair that meets in a table but is in
 different components is compared, so no candidate link between components is
-left out. A link counts only if the full shingle sets confirm it.
+left out. Only pairs that cannot be similar enough are spared: a shingle that
+no other unsettled document has is common to no pair, which bounds the
+similarity from above. A link counts only if the full shingle sets confirm it.
 """
 
 from __future__ import annotations
@@ -39,9 +41,9 @@ THRESHOLD_PERCENT = 80
 HALVES, ROWS = 20, 5
 #: Rounds of comparisons with hubs before all remaining pairs are compared.
 HUB_ROUNDS = 2
-#: One bit of every minhash makes a sketch. Similar sets differ in a tenth of the bits;
-#: four deviations more rule a pair out before its sets are fetched.
-SKETCH_DIFFERENCE = 0.185
+#: Two bits of every minhash make a sketch. Sets at similarity 0.8 differ in 15 of 100 of these
+#: bit pairs; four deviations more rule a pair out before its sets are fetched.
+SKETCH_DIFFERENCE = 0.251
 #: Shingles of partner sets that may be broadcast, 8 bytes each.
 MAX_BROADCAST_SHINGLES = 6_000_000
 
@@ -80,8 +82,8 @@ def signature(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     halves = np.arange(2 * HALVES, dtype=np.uint64)
     for row in least.reshape(-1, ROWS).T:
         halves = _mixed(halves * _MIX + row)
-    bits = np.packbits((least & np.uint64(1)).astype(np.uint8))
-    return halves, np.pad(bits, (0, -len(bits) % 8)).view(np.uint64)
+    planes = np.packbits([(least >> np.uint64(bit) & np.uint64(1)).astype(np.uint8) for bit in (0, 1)], axis=1)
+    return halves, np.pad(planes, ((0, 0), (0, -planes.shape[1] % 8))).ravel().view(np.uint64)
 
 
 def _signatures(size: int):
@@ -137,13 +139,35 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def _may_link(one: str, other: str, percent: int) -> Column:
-    """Whether two sets, given as columns with size and sketch, can be similar enough."""
+    """Whether two sets can be similar enough: columns with size, sketch and
+    reach, the number of shingles that a set can have in common with another."""
     of = lambda side, name: F.col(f"{side}.{name}")
-    bits = 2 * HALVES * ROWS
-    words = range(-(-bits // 64))
-    apart = sum((F.bit_count(F.get(of(one, "sketch"), F.lit(i)).bitwiseXOR(F.get(of(other, "sketch"), F.lit(i)))) for i in words), F.lit(0))
-    sizes = of(one, "size"), of(other, "size")
-    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (apart <= int(SKETCH_DIFFERENCE * bits))
+    hashes = 2 * HALVES * ROWS
+    words = -(-hashes // 64)
+    differs = lambda i: F.get(of(one, "sketch"), F.lit(i)).bitwiseXOR(F.get(of(other, "sketch"), F.lit(i)))
+    apart = sum((F.bit_count(differs(i).bitwiseOR(differs(i + words))) for i in range(words)), F.lit(0))
+    common = F.least(of(one, "reach"), of(other, "reach"))
+    return (100 * common >= percent * (of(one, "size") + of(other, "size") - common)) & (apart <= int(SKETCH_DIFFERENCE * hashes))
+
+
+def _within_reach(halves: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``halves`` with the reach of each document: its shingles that another of them has too.
+
+    Documents with too many shingles of their own to be linked are left out."""
+    ids = small_side(stored(halves.select("doc.id").distinct(), "unsettled"))
+    holders = sets.join(ids, "id", "left_semi").select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    own = holders.agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n")).filter("n = 1").groupBy("id").agg(F.count(F.lit(1)).alias("own"))
+    found = halves.join(own, halves["doc.id"] == own["id"], "left")
+    reach = F.col("doc.size") - F.coalesce("own", F.lit(0))
+    found = found.select("half", "place", F.col("doc").withField("reach", reach).alias("doc"))
+    return found.filter(100 * F.col("doc.reach") >= percent * F.col("doc.size"))
+
+
+def _first_table(one: str, other: str) -> Column:
+    """Whether two documents that meet in the table of ``place_one`` and ``place_other`` meet in none before it."""
+    agree = F.zip_with(one, other, lambda a, b: a == b)
+    first = F.array_position(agree, F.lit(True)) == F.col("place_one") + 1
+    return first & (F.array_position(F.slice(agree, HALVES + 1, HALVES), F.lit(True)) == F.col("place_other") - HALVES + 1)
 
 
 def _pair(one: str, other: str) -> list[Column]:
@@ -197,7 +221,7 @@ def near_duplicates(
     halves = distinct.select("id", F.posexplode("halves").alias("place", "half"))
     shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("half")
     halves = halves.join(shared, "half", "left_semi")
-    doc = F.struct("id", F.col("id").alias("component"), F.col("n_shingles").alias("size"), "sketch").alias("doc")
+    doc = F.struct("id", F.col("id").alias("component"), F.col("n_shingles").alias("size"), F.col("n_shingles").alias("reach"), "sketch").alias("doc")
     halves = stored(halves.join(distinct.select("id", doc), "id").select("half", "place", "doc"), "shared-halves")
     meeting = stored(halves.select("doc.id").distinct(), "meeting")
     sets = found.join(small_side(meeting), "id", "left_semi").mapInArrow(_sets(size), f"id {id_type}, shingles array<bigint>")
@@ -215,19 +239,24 @@ def near_duplicates(
         halves = halves.withColumn("doc", F.col("doc").withField("component", F.coalesce("named", "doc.component")))
         halves = stored(_unsettled(halves.select("half", "place", "doc"), "half"), "shared-halves")
 
-    one = halves.filter(F.col("place") < HALVES).select(F.col("doc.id").alias("id"), F.col("half").alias("one"), "doc")
-    other = halves.filter(F.col("place") >= HALVES).select(F.col("doc.id").alias("id"), F.col("half").alias("other"))
-    entries = one.join(other, "id").select(F.xxhash64("one", "other").alias("key"), "doc")
+    halves = stored(_within_reach(halves, sets, percent), "shared-halves")
+    one = halves.filter(F.col("place") < HALVES).select(F.col("doc.id").alias("id"), F.col("half").alias("one"), F.col("place").alias("place_one"), "doc")
+    other = halves.filter(F.col("place") >= HALVES).select(F.col("doc.id").alias("id"), F.col("half").alias("other"), F.col("place").alias("place_other"))
+    # Half of each half key is enough to see in which tables a pair meets.
+    marks = distinct.select("id", F.transform("halves", lambda half: F.shiftright(half, 32).cast("int")).alias("marks"))
+    entries = one.join(other, "id").join(marks.dropDuplicates(["id"]), "id")
+    entries = entries.select(F.xxhash64("one", "other").alias("key"), "place_one", "place_other", "marks", "doc")
     entries = stored(_unsettled(entries, "key"), "table-entries")
     # A table may hold one large component and a few other documents: only those are compared with all.
     sizes = entries.groupBy("key", F.col("doc.component").alias("component")).agg(F.count(F.lit(1)).alias("n"))
     main = sizes.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"))
     entries = stored(entries.join(main, "key").withColumn("in_main", F.col("doc.component") == F.col("main")), "table-entries")
-    others = entries.filter("not in_main").select("key", F.col("doc").alias("with"))
+    others = entries.filter("not in_main").select("key", F.col("doc").alias("with"), F.col("marks").alias("with_marks"))
     pairs = entries.join(others, "key").filter(
         (F.col("in_main") | (F.col("doc.id") > F.col("with.id")))
         & (F.col("doc.component") != F.col("with.component"))
         & _may_link("doc", "with", percent)
+        & _first_table("marks", "with_marks")
     )
     links = stored(links.unionByName(_linked(pairs.select(*_pair("doc", "with")), sets, percent)), "links")
 
