@@ -1,27 +1,37 @@
 """Licences of files, from their own notices or the nearest licence file above.
 
-Each paragraph of a file is compared with licence templates by the cosine of
-sparse TF-IDF vectors. Words count by how rare they are in the corpus itself.
-A file without a notice of its own inherits the licence of the nearest
-directory above it that has a licence file.
-
-All steps are DataFrame functions.
+Every stretch of a file is compared with licence templates by the cosine of
+sparse TF-IDF vectors. A stretch has as many words as the text it is compared with, so
+line breaks and comment marks don't matter. Words count by how rare they are in
+the corpus itself. A file without a notice of its own inherits the licence of
+the nearest directory above it that has a licence file.
 """
 
 from __future__ import annotations
 
-import math
+import re
+import sys
+from collections import Counter
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipwise.llm.work import small_side, stored
 
-#: Paragraphs are a template's text from this cosine on.
+# Executors need not have this package: what runs there travels with the tasks.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+#: A stretch of a file is a template's text from this cosine on.
 THRESHOLD = 0.7
 #: Names of files whose licence holds for their directory.
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|unlicense)\b"
 
+_WORD = re.compile(r"[^\W_]+(?:\.[^\W_]+)*")
+
 # Notices by which files name their licence (SPDX identifier, text).
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -41,44 +51,111 @@ def license_templates(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(TEMPLATES, "license string, text string")
 
 
-def terms(text: Column) -> Column:
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}.]+|\.+(?=\s|$)"), "")
+def words_of(text: str | None) -> list[str]:
+    return _WORD.findall((text or "").lower())
+
+
+class Scanner:
+    """Finds the template that explains most of a file's text."""
+
+    def __init__(self, templates: list[tuple[str, str, str]], files: dict[str, int], total: int):
+        """``files``: how many of all ``total`` files each word occurs in."""
+        counts = [Counter(words_of(text)) for _, text, _ in templates]
+        self.ids = {w: i for i, w in enumerate(sorted(set().union(*counts)))}
+        idf = np.log((total + 1) / (np.array([files.get(w, 0) for w in self.ids], float) + 1)) + 1
+        # Squared weights; words outside the templates count as the rarest.
+        self.weights = np.append(idf, idf.max(initial=1.0)) ** 2
+        self.licenses = [t[0] for t in templates]
+        self.needs = [frozenset(words_of(t[2])) for t in templates]
+        self.lengths = [c.total() for c in counts]
+        self.terms = [np.array([self.ids[w] for w in c], np.int64) for c in counts]
+        self.times = [np.array(list(c.values()), float) for c in counts]
+        self.norms = np.array([n @ self.weights[t] for t, n in zip(self.terms, self.times)])
+        self.shares = np.zeros((len(self.ids), len(templates)), np.float32)
+        for i, (t, n) in enumerate(zip(self.terms, self.times)):
+            self.shares[t, i] = n * self.weights[t] / max(self.norms[i], 1e-9)
+
+    def best(self, text: str | None) -> tuple[str, float, float] | None:
+        """Licence, cosine, and how much of the text the template explains: the
+        squared length of the matching stretch less that of its difference from
+        the template. A longer match explains more than a short one inside it."""
+        words = words_of(text)
+        present = self.ids.keys() & set(words)
+        if not present:
+            return None
+        # By Cauchy's inequality no cosine exceeds the root of the share of a template's weight that the file's words have.
+        reach = self.shares[[self.ids[w] for w in present]].sum(axis=0)
+        possible = [i for i in np.flatnonzero(reach >= THRESHOLD**2 - 1e-4) if self.needs[i] <= present]
+        if not possible:
+            return None
+        ids = np.fromiter((self.ids.get(w, len(self.ids)) for w in words), np.int64, len(words))
+        weights = self.weights[ids]
+        sums = np.concatenate([[0.0], np.cumsum(weights)])
+        matches = [m for i in possible if (m := self._match(i, ids, weights, sums))]
+        return max(((self.licenses[i], score, gain) for i, score, gain in matches), key=lambda m: (m[2], m[1], m[0]), default=None)
+
+    def _match(self, i: int, ids: np.ndarray, weights: np.ndarray, sums: np.ndarray) -> tuple[int, float, float] | None:
+        terms, times, length = self.terms[i], self.times[i], self.lengths[i]
+        place = np.full(len(self.weights), len(terms), np.int64)
+        place[terms] = np.arange(len(terms))
+        places = place[ids]
+        roots = np.sqrt(times) * self.weights[terms]
+
+        def dot(start: int) -> float:
+            return float(np.sqrt(np.bincount(places[start : start + length], minlength=len(terms) + 1)[:-1]) @ roots)
+
+        def cosine(start: int) -> float:
+            return dot(start) / float(np.sqrt((sums[min(start + length, len(ids))] - sums[start]) * self.norms[i]))
+
+        # The same inequality for the words of each stretch.
+        inside = np.concatenate([[0.0], np.cumsum(np.where(places < len(terms), weights, 0.0))])
+        starts = np.arange(len(ids))
+        ends = np.minimum(starts + length, len(ids))
+        starts = starts[inside[ends] - inside[starts] >= (THRESHOLD**2 - 1e-6) * (sums[ends] - sums[starts])]
+        if not len(starts):
+            return None
+        # Long templates are laid on in steps, then moved to where they fit best.
+        step = max(1, length // 16)
+        score, start = max((cosine(s), -s) for s in starts[::step].tolist())
+        start = -start
+        while step := step // 2 if step > 1 else 0:
+            for _ in range(2):
+                near = [s for s in (start - step, start + step) if 0 <= s < len(ids)]
+                score, start = max([(score, start), *((cosine(s), s) for s in near)])
+        held = set(ids[start : start + length].tolist())
+        if score < THRESHOLD or not all(self.ids[w] in held for w in self.needs[i]):
+            return None
+        return i, min(score, 1.0), 2 * dot(start) - float(self.norms[i])
 
 
 def _notices(files: DataFrame, templates: DataFrame) -> DataFrame:
     """(path, license, score) of the best template for each file that has a notice."""
-    spark = files.sparkSession
-    known = templates.select("license", terms(F.col("text")).alias("terms")).collect()
-    words = sorted({t for r in known for t in r["terms"]})
-    vocabulary = F.array(*map(F.lit, words))
-
-    # How many files each template word occurs in; words outside the templates count as the rarest.
-    own = files.select(F.explode(F.array_intersect(terms(F.col("text")), vocabulary)).alias("term"))
-    found = {r["term"]: r["count"] for r in own.groupBy("term").count().collect()}
-    total = files.count()
-    idf = {w: math.log((total + 1) / (found.get(w, 0) + 1)) + 1 for w in words}
-    rarest = max(idf.values(), default=1.0)
-
-    vectors = []
-    for number, row in enumerate(known):
-        vector = {t: row["terms"].count(t) * idf[t] for t in set(row["terms"])}
-        norm = sum(x * x for x in vector.values()) ** 0.5
-        vectors += [(t, number, row["license"], x / norm) for t, x in vector.items()]
-    sparse = F.broadcast(spark.createDataFrame(vectors, "term string, template int, license string, share double"))
-    rare = F.broadcast(spark.createDataFrame(list(idf.items()), "term string, idf double"))
-
-    # A notice shares at least two words with a template that few files have; this drops nearly all paragraphs early.
-    telling = sorted(words, key=lambda w: (-idf[w], w))
-    telling = [w for w in telling if found.get(w, 0) <= total / 4] or words
-    lines = files.select("path", F.posexplode(F.split("text", r"\n")).alias("line", "paragraph")).select("path", "line", terms(F.col("paragraph")).alias("terms"))
-    lines = lines.filter(F.size(F.array_intersect("terms", F.array(*map(F.lit, telling)))) >= 2)
-    counts = lines.select("path", "line", F.explode("terms").alias("term")).groupBy("path", "line", "term").agg(F.count(F.lit(1)).alias("n"))
-    weighted = counts.join(rare, "term", "left").withColumn("x", F.col("n") * F.coalesce("idf", F.lit(rarest)))
-    norms = weighted.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("norm"))
-    dots = weighted.join(sparse, "term").groupBy("path", "line", "template", "license").agg(F.sum(F.col("x") * F.col("share")).alias("dot"))
-    scored = dots.join(norms, ["path", "line"]).withColumn("score", F.col("dot") / F.col("norm")).filter(F.col("score") >= THRESHOLD)
-    best = F.max(F.struct(F.col("score"), F.col("license")))
-    return scored.groupBy("path").agg(best.alias("best")).select("path", "best.license", "best.score")
+    needs = F.col("needs") if "needs" in templates.columns else F.lit("")
+    known = [tuple(r) for r in templates.select("license", "text", F.coalesce(needs, F.lit(""))).collect()]
+    vocabulary = frozenset(w for _, text, _ in known for w in words_of(text))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, total = Counter(), 0
+        for batch in batches:
+            for text in batch.column(0):
+                found.update(vocabulary.intersection(words_of(text.as_py())))
+            total += batch.num_rows
+        yield pa.RecordBatch.from_arrays([pa.array([*found, None], pa.string()), pa.array([*found.values(), total], pa.int64())], ["term", "n"])
+
+    counted = files.select("text").mapInArrow(count, "term string, n bigint").groupBy("term").agg(F.sum("n").alias("n"))
+    occurs = {r["term"]: r["n"] for r in counted.collect()}
+    scanner = files.sparkSession.sparkContext.broadcast(Scanner(known, occurs, occurs.get(None, 0)))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(path.as_py(), *best) for path, text in zip(*batch.columns) if (best := scanner.value.best(text.as_py()))]
+            if rows:
+                kinds = (pa.string(), pa.string(), pa.float64(), pa.float64())
+                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], ["path", "license", "score", "gain"])
+
+    found = files.select("path", "text").mapInArrow(scan, "path string, license string, score double, gain double")
+    best = F.max(F.struct("gain", "score", "license"))
+    return found.groupBy("path").agg(best.alias("best")).select("path", "best.license", "best.score")
 
 
 def directory_of(path: Column) -> Column:

@@ -56,3 +56,13 @@ def test_licenses_are_inherited_from_the_nearest_directory(spark):
         "top.py": (None, None),
         None: (None, None),
     }
+
+
+def licenses_of(spark, texts):
+    rows = spark.createDataFrame([(f"d{i}/x", t) for i, t in enumerate(texts)], "path string, text string")
+    return [r["license"] for r in sorted(scan_licenses(rows).collect(), key=lambda r: int(r["path"][1:-2]))]
+
+
+def test_a_notice_that_many_files_carry_is_found(spark):
+    prose = [f"Some words about the topic {i} and the weather." for i in range(40)]
+    assert licenses_of(spark, ["Licensed under the Apache License, Version 2.0."] * 20 + prose) == ["Apache-2.0"] * 20 + [None] * 40
