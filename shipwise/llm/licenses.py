@@ -1,7 +1,8 @@
 """Licences of files, from their own notices or the nearest licence file above.
 
-Every stretch of a file is compared with licence templates by the cosine of
-sparse TF-IDF vectors. A stretch has as many words as the text it is compared with, so
+Every stretch of a file is compared with the full texts of licences, their
+standard headers and the short notices that name them, by the cosine of sparse
+TF-IDF vectors. A stretch has as many words as the text it is compared with, so
 line breaks and comment marks don't matter. Words count by how rare they are in
 the corpus itself. A file without a notice of its own inherits the licence of
 the nearest directory above it that has a licence file.
@@ -13,6 +14,7 @@ import re
 import sys
 from collections import Counter
 from collections.abc import Iterator
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -32,23 +34,86 @@ LICENSE_FILE = r"(?i)^(licen[sc]e|copying|unlicense)\b"
 
 _WORD = re.compile(r"[^\W_]+(?:\.[^\W_]+)*")
 
-# Notices by which files name their licence (SPDX identifier, text).
-TEMPLATES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License."),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License, either version 3 of the License"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License. Licensed under CC BY 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-)
+# Licences by name: SPDX identifier, name, and the words of it that no notice may lack.
+NAMES = [
+    ("Apache-2.0", "the Apache License, Version 2.0", "apache 2.0"),
+    ("Apache-1.1", "the Apache License, Version 1.1", "apache 1.1"),
+    ("MIT", "the MIT License", "mit"),
+    ("ISC", "the ISC License", "isc"),
+    ("0BSD", "the BSD Zero Clause License", "bsd zero"),
+    ("BSD-2-Clause", "the BSD 2-Clause License", "bsd 2"),
+    ("BSD-2-Clause", "the Simplified BSD License", "bsd simplified"),
+    ("BSD-3-Clause", "the BSD 3-Clause License", "bsd 3"),
+    ("BSD-3-Clause", "the New BSD License", "bsd new"),
+    ("MPL-1.1", "the Mozilla Public License, version 1.1", "mozilla 1.1"),
+    ("MPL-2.0", "the Mozilla Public License, version 2.0", "mozilla 2.0"),
+    ("EPL-1.0", "the Eclipse Public License, version 1.0", "eclipse 1.0"),
+    ("EPL-2.0", "the Eclipse Public License, version 2.0", "eclipse 2.0"),
+    ("BSL-1.0", "the Boost Software License, Version 1.0", "boost 1.0"),
+    ("OFL-1.1", "the SIL Open Font License, Version 1.1", "font 1.1"),
+    ("Zlib", "the zlib License", "zlib"),
+    ("Unlicense", "the Unlicense", "unlicense"),
+    ("CC0-1.0", "CC0 1.0 Universal", "cc0 1.0"),
+    ("GFDL-1.2", "the GNU Free Documentation License, version 1.2", "documentation 1.2"),
+    ("GFDL-1.3", "the GNU Free Documentation License, version 1.3", "documentation 1.3"),
+]
+# GNU licences: short name, the word that tells them apart, name, versions.
+GNU = [
+    ("GPL", "general", "GNU General Public License", ("1", "2", "3")),
+    ("LGPL", "library", "GNU Library General Public License", ("2",)),
+    ("LGPL", "lesser", "GNU Lesser General Public License", ("2.1", "3")),
+    ("AGPL", "affero", "GNU Affero General Public License", ("3",)),
+]
+GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the {name} as published by
+    the Free Software Foundation, either version {version} of the License, or (at your option) any later version. This program is distributed in
+    the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR
+    PURPOSE. See the {name} for more details. You should have received a copy of the {name} along with this program."""
+# Creative Commons licences by their conditions.
+COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+           "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+HEADERS = [
+    (
+        "Apache-2.0",
+        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may
+        obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software
+        distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See
+        the License for the specific language governing permissions and limitations under the License.""",
+        "apache 2.0",
+    ),
+    (
+        "MPL-2.0",
+        """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this
+        file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+        "mozilla 2.0",
+    ),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mozilla 2.0"),
+]
 
 
 def license_templates(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(TEMPLATES, "license string, text string")
+    """Full texts, standard headers and naming notices: ``license``, ``text``,
+    and ``needs``, words that a file must have to match."""
+    names, found = list(NAMES), list(HEADERS)
+    for short, telling, name, versions in GNU:
+        for v in versions:
+            spdx = f"{short}-{v}" if "." in v else f"{short}-{v}.0"
+            names += [(spdx, f"the {name}, version {v}", f"{telling} {v}"), (spdx, f"the GNU {short} v{v}", f"{short} v{v}"), (spdx, f"the {short}v{v}", f"{short}v{v}")]
+            found.append((spdx, GNU_HEADER.format(name=name, version=v), f"{telling} {v}"))
+    for short, name in COMMONS.items():
+        for v in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            kind = {"4.0": " International", "3.0": " Unported"}.get(v, "")
+            names += [(f"CC-{short}-{v}", f"a Creative Commons {name} {v}{kind} License", f"{name} {v}"), (f"CC-{short}-{v}", f"CC {short} {v}", f"CC {short} {v}")]
+    for spdx, name, needs in names:
+        found += [(spdx, f"{verb} under {name}", needs) for verb in ("Licensed", "Released")]
+    found += [(spdx, f"SPDX-License-Identifier: {spdx}", f"SPDX {spdx}") for spdx in sorted({n[0] for n in names})]
+
+    texts = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in resources.files(__package__).joinpath("license_texts").iterdir() if f.name.endswith(".txt")}
+    # Licences of one family share their wording, but for the names.
+    texts["AGPL-3.0"] = re.sub("GNU (General Public License)", r"GNU Affero \1", texts["GPL-3.0"], flags=re.I)
+    shared = texts.pop("CC-BY-SA-4.0")
+    found += [(f"CC-{short}-4.0", shared.replace(COMMONS["BY-SA"], name), f"{name} 4.0") for short, name in COMMONS.items()]
+    found += [(spdx, text, "") for spdx, text in sorted(texts.items())]
+    return spark.createDataFrame(found, "license string, text string, needs string")
 
 
 def words_of(text: str | None) -> list[str]:

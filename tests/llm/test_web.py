@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import textwrap
 from datetime import datetime
 
-from shipwise.llm.licenses import scan_licenses
+from shipwise.llm.licenses import GNU_HEADER, HEADERS, license_templates, scan_licenses
 from shipwise.llm.main_text import extract_main_text, main_text
 from shipwise.llm.url_lists import judge_captures
 
@@ -66,3 +67,28 @@ def licenses_of(spark, texts):
 def test_a_notice_that_many_files_carry_is_found(spark):
     prose = [f"Some words about the topic {i} and the weather." for i in range(40)]
     assert licenses_of(spark, ["Licensed under the Apache License, Version 2.0."] * 20 + prose) == ["Apache-2.0"] * 20 + [None] * 40
+
+
+def test_wrapped_headers_and_near_variants(spark):
+    wrapped = lambda text, mark: "\n".join(mark + line for line in textwrap.wrap(" ".join(text.split()), 60)) + "\n\nimport os\nprint(os.name)\n"
+    gnu = lambda name, version: wrapped(GNU_HEADER.format(name=f"GNU {name} Public License", version=version), " * ")
+    cases = {
+        "Apache-2.0": wrapped("Copyright 2020 Some Body. " + HEADERS[0][1], "// "),
+        "GPL-2.0": gnu("General", "2"),
+        "GPL-3.0": gnu("General", "3"),
+        "LGPL-2.1": gnu("Lesser General", "2.1"),
+        "LGPL-3.0": gnu("Lesser General", "3"),
+        "AGPL-3.0": gnu("Affero General", "3"),
+        "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+        "BSD-2-Clause": "# SPDX-License-Identifier: BSD-2-Clause\nimport os",
+    }
+    short = ["This work is licensed under the GNU General Public License, version 2.", "Licensed under the GNU Lesser General Public License, version 3.", "Licensed under the Apache License, Version 7.0."]
+    assert licenses_of(spark, [*cases.values(), *short]) == [*cases, "GPL-2.0", "LGPL-3.0", None]
+
+
+def test_whole_license_texts(spark):
+    texts = {r["license"]: r["text"] for r in license_templates(spark).filter("length(text) > 600 and needs = ''").collect()}
+    assert {"ISC", "MIT", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "Unlicense", "GPL-2.0", "LGPL-2.1"} <= set(texts)
+    assert licenses_of(spark, ["Copyright (c) 2020 Some Body\n\n" + "\n".join(textwrap.wrap(t, 70)) for t in texts.values()]) == list(texts)
