@@ -1,8 +1,8 @@
-"""Perplexity under an interpolated modified Kneser-Ney bigram model.
+"""Perplexity under an interpolated modified Kneser-Ney trigram model.
 
 The model is counted by Spark and kept as sorted arrays in files: the hashes
-of all words, and the keys of all word pairs, each with their counts. Every
-file covers a range of hashes or keys. Workers map the files into memory and
+of all words, and the keys of all word pairs and triples, each with their
+counts. The first word of a text is judged by the text's start alone. Every file covers a range of hashes or keys. Workers map the files into memory and
 look words up by binary search, so a model larger than a worker's memory can
 be used, and all workers of a machine share its pages.
 
@@ -41,12 +41,14 @@ COUNT_TOKENS = 4_000_000
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """A sorted or small-valued array as differences, byte plane by byte plane, which compresses well."""
-    return np.diff(values, prepend=values.dtype.type(0)).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """A sorted or small-valued array: its size in bytes, then its differences, compressed byte plane by byte plane."""
+    planes = np.diff(values, prepend=values.dtype.type(0)).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def _unpacked(data: bytes, kind: type) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    planes = np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1)
     return np.cumsum(np.ascontiguousarray(planes.T).view(kind).ravel(), dtype=kind)
 
 
@@ -67,6 +69,11 @@ def _save(folder: str, name: str, values: np.ndarray) -> None:
     os.replace(aside, f"{folder}/{name}.npy")
 
 
+def _narrow(counts: np.ndarray) -> np.ndarray:
+    """Counts in the smallest type that holds them all."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
+
+
 class Column:
     """One array of the model, in as many mapped files as it has ranges."""
 
@@ -107,7 +114,9 @@ class NgramModel:
     #: Tokens before the words of each file.
     token_starts: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))
     pair_starts: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))
-    #: Discounts for counts of 1, 2 and more, of word pairs and of continuations.
+    triple_starts: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))
+    #: Discounts for counts of 1, 2 and more: of triples, of the words before a pair, and of those before a word.
+    triple_discounts: np.ndarray = field(default_factory=lambda: np.zeros(3))
     pair_discounts: np.ndarray = field(default_factory=lambda: np.zeros(3))
     word_discounts: np.ndarray = field(default_factory=lambda: np.zeros(3))
     #: How many words follow 1, 2 and more different words.
@@ -124,7 +133,8 @@ class NgramModel:
     def column(self, name: str) -> Column:
         columns = self.__dict__.setdefault("_columns", {})
         if name not in columns:
-            columns[name] = Column(self.folder, name, self.pair_starts if name.startswith("pair") else self.word_starts)
+            starts = {"pair": self.pair_starts, "triple": self.triple_starts}.get(name.split("_")[0], self.word_starts)
+            columns[name] = Column(self.folder, name, starts)
         return columns[name]
 
     def __getstate__(self):
@@ -144,17 +154,37 @@ class NgramModel:
         place = before[inverse] + count[inverse] * share
         return np.minimum((place * (self.parts / self.tokens)).astype(np.int64), self.parts - 1)
 
+    @property
+    def word_bits(self) -> np.uint64:
+        """A triple's key is the place of its first two words among all pairs, then so many bits for the third."""
+        return np.uint64(self.words.bit_length())
+
+    def triple_range(self, triples: np.ndarray) -> np.ndarray:
+        """Triples are in the file with the number of their first pair's file."""
+        return np.searchsorted(self.pair_starts, (triples >> self.word_bits).astype(np.int64), side="right") - 1
+
+    def find_pairs(self, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted places of the distinct known pairs of word ids, and for each pair its index there, or -1."""
+        index = np.full(len(first), -1, np.int64)
+        seen = np.flatnonzero((first >= 0) & (second >= 0))
+        if not len(seen):
+            return np.empty(0, np.int64), index
+        keys, inverse = np.unique((first[seen].astype(np.uint64) << np.uint64(32)) | second[seen].astype(np.uint64), return_inverse=True)
+        found = self.column("pair").find(keys, self.pair_range(keys))
+        index[seen] = np.where(found >= 0, np.cumsum(found >= 0) - 1, -1)[inverse]
+        return found[found >= 0], index
+
     def score(self, stream: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each token of a stream but its first: count, unigram log10 with
-        one added to every count, and log10 probability after the token before."""
+        one added to every count, and log10 probability after the two tokens before."""
         hashes, inverse = np.unique(stream, return_inverse=True)
         ids = self.find_words(hashes)
         known = np.flatnonzero(ids >= 0)
         order = ids[known]
-        count, follows = np.zeros(len(hashes)), np.zeros((3, len(hashes)))
+        count, follows, total = np.zeros(len(hashes)), np.zeros((3, len(hashes))), np.zeros(len(hashes))
         alone = np.full(len(hashes), 1 / (self.words + 1))
         if len(known):
-            count[known] = self.column("count").take(order)
+            count[known], total[known] = self.column("count").take(order), self.column("total").take(order)
             for i in range(3):
                 follows[i, known] = self.column(f"follow{i + 1}").take(order)
             continuations = np.zeros(len(hashes))
@@ -164,19 +194,26 @@ class NgramModel:
             alone = kept / pairs + (self.continued @ self.word_discounts) / pairs * alone
         before, now = inverse[:-1], inverse[1:]
         chance = alone[now]
-        seen = np.flatnonzero((ids[before] >= 0) & (ids[now] >= 0))
-        keys, places = np.unique(
-            (ids[before[seen]].astype(np.uint64) << np.uint64(32)) | ids[now[seen]].astype(np.uint64), return_inverse=True
+        places, pair = self.find_pairs(ids[before], ids[now])
+        # The last entry stands for unknown pairs.
+        different = np.append(self.column("pair_before").take(places), 0)[pair].astype(np.float64)
+        shared = (self.pair_discounts @ follows)[before] / np.maximum(total[before], 1)
+        chance = np.where(
+            total[before] > 0, (different - _discount(different, self.pair_discounts)) / np.maximum(total[before], 1) + shared * chance, chance
         )
-        together = np.zeros(len(now))
-        if len(keys):
-            found = self.column("pair").find(keys, self.pair_range(keys))
-            times = np.zeros(len(keys))
-            times[found >= 0] = self.column("pair_count").take(found[found >= 0])
-            together[seen] = times[places]
-        total = np.maximum(count[before], 1)
-        shared = (self.pair_discounts @ follows)[before] / total
-        chance = np.where(count[before] > 0, (together - _discount(together, self.pair_discounts)) / total + shared * chance, chance)
+
+        # Where the two words before are a known pair of one text, the triple counts.
+        at = np.flatnonzero((pair[:-1] >= 0) & (stream[1:-1] != np.uint64(END))) + 1
+        if len(at):
+            context, last = pair[at - 1], ids[now[at]]
+            times = np.zeros(len(at))
+            keys, inverse = np.unique((places[context[last >= 0]].astype(np.uint64) << self.word_bits) | last[last >= 0].astype(np.uint64), return_inverse=True)
+            found = self.column("triple").find(keys, self.triple_range(keys))
+            counts = np.zeros(len(keys))
+            counts[found >= 0] = self.column("triple_count").take(found[found >= 0])
+            times[last >= 0] = counts[inverse]
+            occurs, left = self.column("pair_count").take(places)[context], self.column("pair_left").take(places)[context]
+            chance[at] = (times - _discount(times, self.triple_discounts)) / occurs + left * chance[at]
         plain = np.log10((count[now] + 1) / (self.tokens + self.words + 1))
         return count[now], plain, np.log10(chance)
 
@@ -212,14 +249,20 @@ def _streams(texts: pa.Array, most: int) -> Iterator[tuple[np.ndarray, np.ndarra
         yield np.concatenate(run), np.array(lengths)
 
 
+def _by_range(keys: np.ndarray, counts: np.ndarray, range_of) -> list[tuple[int, bytes, bytes]]:
+    """Sorted keys with their counts, one row for each range of keys."""
+    if not len(keys):
+        return []
+    ranges = range_of(keys)
+    at = np.flatnonzero(np.concatenate([[True], ranges[1:] != ranges[:-1]]))
+    return [(int(ranges[a]), _packed(keys[a:b]), _packed(counts[a:b].astype(np.uint32))) for a, b in zip(at, [*at[1:], len(keys)])]
+
+
 def _counted(keys_of, range_of):
     """A task that sums equal keys before anything is shuffled, one row for each range of keys."""
 
     def flush(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.unique(np.concatenate(held), return_counts=True)
-        ranges = range_of(keys)
-        at = np.flatnonzero(np.concatenate([[True], ranges[1:] != ranges[:-1]]))
-        rows = [(int(ranges[a]), _packed(keys[a:b]), _packed(counts[a:b].astype(np.uint32))) for a, b in zip(at, [*at[1:], len(keys)])]
+        rows = _by_range(*np.unique(np.concatenate(held), return_counts=True), range_of)
         columns = [pa.array(x, kind) for x, kind in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))]
         yield pa.RecordBatch.from_arrays(columns, ["part", "keys", "counts"])
 
@@ -254,46 +297,91 @@ def _write_words(folder: str):
     return run
 
 
-def _write_pairs(folder: str, word_starts: np.ndarray):
-    """Writes a range of pairs; returns what it adds to the words' statistics, and a summary as part -1."""
-
+def _write_pairs(folder: str):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         part = int(rows["part"].iloc[0])
         pairs, counts = _merged(rows)
         _save(folder, f"pair-{part}", pairs)
-        _save(folder, f"pair_count-{part}", counts.astype(np.uint32))
+        _save(folder, f"pair_count-{part}", _narrow(counts))
+        return pd.DataFrame({"part": [part], "pairs": [len(pairs)]})
+
+    return run
+
+
+def _summary(part: int, counts: np.ndarray) -> tuple[int, bytes, bytes]:
+    return -1, np.array([part, len(counts), *((counts == k).sum() for k in (1, 2, 3, 4))], np.uint64).tobytes(), b""
+
+
+def _write_triples(model: NgramModel):
+    """Writes a range of triples; returns for the pairs that end them how many different words come before, and a summary as part -1."""
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        part = int(rows["part"].iloc[0])
+        triples, counts = _merged(rows)
+        _save(model.folder, f"triple-{part}", triples)
+        _save(model.folder, f"triple_count-{part}", _narrow(counts))
+        first = model.column("pair").part(part)[(triples >> model.word_bits).astype(np.int64) - model.pair_starts[part]]
+        last = triples & ((np.uint64(1) << model.word_bits) - np.uint64(1))
+        found = _by_range(*np.unique((first << np.uint64(32)) | last, return_counts=True), model.pair_range)
+        return pd.DataFrame([*found, _summary(part, counts)], columns=["part", "keys", "counts"])
+
+    return run
+
+
+def _write_pair_statistics(model: NgramModel):
+    """Writes what a range of pairs has from its triples; returns what it adds to the words' statistics, and a summary as part -1."""
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        part, end = int(rows["part"].iloc[0]), int(model.find_words(np.array([END], np.uint64))[0])
+        pairs, occurs = model.column("pair").part(part), model.column("pair_count").part(part)
         first, second = (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        kind = np.minimum(counts, 3).astype(np.int64)
-        none = np.zeros(len(pairs), np.uint32)
-        follows = np.stack([(kind == 1), (kind == 2), (kind == 3), none]).astype(np.uint32)
-        continues = np.stack([none, none, none, none + 1])
+        # Nothing comes before the start of a text: its pairs keep their own counts.
+        counts = np.where(first == end, occurs, 0).astype(np.uint32)
+        for keys, different in zip(rows["keys"], rows["counts"]):
+            counts[np.searchsorted(pairs, _unpacked(keys, np.uint64))] += _unpacked(different, np.uint32)
+        _save(model.folder, f"pair_before-{part}", _narrow(counts))
+        left = np.zeros(len(pairs))
+        if model.triple_starts[part + 1] > model.triple_starts[part]:
+            place = (model.column("triple").part(part) >> model.word_bits).astype(np.int64) - model.pair_starts[part]
+            left = np.bincount(place, _discount(model.column("triple_count").part(part), model.triple_discounts), len(pairs)) / occurs
+        _save(model.folder, f"pair_left-{part}", left.astype(np.float32))
+
+        none = np.zeros(len(pairs), np.uint64)
+        follows = np.stack([counts == 1, counts == 2, counts > 2, counts, none]).astype(np.uint64)
+        continues = np.stack([none, none, none, none, none + np.uint64(1)])
         words, sums = _added([first, second], [follows, continues])
-        cuts = np.searchsorted(words, word_starts)
+        cuts = np.searchsorted(words, model.word_starts)
         found = [
-            (i, _packed(words[a:b].astype(np.uint64)), b"".join(_packed(x[a:b].astype(np.uint32)) for x in sums))
-            for i, (a, b) in enumerate(zip(cuts, cuts[1:]))
-            if b > a
+            (i, _packed(words[a:b].astype(np.uint64)), _packed(sums[:, a:b].ravel())) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a
         ]
-        summary = np.array([part, len(pairs), *((counts == k).sum() for k in (1, 2, 3, 4))], np.uint64)
-        return pd.DataFrame([*found, (-1, summary.tobytes(), b"")], columns=["part", "keys", "counts"])
+        return pd.DataFrame([*found, _summary(part, counts)], columns=["part", "keys", "counts"])
 
     return run
 
 
 def _write_statistics(folder: str, word_starts: np.ndarray):
+    names = ("follow1", "follow2", "follow3", "total", "continuations")
+
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         part = int(rows["part"].iloc[0])
-        sums = np.zeros((4, int(word_starts[part + 1] - word_starts[part])), np.uint32)
+        sums = np.zeros((len(names), int(word_starts[part + 1] - word_starts[part])), np.uint64)
         for keys, counts in zip(rows["keys"], rows["counts"]):
-            at, n = _unpacked(keys, np.uint64).astype(np.int64) - word_starts[part], len(counts) // 4
-            sums[:, at] += np.stack([_unpacked(counts[i * n : (i + 1) * n], np.uint32) for i in range(4)])
-        for name, values in zip(("follow1", "follow2", "follow3", "continuations"), sums):
+            at = _unpacked(keys, np.uint64).astype(np.int64) - word_starts[part]
+            sums[:, at] += _unpacked(counts, np.uint64).reshape(len(names), -1)
+        for name, values in zip(names, sums):
             _save(folder, f"{name}-{part}", values)
-        return pd.DataFrame([[part, *(int((sums[3] == k).sum()) for k in (1, 2, 3, 4)), int((sums[3] > 2).sum())]], columns=["part", "n1", "n2", "n3", "n4", "more"])
+        before = sums[-1]
+        return pd.DataFrame([[part, *(int((before == k).sum()) for k in (1, 2, 3, 4)), int((before > 2).sum())]], columns=["part", "n1", "n2", "n3", "n4", "more"])
 
     return run
 
 
+def _summaries(statistics: DataFrame, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each file starts, and the discounts."""
+    found = [np.frombuffer(r["keys"], np.uint64).astype(np.int64) for r in statistics.filter("part = -1").collect()]
+    return _starts({int(s[0]): int(s[1]) for s in found}, parts), _discounts(list(np.sum([s[2:] for s in found] or [np.zeros(4)], axis=0).astype(float)))
+
+
 def _starts(sizes: dict[int, int], parts: int) -> np.ndarray:
     return np.concatenate([[0], np.cumsum([sizes.get(i, 0) for i in range(parts)])]).astype(np.int64)
 
@@ -333,10 +421,27 @@ def learn_ngrams(docs: DataFrame, text: str = "text", folder: str | None = None,
         return (ids[:-1] << np.uint64(32)) | ids[1:]
 
     counted = texts.mapInArrow(_counted(pairs, model.pair_range), fields)
-    statistics = stored(counted.groupBy("part").applyInPandas(_write_pairs(folder, model.word_starts), fields), "word-statistics")
-    summaries = [np.frombuffer(r["keys"], np.uint64).astype(np.int64) for r in statistics.filter("part = -1").collect()]
-    model.pair_starts = _starts({int(s[0]): int(s[1]) for s in summaries}, parts)
-    model.pair_discounts = _discounts(list(np.sum(summaries, axis=0)[2:].astype(float)))
+    written = counted.groupBy("part").applyInPandas(_write_pairs(folder), "part int, pairs bigint").collect()
+    model.pair_starts = _starts({r["part"]: r["pairs"] for r in written}, parts)
+    if int(model.pair_starts[-1]).bit_length() + int(model.word_bits) > 64:
+        raise ValueError("too many different words and pairs for keys of 64 bits")
+
+    def triples(stream: np.ndarray) -> np.ndarray:
+        hashes, inverse = np.unique(stream, return_inverse=True)
+        ids = model.find_words(hashes)[inverse]
+        places, pair = model.find_pairs(ids[:-1], ids[1:])
+        inner = stream[1:-1] != np.uint64(END)
+        return (places[pair[:-1][inner]].astype(np.uint64) << model.word_bits) | ids[2:][inner].astype(np.uint64)
+
+    counted = texts.mapInArrow(_counted(triples, model.triple_range), fields)
+    before = stored(counted.groupBy("part").applyInPandas(_write_triples(model), fields), "pair-statistics")
+    model.triple_starts, model.triple_discounts = _summaries(before, parts)
+    # Every file of pairs has its turn, also one whose pairs end no triple.
+    none = _packed(np.empty(0, np.uint64))
+    every = spark.createDataFrame([(r["part"], none, none) for r in written], fields)
+    found = before.filter("part >= 0").unionByName(every).groupBy("part")
+    statistics = stored(found.applyInPandas(_write_pair_statistics(model), fields), "word-statistics")
+    model.pair_discounts = _summaries(statistics, parts)[1]
     found = statistics.filter("part >= 0").groupBy("part")
     found = found.applyInPandas(_write_statistics(folder, model.word_starts), "part int, n1 bigint, n2 bigint, n3 bigint, n4 bigint, more bigint")
     n = np.array([r[1:] for r in found.collect()], float).sum(axis=0)

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from shipwise.llm.language_id import identify_languages, learn_languages
-from shipwise.llm.ngram_model import learn_ngrams, score_texts
+from shipwise.llm.ngram_model import END, learn_ngrams, score_texts
 from shipwise.llm.packing import Capacity, WordEncoder, cut_documents, pack, plan_sequences, read_tokenizer
 from shipwise.llm.queries import document_languages
 from shipwise.llm.work import stored
@@ -66,6 +66,23 @@ def test_perplexity_sums_to_one_and_counts(spark):
     assert math.isclose(scores[0]["base_score"], want)
 
 
+def test_perplexity_uses_two_words_of_context(spark):
+    import xxhash
+
+    train = spark.createDataFrame([(i, text, "", "") for i, text in enumerate(["x a b", "y a c", "x a b", "y a c", "", "a", "z z z a"])], SCHEMA)
+    model = learn_ngrams(train, parts=3)
+    chance = lambda *words: 10 ** model.score(np.array([END if w is None else xxhash.xxh3_64_intdigest(w.encode()) for w in words], np.uint64))[2][-1]
+    assert chance("x", "a", "b") > 2 * chance("y", "a", "b") and chance("y", "a", "c") > 2 * chance("x", "a", "c")
+    for context in (("x", "a"), ("z", "z"), (None, "x"), ("a", None), ("c", "x"), ("unknown", "a"), ("a", "unknown")):
+        assert math.isclose(sum(chance(*context, w) for w in ("a", "b", "c", "x", "y", "z", "new", None)), 1, rel_tol=1e-6)
+    # "x a" occurs twice, before "b" each time; "a" comes before "b", "c" and the end, the last after two different words.
+    d3, d2 = model.triple_discounts, model.pair_discounts
+    lower = chance("unknown", "a", "b")
+    assert math.isclose(chance("x", "a", "b"), (2 - d3[1]) / 2 + d3[1] / 2 * lower, rel_tol=1e-6)
+    single = (1 - d2[0]) / 4
+    assert single < lower < single + (2 * d2[0] + d2[1]) / 4
+
+
 def test_empty_training_text(spark):
     nothing = spark.createDataFrame([], SCHEMA)
     found = score_texts(spark.createDataFrame([(1, "a", "", "")], SCHEMA), learn_ngrams(nothing)).collect()
