@@ -7,6 +7,10 @@ punctuation. For each path, text length and punctuation per block are
 aggregated, smoothed over neighbouring blocks, fused into one weight and held
 against a threshold. The blocks above it mark the part of the page that is the
 article, and every block of that part is kept, short ones and headings too.
+
+Names such as "sidebar" mark elements that are not the article, but layouts
+name their wrappers so as well. A named element that holds most of the weighted
+text, or the page's main or article element, is therefore kept.
 """
 
 from __future__ import annotations
@@ -52,7 +56,14 @@ NOISE_WORDS = frozenset(
 )
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']|"[^"<]*"|'[^'<]*')*|[^>]*)>""", re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+# Readers may write more than the author, so that much text doesn't make their comments an article.
+COMMENT_WORDS = frozenset("comment comments disqus replies reply respond".split())
+# Elements whose id is an anchor made from their own words.
+ANCHORED = frozenset("h1 h2 h3 h4 h5 h6 p".split())
+# Class names that tell what a layout has, not what the element is.
+_STATE = re.compile(r"(?<![\w-])(?:has|no|with|without)[-_][\w-]+")
+
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+")
 
 
@@ -62,15 +73,16 @@ class Block:
 
     path: tuple[tuple[str, int], ...]
     text: str
-    #: Inside an element that is noise by its tag, or only by its name.
+    #: Inside an element that is noise by its tag.
     by_tag: bool
-    by_name: bool
+    #: The elements around it with names of noise: number, and whether it is for readers' comments.
+    named: tuple[tuple[int, bool], ...]
 
 
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, white space reduced to single spaces."""
     found: list[Block] = []
-    stack: list[tuple[str, int, bool, bool]] = []  # tag, number, noise by tag, noise by name
+    stack: list[tuple[str, int, bool, bool | None]] = []  # tag, number, noise by tag; if named as noise, whether as comments
     held: list[str] = []
     number, at = 0, 0
 
@@ -79,7 +91,7 @@ def blocks(page: str) -> list[Block]:
         held.clear()
         if text:
             path = tuple((tag, n) for tag, n, _, _ in stack if tag not in INLINE_TAGS)
-            found.append(Block(path, text, any(x[2] for x in stack), any(x[3] for x in stack)))
+            found.append(Block(path, text, any(x[2] for x in stack), tuple((n, c) for _, n, _, c in stack if c is not None)))
 
     def leave(tags: set[str], barrier: frozenset[str]) -> None:
         """Ends the innermost open element among ``tags`` that no element of ``barrier`` hides."""
@@ -113,8 +125,11 @@ def blocks(page: str) -> list[Block]:
             leave({"p"}, CONTAINERS)
         if tag in SIBLINGS:
             leave(SIBLINGS[tag], frozenset({"ul", "ol", "dl", "table"}))
-        names = " ".join("".join(x) for x in _NAMES.findall(match[3])).lower() if match[3] else ""
-        named = tag not in ("html", "body", "main", "article") and not NOISE_WORDS.isdisjoint(_WORD.findall(names))
+        named = None
+        if match[3] and tag not in ("html", "body", "main", "article"):
+            names = " ".join("".join(x[1:]) for x in _NAMES.findall(match[3]) if tag not in ANCHORED or x[0].lower() != "id").lower()
+            words = NOISE_WORDS.intersection(_WORD.findall(_STATE.sub(" ", names)))
+            named = not words.isdisjoint(COMMENT_WORDS) if words else None
         number += 1
         stack.append((tag, number, tag in NOISE_TAGS, named))
     held.append(page[at:])
@@ -136,14 +151,46 @@ def path_weights(texts: list[str], paths: list[tuple[str, ...]]) -> np.ndarray:
     return fused
 
 
+def _weights(found: list[Block]) -> np.ndarray:
+    return path_weights([b.text for b in found], [tuple(tag for tag, _ in b.path) for b in found])
+
+
+def without_named_noise(found: list[Block]) -> list[Block]:
+    """The blocks outside elements that are noise by their name and by what they hold."""
+    if not any(b.named for b in found):
+        return found
+    held: dict[int, float] = {}
+    articles: dict[int, float] = {}
+    around: dict[int, set[int]] = {}
+    kept: set[int] = set()
+    total = 0.0
+    for block, weight in zip(found, _weights(found)):
+        # Comments have no say in what most of the text is.
+        if not any(comments for _, comments in block.named):
+            total += weight
+            for number, _ in block.named:
+                held[number] = held.get(number, 0.0) + weight
+        main = max((n for tag, n in block.path if tag == "main"), default=0)
+        kept.update(n for n, _ in block.named if n < main)
+        # Teasers and comments can be article elements too; the page's article is the heaviest.
+        article = next((n for tag, n in block.path if tag == "article"), 0)
+        outside = [(n, comments) for n, comments in block.named if n < article]
+        if article and not any(comments for _, comments in outside):
+            articles[article] = articles.get(article, 0.0) + weight
+            around[article] = {n for n, _ in outside}
+    kept.update(n for n, weight in held.items() if weight > total / 2)
+    if articles:
+        kept |= around[max(articles, key=articles.__getitem__)]
+    # A page whose whole text lies in an oddly named element still has an article.
+    return [b for b in found if all(n in kept for n, _ in b.named)] or found
+
+
 def main_text(page: str | None) -> str:
     """The article of a page, blocks joined by an empty line; empty if there is none."""
-    found = [b for b in blocks(page or "") if not b.by_tag]
-    # A page whose whole text lies in an oddly named element still has an article.
-    found = [b for b in found if not b.by_name] or found
+    found = without_named_noise([b for b in blocks(page or "") if not b.by_tag])
     if not found:
         return ""
-    weights = path_weights([b.text for b in found], [tuple(tag for tag, _ in b.path) for b in found])
+    weights = _weights(found)
     content = [b for b, w in zip(found, weights) if w >= weights.mean() / 2]
     # The smallest container around the content, or the article it belongs to.
     common = content[0].path

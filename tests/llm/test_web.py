@@ -5,6 +5,8 @@ from __future__ import annotations
 import textwrap
 from datetime import datetime
 
+import pytest
+
 from shipwise.llm.licenses import GNU_HEADER, HEADERS, license_templates, scan_licenses
 from shipwise.llm.main_text import extract_main_text, main_text
 from shipwise.llm.url_lists import judge_captures
@@ -20,6 +22,30 @@ def test_main_text():
     assert main_text(PAGE) == "The title\n\nFirst paragraph, of text; long enough. Yes.\n\nSecond & last, with more. Text.\n\none\n\ntwo"
 
 
+ARTICLE = """<h2 id="related-work">Related work</h2><p>First paragraph, of text; long enough. Yes, it is.</p><p id="search-methods">Second, with more. Text, too.</p>"""
+REST = """<div class="sidebar"><p>Side, text.</p></div>"""
+
+
+@pytest.mark.parametrize("wrapper", ['div class="content-sidebar-wrap"', 'div class="has-sidebar"', 'div class="post has-comments"', 'div id="page-with-banner"'])
+@pytest.mark.parametrize("inner", ["div", "article", "main"])
+def test_layout_wrappers_keep_their_article(wrapper, inner):
+    page = f"<body><p>Plain line</p><{wrapper}><{inner}>{ARTICLE}</{inner}>{REST}</div></body>"
+    text = main_text(page)
+    assert "Related work\n\nFirst paragraph, of text; long enough. Yes, it is.\n\nSecond, with more. Text, too." in text and "Side" not in text
+
+
+def test_teasers_are_no_article():
+    teasers = '<div class="related">' + "<article><p>Other news, here.</p></article>" * 3 + "</div>"
+    text = main_text(f'<body><div class="content-sidebar-wrap"><article>{ARTICLE}</article>{teasers}</div></body>')
+    assert text.startswith("Related work") and "Other" not in text
+
+
+def test_long_comments_are_no_article():
+    comments = "<p>Nice post, really. I agree, with all of it, and more.</p>" * 30
+    text = main_text(f'<body><div>{ARTICLE}</div><div id="comments">{comments}<article><p>Me too, I think. Yes.</p></article></div></body>')
+    assert text.startswith("Related work") and "Nice" not in text and "Me too" not in text
+
+
 def test_odd_pages(spark):
     rows = [(1, None, "x"), (2, "", "x"), (3, "plain é", "x"), (4, "<div>" * 3000 + "deep", "x"), (5, "<!-- open", "x")]
     found = extract_main_text(spark.createDataFrame(rows, "page_id int, html string, text string")).collect()
