@@ -21,10 +21,10 @@ from shipwise.session import fresh_dir
 def in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without a determinable language: null, empty and
     letterless texts. The model is learned from the labelled documents; if
-    there are none, no language can be told and all documents go."""
+    there are none, no language can be told, and all texts with letters stay."""
     whole = docs.select(F.struct(*docs.columns).alias("document"), "text")
     found = identify_languages(whole, learn_languages(docs))
-    return found.filter(found["lang_pred"] != UNDETERMINED).select("document.*")
+    return found.filter((found["lang_pred"] != UNDETERMINED) | F.col("document.text").rlike(r"\p{L}")).select("document.*")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
