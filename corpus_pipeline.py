@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipwise.llm.decontamination import drop_contaminated
-from shipwise.llm.digest_index import deduplicate, open_index
+from shipwise.llm.digest_index import deduplicate, open_index, text_digest
 from shipwise.llm.language_id import UNDETERMINED, identify_languages, learn_languages
 from shipwise.llm.near_duplicates import drop_near_duplicates
 from shipwise.llm.queries import sequences_of, table
@@ -31,8 +31,11 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Keeps the document with the largest id of each distinct text. Rows that
     repeat both id and text stay or go together."""
     index = open_index(spark, fresh_dir(spark, "llm/digest-index"), docs.schema["doc_id"].dataType)
-    dropped = stored(deduplicate(docs, index).filter("not kept").selectExpr("doc_id as dropped_id"), "copies")
-    return docs.join(small_side(dropped), docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    dropped = deduplicate(docs, index).filter("not kept").selectExpr("doc_id as dropped_id", "unhex(text_sha256) as dropped_text")
+    dropped = stored(dropped, "copies")
+    # Other texts may have the same id.
+    same = docs["doc_id"].eqNullSafe(dropped["dropped_id"]) & (text_digest(docs["text"]) == dropped["dropped_text"])
+    return docs.join(small_side(dropped), same, "left_anti")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shipwise.llm.digest_index import text_digest
 from shipwise.llm.work import small_side, stored
 
 WINDOW = 10
@@ -143,6 +144,9 @@ def contamination_report(docs: DataFrame, items: DataFrame, doc_id: str = "doc_i
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without any benchmark passage, with all their columns."""
-    hits = stored(find_benchmark_hits(docs, items, doc_id, text).select(F.col(doc_id).alias("hit_id")), "contaminated")
-    return docs.join(small_side(hits), docs[doc_id].eqNullSafe(hits["hit_id"]), "left_anti")
+    """The documents without any benchmark passage, with all their columns.
+
+    Each is judged by its own text, also where ids are missing or repeated."""
+    texts = docs.select(text_digest(F.col(text)).alias("digest"), F.col(text).alias("text"))
+    hits = stored(find_benchmark_hits(texts, items, "digest", "text").select(F.col("digest").alias("hit")), "contaminated")
+    return docs.join(small_side(hits), text_digest(docs[text]) == hits["hit"], "left_anti")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -22,6 +22,11 @@ from shipwise.llm.work import stored
 BUCKETS = 64
 
 
+def text_digest(text: Column) -> Column:
+    """SHA-256 of a text; null counts as empty."""
+    return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
+
+
 def open_index(spark: SparkSession, path: str, id_type: DataType | str = "bigint", buckets: int = BUCKETS) -> str:
     """Name of the table over the digest index in folder ``path``.
 
@@ -48,7 +53,7 @@ def deduplicate(docs: DataFrame, index: str, doc_id: str = "doc_id", text: str =
     changes nothing.
     """
     spark = docs.sparkSession
-    batch = docs.select(F.col(doc_id), F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256)).alias("digest"))
+    batch = docs.select(F.col(doc_id), text_digest(F.col(text)).alias("digest"))
     groups = stored(
         batch.groupBy("digest").agg(F.max(doc_id).alias("last_id"), F.count(F.lit(1)).alias("group_size")),
         "digest-groups",
