@@ -15,6 +15,7 @@ from shipwise.llm.near_duplicates import near_duplicates
 from shipwise.llm.ngram_model import learn_ngrams, score_texts
 from shipwise.llm.packing import Capacity, cut_documents, pack, read_tokenizer
 from shipwise.llm.repeated_spans import remove_repeated_spans
+from shipwise.llm.sharding import balance_shards
 from shipwise.llm.work import stored
 from shipwise.session import fresh_dir
 
@@ -22,6 +23,7 @@ SEQUENCE_TOKENS = 1024
 #: The token that closes each document in a training sequence.
 END_OF_DOCUMENT = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
+SHARDS = 8
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -79,3 +81,15 @@ def document_perplexity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is under a model of six sevenths of the corpus."""
     docs = table(spark, tables_dir, "documents").withColumn("held_out", held_out(F.col("doc_id"), 7, 2))
     return score_texts(docs.select("doc_id", "held_out", "text"), learn_ngrams(docs.filter("not held_out")))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in one of eight shards of equally many documents, copies of a text side by side.
+
+    ``law`` names what is even among the shards: their rows. Shards of this
+    kind are made anew when their number changes, so ``grown_shard`` is null."""
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    size = F.octet_length(text).cast("bigint") + 1
+    docs = table(spark, tables_dir, "documents").select("doc_id", size.alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("text_key"))
+    placed = balance_shards(stored(docs, "document-sizes"), ["text_key"], SHARDS)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
