@@ -16,6 +16,7 @@ from shipwise.llm.ngram_model import learn_ngrams, score_texts
 from shipwise.llm.packing import Capacity, cut_documents, pack, read_tokenizer
 from shipwise.llm.repeated_spans import remove_repeated_spans
 from shipwise.llm.sharding import balance_shards
+from shipwise.llm.source_audit import audit_sources
 from shipwise.llm.work import stored
 from shipwise.session import fresh_dir
 
@@ -93,3 +94,8 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents").select("doc_id", size.alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("text_key"))
     placed = balance_shards(stored(docs, "document-sizes"), ["text_key"], SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in vocabulary, and the words that set each one apart."""
+    return audit_sources(table(spark, tables_dir, "documents"))
