@@ -68,6 +68,25 @@ def exact_percentiles(
     return _single_row(df, result, len(probs))
 
 
+def order_statistic(df: DataFrame, value_col: str, rank: int, few: int = 100_000) -> float:
+    """The value at ``rank`` (from 0) of the sorted non-null values.
+
+    A mergeable sketch narrows the range around the rank until at most ``few``
+    distinct values are left; only these are sorted."""
+    vals = df.select(F.col(value_col).cast("double").alias("v")).filter(F.col("v").isNotNull())
+    within, below = vals, 0
+    while True:
+        size = within.agg(F.count(F.lit(1)).alias("n"), F.approx_count_distinct("v").alias("values")).first()
+        if size["values"] <= few:
+            counts = within.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
+            upto = F.sum("c").over(Window.orderBy("v"))
+            return counts.withColumn("upto", upto + below).filter(F.col("upto") > rank).agg(F.min("v")).first()[0]
+        share = (rank - below) / size["n"]
+        low, high = within.agg(F.percentile_approx("v", [max(0.0, share - 0.001), min(1.0, share + 0.001)], 10_000)).first()[0]
+        within = vals.filter(F.col("v").between(low, high))
+        below = vals.filter(F.col("v") < low).count()
+
+
 def _bracketed(vals: DataFrame, probs: Sequence[float], keys: list[str], accuracy: int, small: bool) -> DataFrame:
     eps = 1.0 / accuracy
     qs: list[float] = []

@@ -8,16 +8,20 @@ vocabularies or scaler into its inputs.
 
 from __future__ import annotations
 
+import math
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shipwise.functions.stats import order_statistic
+from shipwise.functions.timing import micros_between
 from shipwise.operators import features as ft
 from shipwise.operators import preprocessing as pp
 from shipwise.operators import regressor as rg
-from shipwise.plans.modelling import FEATURE_INPUTS, materialized_features, prepared_set
-from shipwise.plans.store import exists, fingerprint, replace_with
+from shipwise.plans.modelling import FEATURE_INPUTS, features_at_approval, materialized_features, prepared_set
+from shipwise.plans.store import exists, fingerprint, replace_with, written
 from shipwise.session import fresh_dir, work_root
 from shipwise.sources.tables import Tables
 
@@ -89,11 +93,15 @@ def train_delivery_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def evaluation_rows(spark: SparkSession, tables_dir: str, model: rg.NetworkModel | None = None) -> DataFrame:
     """Test orders with actual, predicted (clamped) and promised days."""
-    model = model or saved_model(spark, tables_dir)
+    return scored_split(spark, tables_dir, model or saved_model(spark, tables_dir), "test")
+
+
+def scored_split(spark: SparkSession, tables_dir: str, model: rg.NetworkModel, split: str) -> DataFrame:
+    """Orders of one split with actual, predicted (clamped) and promised days."""
     prepared, _, _ = prepared_set(spark, tables_dir)
     promised = materialized_features(spark, tables_dir).select("order_id", "estimated_days")
     return (
-        prepared.filter(F.col("split") == "test")
+        prepared.filter(F.col("split") == split)
         .join(promised, "order_id", "inner")
         .select(
             "order_id",
@@ -147,19 +155,21 @@ def model_error_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def score_open_orders_with(model: rg.NetworkModel, open_features: DataFrame) -> DataFrame:
-    """Predicted days and date for open orders, from the model's saved
-    vocabularies, train medians and scaler."""
+def predicted_days(model: rg.NetworkModel, features: DataFrame) -> DataFrame:
+    """``features`` with clamped predictions, ``predicted_days``, made from the
+    model's saved vocabularies, train medians and scaler."""
     st = model.state
     if not st.vocabularies or not st.train_medians:
         raise ValueError("the saved model lacks vocabularies or medians")
-    rows = pp.impute(pp.encode_all(open_features, st.vocabularies), ft.NUMERIC_FEATURES, st.train_medians, by=None)
-    days = rg.clamp(rg.predict_column(model, rg.scale_columns(model)), model)
-    return rows.select(
-        "order_id",
-        days.alias("prediction_delivery_days"),
-        "order_approved_at",
-    ).select(
+    rows = pp.impute(pp.encode_all(features, st.vocabularies), ft.NUMERIC_FEATURES, st.train_medians, by=None)
+    return rows.withColumn("predicted_days", rg.clamp(rg.predict_column(model, rg.scale_columns(model)), model))
+
+
+def score_open_orders_with(model: rg.NetworkModel, open_features: DataFrame) -> DataFrame:
+    """Predicted days and date for open orders, from the model's saved
+    vocabularies, train medians and scaler."""
+    rows = predicted_days(model, open_features).withColumnRenamed("predicted_days", "prediction_delivery_days")
+    return rows.select("order_id", "prediction_delivery_days", "order_approved_at").select(
         "order_id",
         "prediction_delivery_days",
         F.timestamp_add(
@@ -174,6 +184,69 @@ def score_open_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_open_orders_with(saved_model(spark, tables_dir), features)
 
 
+def promise_buffer(validation: DataFrame) -> float:
+    """The fewest days to add to ``predicted_days`` so that no more orders are
+    late against the sum than against ``estimated_days``.
+
+    If k orders are late today, the buffer is what the (k + 1)th worst
+    prediction lacks, in whole microseconds."""
+    totals = validation.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("actual_days") > F.col("estimated_days")).alias("late")).first()
+    if totals["n"] == totals["late"]:
+        return 0.0
+    lacking = order_statistic(validation.select((F.col("actual_days") - F.col("predicted_days")).alias("days")), "days", totals["n"] - totals["late"] - 1)
+    return max(0.0, math.ceil(lacking * 86_400_000_000) / 86_400_000_000)
+
+
+def set_delivery_promises(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A shorter promise for test orders: the prediction and a buffer chosen on
+    validation orders. Saves the buffer with the model; fails without a saved
+    model."""
+    model = saved_model(spark, tables_dir)
+    buffer = promise_buffer(written(scored_split(spark, tables_dir, model, "validation"), "validation-predictions"))
+    aside = fresh_dir(spark, "promise-buffer")
+    spark.createDataFrame([(buffer,)], "buffer_days double").write.parquet(aside)
+    replace_with(spark, aside, f"{run_path(spark, tables_dir)}/promise")
+    rows = scored_split(spark, tables_dir, model, "test")
+    return rows.select("order_id", "actual_days", "estimated_days", "predicted_days", (F.col("predicted_days") + buffer).alias("promised_days"))
+
+
+#: Orders a quarter's model needs to learn from, and quarters trained side by side.
+LEAST_TRAIN_ROWS, SIDE_BY_SIDE = 100, 4
+
+
+def backtest_delivery_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each quarter, the errors of a model that learned from the orders
+    delivered before it, of the promised date and of a constant.
+
+    Seller history is taken as it stood at each approval, and everything fitted
+    comes from the quarter's train rows, so no number knows the future."""
+    rows = features_at_approval(spark, tables_dir).drop("split")
+    start = F.date_trunc("quarter", "order_approved_at").cast("timestamp_ntz")
+    delivered = micros_between(start, "order_approved_at") + F.round(F.col("delivery_days") * 86_400_000_000).cast("bigint")
+    # An order is known from the first quarter that begins after its delivery.
+    quarters = [r[0] for r in rows.select(start.alias("start")).distinct().orderBy("start").collect()]
+
+    def known(at) -> Column:
+        return (F.col("order_approved_at") < F.lit(at)) & (delivered < micros_between(start, F.lit(at)))
+
+    def replay(at) -> tuple | None:
+        train, test = rows.filter(known(at)), rows.filter(start == F.lit(at))
+        learned = train.agg(F.count(F.lit(1)).alias("n"), F.avg("delivery_days").alias("mean")).first()
+        if learned["n"] < LEAST_TRAIN_ROWS:
+            return None
+        prepared, state = pp.prepare(pp.split_assignment(train, fractions=(0.8, 0.2, 0.0)))
+        hidden, layers, lr, epochs = CONFIGS["default"]
+        model = rg.fit(written(prepared, "backtest-rows"), state, hidden_dim=hidden, num_hidden=layers, lr=lr, epochs=epochs)
+        off = lambda days: F.avg(F.abs(days - F.col("delivery_days")))
+        scored = predicted_days(model, test.withColumn("promised", F.col("estimated_days")))
+        errors = scored.agg(F.count(F.lit(1)), off(F.col("predicted_days")), off(F.col("promised")), off(F.lit(learned["mean"]))).first()
+        return f"{at.year}-Q{(at.month + 2) // 3}", learned["n"], *errors
+
+    with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
+        found = [r for r in pool.map(replay, quarters) if r]
+    return spark.createDataFrame(found, "quarter string, n_train bigint, n_test bigint, model_mae double, promise_mae double, constant_mae double")
+
+
 def leakage_free_model_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test errors of the standard model, whose seller-history inputs include
     every delivered order's label (test labels too), beside a model trained

@@ -29,6 +29,7 @@ test_metrics = _after_training(delivery_model.test_metrics)
 model_error_by_state = _after_training(delivery_model.model_error_by_state)
 model_calibration_by_decile = _after_training(delivery_model.model_calibration_by_decile)
 score_open_orders = _after_training(delivery_model.score_open_orders)
+set_delivery_promises = _after_training(delivery_model.set_delivery_promises)
 open_order_risk = _after_training(delivery_model.open_order_risk)
 score_request_batch = _after_training(requests.score_request_batch)
 score_request_stream = _after_training(streams.score_request_stream)

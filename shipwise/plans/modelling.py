@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shipwise.operators import features as ft
 from shipwise.operators import preprocessing as pp
+from shipwise.operators import seller_record as sr
 from shipwise.plans.store import build_once, fingerprint, store_dir, stored_table
 from shipwise.sources.tables import Tables
 
@@ -78,6 +79,27 @@ def train_history_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored_table(spark, "train_history_features", tables_dir, FEATURE_INPUTS, build)
 
 
+def seller_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    features = materialized_features(spark, tables_dir)
+    build = lambda: sr.seller_timeline(features, Tables(spark, tables_dir).order_items)
+    return stored_table(spark, "seller_timeline", tables_dir, FEATURE_INPUTS, build)
+
+
+def seller_history_at_approval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order's seller as known when the order was approved, so that no
+    model input holds a later outcome."""
+    build = lambda: sr.history_at_approval(seller_timeline(spark, tables_dir))
+    return stored_table(spark, "seller_history_at_approval", tables_dir, FEATURE_INPUTS, build)
+
+
+def features_at_approval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature rows with their split, and seller history as it stood at each approval."""
+    past = seller_history_at_approval(spark, tables_dir).select("order_id", "seller_mean_delivery_days", "seller_late_rate")
+    rows = split_features(spark, tables_dir)
+    build = lambda: rows.drop("seller_mean_delivery_days", "seller_late_rate").join(past, "order_id", "left").select(rows.columns)
+    return stored_table(spark, "features_at_approval", tables_dir, FEATURE_INPUTS, build)
+
+
 def prepared_set(
     spark: SparkSession, tables_dir: str, history: str = "all", target: str = "delivery_days"
 ) -> tuple[DataFrame, pp.PreparedState, str]:
@@ -85,14 +107,16 @@ def prepared_set(
     one folder (``rows`` and ``state``) and reused while the inputs hold.
 
     ``history='train'`` prepares the feature rows whose seller history comes
-    from train orders only; the split is the same, as it depends on the order
-    key alone. ``target`` is 'delivery_days' or 'is_late'."""
+    from train orders only, ``history='approval'`` those whose seller history
+    is as it stood at each approval; the split is the same, as it depends on
+    the order key alone. ``target`` is 'delivery_days' or 'is_late'."""
     path = store_dir(
         spark, "prepared", fingerprint(spark, tables_dir, FEATURE_INPUTS, f"middle75:seed42:{history}:{target}")
     )
 
     def write(folder: str) -> None:
-        source = train_history_features(spark, tables_dir) if history == "train" else split_features(spark, tables_dir)
+        sources = {"all": split_features, "train": train_history_features, "approval": features_at_approval}
+        source = sources[history](spark, tables_dir)
         prepared, state = pp.prepare(source, target=target)
         prepared.write.parquet(f"{folder}/rows")
         rows = spark.read.parquet(f"{folder}/rows")

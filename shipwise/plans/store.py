@@ -21,7 +21,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shipwise.session import work_root
+from shipwise.session import fresh_dir, work_root
 from shipwise.sources.tables import table_path
 
 
@@ -122,6 +122,13 @@ def stored_table(
     return spark.read.parquet(path)
 
 
+def written(df: DataFrame, kind: str) -> DataFrame:
+    """``df`` written to a new work folder and read back, for a result that one job uses several times."""
+    path = fresh_dir(df.sparkSession, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 # Independent small outputs are written by concurrent Spark jobs so that one
 # job's tail does not leave the cluster idle; Spark schedules jobs from
 # several threads side by side.

@@ -92,6 +92,17 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 
+# Survey points that place zip prefixes on the map. Only the distance jobs need them.
+GEOLOCATION = _schema(
+    ("geolocation_id", _S),
+    ("geolocation_zip_code_prefix", _S),
+    ("geolocation_lat", _D),
+    ("geolocation_lng", _D),
+    ("geolocation_city", _S),
+    ("geolocation_state", _S),
+)
+_ALL_SCHEMAS = SCHEMAS | {"geolocation": GEOLOCATION}
+
 
 def table_path(tables_dir: str, name: str, fmt: str = "parquet", files: dict[str, str] | None = None) -> str:
     """Path of one table: ``<dir>/<name>.<fmt>`` unless ``files`` names it."""
@@ -136,8 +147,8 @@ def read_table(
     """
     path = table_path(tables_dir, name, fmt, files)
     if fmt == "csv":
-        return read_csv_table(spark, path, SCHEMAS[name])
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+        return read_csv_table(spark, path, _ALL_SCHEMAS[name])
+    return spark.read.schema(_ALL_SCHEMAS[name]).parquet(path)
 
 
 class Tables:
@@ -152,7 +163,7 @@ class Tables:
         self.tables_dir = tables_dir
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
+        if name in _ALL_SCHEMAS:
             return read_table(self.spark, self.tables_dir, name)
         raise AttributeError(name)
 
