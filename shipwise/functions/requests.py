@@ -20,6 +20,8 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 BODY_SCHEMA = T.ArrayType(T.StructType([T.StructField(f, T.StringType(), True) for f in FEATURES]))
 
+_AS_VALUE = T.StructType([T.StructField("body", T.StringType(), True)])
+
 # Per input: (lower bound or None, upper bound or None, must be whole).
 RULES: dict[str, tuple[float | None, float | None, bool]] = {
     "estimated_days": (None, None, False),
@@ -46,8 +48,14 @@ def parsed_body(body: str | Column = "body") -> Column:
     """The objects in the body, with one text field per input.
 
     The body is read as the content of an array, so whatever follows the
-    first object is parsed too and can't go unnoticed."""
+    first object is parsed too and can't go unnoticed. A body that closes the
+    array itself is no value of an object, and gives null."""
     c = F.col(body) if isinstance(body, str) else body
+    as_value = F.from_json(F.concat(F.lit('{"body":'), c, F.lit("}")), _AS_VALUE, {"allowSingleQuotes": "false"})
+    return F.when(as_value["body"].isNotNull(), _as_content(c))
+
+
+def _as_content(c: Column) -> Column:
     return F.from_json(F.concat(F.lit("["), c, F.lit("]")), BODY_SCHEMA, {"allowSingleQuotes": "false"})
 
 
@@ -72,7 +80,7 @@ def value_ok(v: Column, name: str) -> Column:
     if hi is not None:
         ok = ok & (v <= F.lit(float(hi)))
     if whole:
-        ok = ok & (v == F.floor(v))
+        ok = ok & (v == F.rint(v))
     return F.coalesce(ok, F.lit(False))
 
 

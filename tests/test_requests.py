@@ -86,6 +86,14 @@ HAND_MADE = [
     "[1, 2]",
     "{}",
     "null",
+    json.dumps(_good()) + "]",
+    json.dumps(_good()) + "] xyz",
+    json.dumps(_good()) + "],[" + json.dumps(_good()),
+    json.dumps(_good()) + "}",
+    json.dumps(_good()) + ', "more": {}',
+    json.dumps(_good()) + "}, {",
+    _variant(n_items=1e30),
+    _variant(n_items=1.5e9 + 0.5),
 ]
 
 
