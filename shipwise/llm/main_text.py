@@ -18,6 +18,8 @@ from __future__ import annotations
 import html
 import re
 import sys
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -56,6 +58,7 @@ NOISE_WORDS = frozenset(
 )
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']|"[^"<]*"|'[^'<]*')*|[^>]*)>""", re.S)
+_COMMENT = re.compile(r"<!--.*()()()", re.S)
 # Readers may write more than the author, so that much text doesn't make their comments an article.
 COMMENT_WORDS = frozenset("comment comments disqus replies reply respond".split())
 # Elements whose id is an anchor made from their own words.
@@ -67,42 +70,68 @@ _NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|(
 _WORD = re.compile(r"[a-z]+")
 
 
+@dataclass(slots=True, eq=False)
+class Element:
+    """An element of the page that is or was open, and what holds for all text inside it."""
+
+    tag: str
+    parent: Element | None
+    #: Shared by all elements with the same tags from the root.
+    path: int
+    #: The first text block inside and the one after the last.
+    first: int
+    last: int
+    #: Whether it or one around it is noise by its tag.
+    by_tag: bool
+    #: The innermost element with a name of noise, itself or around, and whether any of these is for readers' comments.
+    named: Element | None
+    comments: bool
+    #: The innermost main element and the outermost article around.
+    main: Element | None
+    article: Element | None
+
+
 @dataclass(slots=True)
 class Block:
-    """One run of text, with the elements around it as (tag, number) from the root."""
+    """One run of text and the element it stands in; elements inside a line don't count."""
 
-    path: tuple[tuple[str, int], ...]
+    place: int
     text: str
-    #: Inside an element that is noise by its tag.
-    by_tag: bool
-    #: The elements around it with names of noise: number, and whether it is for readers' comments.
-    named: tuple[tuple[int, bool], ...]
+    around: Element
 
 
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, white space reduced to single spaces."""
     found: list[Block] = []
-    stack: list[tuple[str, int, bool, bool | None]] = []  # tag, number, noise by tag; if named as noise, whether as comments
+    root = Element("", None, 0, 0, 0, False, None, False, None, None)
+    stack = [root]
+    paths: dict[tuple[int, str], int] = {}
+    open_tags: Counter[str] = Counter()
     held: list[str] = []
-    number, at = 0, 0
+    at, last_end = 0, page.rfind(">")
 
     def close() -> None:
         text = " ".join(html.unescape("".join(held)).split())
         held.clear()
         if text:
-            path = tuple((tag, n) for tag, n, _, _ in stack if tag not in INLINE_TAGS)
-            found.append(Block(path, text, any(x[2] for x in stack), tuple((n, c) for _, n, _, c in stack if c is not None)))
+            found.append(Block(len(found), text, stack[-1]))
 
     def leave(tags: set[str], barrier: frozenset[str]) -> None:
         """Ends the innermost open element among ``tags`` that no element of ``barrier`` hides."""
-        for i in range(len(stack) - 1, -1, -1):
-            if stack[i][0] in tags:
+        if not any(open_tags[tag] for tag in tags):
+            return
+        for i in range(len(stack) - 1, 0, -1):
+            if stack[i].tag in tags:
+                for element in stack[i:]:
+                    element.last = len(found)
+                    open_tags[element.tag] -= 1
                 del stack[i:]
                 return
-            if stack[i][0] in barrier:
+            if stack[i].tag in barrier:
                 return
 
-    while match := _MARKUP.search(page, at):
+    # After the last end of a tag only a comment can begin, which then takes the rest.
+    while match := _MARKUP.search(page, at) if at <= last_end else _COMMENT.search(page, at):
         held.append(page[at : match.start()])
         at = match.end()
         if not match[2]:
@@ -130,16 +159,27 @@ def blocks(page: str) -> list[Block]:
             names = " ".join("".join(x[1:]) for x in _NAMES.findall(match[3]) if tag not in ANCHORED or x[0].lower() != "id").lower()
             words = NOISE_WORDS.intersection(_WORD.findall(_STATE.sub(" ", names)))
             named = not words.isdisjoint(COMMENT_WORDS) if words else None
-        number += 1
-        stack.append((tag, number, tag in NOISE_TAGS, named))
+        parent = stack[-1]
+        path = parent.path if tag in INLINE_TAGS else paths.setdefault((parent.path, tag), len(paths) + 1)
+        new = Element(tag, parent, path, len(found), -1, parent.by_tag or tag in NOISE_TAGS, parent.named, parent.comments, parent.main, parent.article)
+        if named is not None:
+            new.named, new.comments = new, parent.comments or named
+        if tag == "main":
+            new.main = new
+        if tag == "article" and not new.article:
+            new.article = new
+        stack.append(new)
+        open_tags[tag] += 1
     held.append(page[at:])
     close()
+    for element in stack:
+        element.last = len(found)
     return found
 
 
-def path_weights(texts: list[str], paths: list[tuple[str, ...]]) -> np.ndarray:
+def path_weights(texts: list[str], paths: list[int]) -> np.ndarray:
     """The weight of each block: text length times punctuation, per block of its path, both smoothed over its neighbours."""
-    _, path = np.unique(np.array(["/".join(p) for p in paths]), return_inverse=True)
+    _, path = np.unique(np.array(paths), return_inverse=True)
     length = np.array([len(t) for t in texts], float)
     marks = np.array([sum(map(t.count, ".,;:!?。、،")) for t in texts], float)
     blocks_in_path = np.bincount(path)
@@ -152,57 +192,72 @@ def path_weights(texts: list[str], paths: list[tuple[str, ...]]) -> np.ndarray:
 
 
 def _weights(found: list[Block]) -> np.ndarray:
-    return path_weights([b.text for b in found], [tuple(tag for tag, _ in b.path) for b in found])
+    return path_weights([b.text for b in found], [b.around.path for b in found])
+
+
+def _add_named(element: Element | None, known: set[Element]) -> None:
+    """Adds the elements with names of noise from ``element`` outwards, up to one that is known already."""
+    while element and (element := element.named) and element not in known:
+        known.add(element)
+        element = element.parent
 
 
 def without_named_noise(found: list[Block]) -> list[Block]:
     """The blocks outside elements that are noise by their name and by what they hold."""
-    if not any(b.named for b in found):
+    named: set[Element] = set()
+    for block in found:
+        _add_named(block.around, named)
+    if not named:
         return found
-    held: dict[int, float] = {}
-    articles: dict[int, float] = {}
-    around: dict[int, set[int]] = {}
-    kept: set[int] = set()
-    total = 0.0
-    for block, weight in zip(found, _weights(found)):
-        # Comments have no say in what most of the text is.
-        if not any(comments for _, comments in block.named):
-            total += weight
-            for number, _ in block.named:
-                held[number] = held.get(number, 0.0) + weight
-        main = max((n for tag, n in block.path if tag == "main"), default=0)
-        kept.update(n for n, _ in block.named if n < main)
-        # Teasers and comments can be article elements too; the page's article is the heaviest.
-        article = next((n for tag, n in block.path if tag == "article"), 0)
-        outside = [(n, comments) for n, comments in block.named if n < article]
-        if article and not any(comments for _, comments in outside):
-            articles[article] = articles.get(article, 0.0) + weight
-            around[article] = {n for n, _ in outside}
-    kept.update(n for n, weight in held.items() if weight > total / 2)
+    # Comments have no say in what most of the text is.
+    weights = np.where([b.around.comments for b in found], 0.0, _weights(found))
+    places, upto = [b.place for b in found], np.concatenate([[0.0], np.cumsum(weights)])
+    held = lambda element: upto[bisect_left(places, element.last)] - upto[bisect_left(places, element.first)]
+    kept: set[Element] = set()
+    for main in {b.around.main for b in found}:
+        _add_named(main, kept)
+    # Teasers and comments can be article elements too; the page's article is the heaviest.
+    articles = dict.fromkeys(b.around.article for b in found if b.around.article and not b.around.article.comments)
     if articles:
-        kept |= around[max(articles, key=articles.__getitem__)]
+        _add_named(max(articles, key=held), kept)
+    kept.update([element for element in named if held(element) > upto[-1] / 2])
+
+    noise: dict[Element | None, bool] = {None: False}
+
+    def is_noise(element: Element | None) -> bool:
+        inner = []
+        while element not in noise:
+            inner.append(element)
+            element = element.parent.named
+        for other in reversed(inner):
+            noise[other] = noise[element] or other not in kept
+            element = other
+        return noise[element]
+
     # A page whose whole text lies in an oddly named element still has an article.
-    return [b for b in found if all(n in kept for n, _ in b.named)] or found
+    return [b for b in found if not is_noise(b.around.named)] or found
 
 
 def main_text(page: str | None) -> str:
     """The article of a page, blocks joined by an empty line; empty if there is none."""
-    found = without_named_noise([b for b in blocks(page or "") if not b.by_tag])
+    found = without_named_noise([b for b in blocks(page or "") if not b.around.by_tag])
     if not found:
         return ""
     weights = _weights(found)
-    content = [b for b, w in zip(found, weights) if w >= weights.mean() / 2]
+    content = [found[i] for i in np.flatnonzero(weights >= weights.mean() / 2)]
     # The smallest container around the content, or the article it belongs to.
-    common = content[0].path
-    for block in content[1:]:
-        same = next((i for i, (a, b) in enumerate(zip(common, block.path)) if a != b), min(len(common), len(block.path)))
-        common = common[:same]
-    marked = [i for i, (tag, _) in enumerate(common) if tag in ("article", "main")]
-    if marked:
-        common = common[: marked[0] + 1]
-    while common and common[-1][0] not in CONTAINERS:
-        common = common[:-1]
-    return "\n\n".join(b.text for b in found if b.path[: len(common)] == common)
+    common = content[0].around
+    while common.parent and (common.tag in INLINE_TAGS or common.last <= content[-1].place):
+        common = common.parent
+    marked, above = None, common
+    while above:
+        if above.tag in ("article", "main"):
+            marked = above
+        above = above.parent
+    common = marked or common
+    while common.parent and common.tag not in CONTAINERS:
+        common = common.parent
+    return "\n\n".join(b.text for b in found if common.first <= b.place < common.last)
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import textwrap
+import time
 from datetime import datetime
 
 import pytest
@@ -46,6 +47,13 @@ def test_long_comments_are_no_article():
     assert text.startswith("Related work") and "Nice" not in text and "Me too" not in text
 
 
+@pytest.mark.parametrize("markup", ["<a ", "<div>some text, here.", "<div class=menu>some text.", "<div>x</td>", "<span>x"])
+def test_broken_markup_takes_time_in_proportion(markup):
+    began = time.process_time()
+    main_text(markup * (1_000_000 // len(markup)))
+    assert time.process_time() - began < 10
+
+
 def test_odd_pages(spark):
     rows = [(1, None, "x"), (2, "", "x"), (3, "plain é", "x"), (4, "<div>" * 3000 + "deep", "x"), (5, "<!-- open", "x")]
     found = extract_main_text(spark.createDataFrame(rows, "page_id int, html string, text string")).collect()
