@@ -23,7 +23,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shipwise.llm.work import replacing
+from shipwise.llm.work import replacing, shipped
 
 # Executors need not have this package: what runs there travels with the tasks.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -170,11 +170,11 @@ def identify_languages(docs: DataFrame, model: ContextTrees, text: str = "text")
     The whole text is scored. Null, empty and letterless texts are ``und``
     with score 0; otherwise the score is the predicted language's share of the
     evidence, from 1 / languages up to 1."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = shipped(docs.sparkSession, model)
     rows, others, schema = replacing(docs, text, "lang_pred string, score double")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees = shared.value
+        trees = shared()
         for batch in batches:
             found = [trees.predict(t.as_py()) for t in batch.column(len(others))]
             columns = [*batch.columns[:-1], pa.array([n for n, _ in found], pa.string()), pa.array([s for _, s in found], pa.float64())]

@@ -22,7 +22,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipwise.llm.work import small_side, stored
+from shipwise.llm.work import shipped, small_side, stored
 
 # Executors need not have this package: what runs there travels with the tasks.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -209,11 +209,11 @@ def _notices(files: DataFrame, templates: DataFrame) -> DataFrame:
 
     counted = files.select("text").mapInArrow(count, "term string, n bigint").groupBy("term").agg(F.sum("n").alias("n"))
     occurs = {r["term"]: r["n"] for r in counted.collect()}
-    scanner = files.sparkSession.sparkContext.broadcast(Scanner(known, occurs, occurs.get(None, 0)))
+    scanner = shipped(files.sparkSession, Scanner(known, occurs, occurs.get(None, 0)))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(path.as_py(), *best) for path, text in zip(*batch.columns) if (best := scanner.value.best(text.as_py()))]
+            rows = [(path.as_py(), *best) for path, text in zip(*batch.columns) if (best := scanner().best(text.as_py()))]
             if rows:
                 kinds = (pa.string(), pa.string(), pa.float64(), pa.float64())
                 yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], ["path", "license", "score", "gain"])

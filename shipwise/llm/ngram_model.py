@@ -27,7 +27,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shipwise.llm.work import replacing, stored
+from shipwise.llm.work import replacing, shipped, stored
 from shipwise.session import fresh_dir
 
 # Executors need not have this package: what runs there travels with the tasks.
@@ -290,7 +290,7 @@ def _write_words(folder: str):
         part = int(rows["part"].iloc[0])
         words, counts = _merged(rows)
         _save(folder, f"word-{part}", words)
-        _save(folder, f"count-{part}", counts.astype(np.uint64))
+        _save(folder, f"count-{part}", _narrow(counts))
         _save(folder, f"before-{part}", np.cumsum(counts).astype(np.int64) - counts.astype(np.int64))
         return pd.DataFrame({"part": [part], "words": [len(words)], "tokens": [int(counts.sum())]})
 
@@ -369,7 +369,7 @@ def _write_statistics(folder: str, word_starts: np.ndarray):
             at = _unpacked(keys, np.uint64).astype(np.int64) - word_starts[part]
             sums[:, at] += _unpacked(counts, np.uint64).reshape(len(names), -1)
         for name, values in zip(names, sums):
-            _save(folder, f"{name}-{part}", values)
+            _save(folder, f"{name}-{part}", _narrow(values))
         before = sums[-1]
         return pd.DataFrame([[part, *(int((before == k).sum()) for k in (1, 2, 3, 4)), int((before > 2).sum())]], columns=["part", "n1", "n2", "n3", "n4", "more"])
 
@@ -457,18 +457,18 @@ def score_texts(docs: DataFrame, model: NgramModel, text: str = "text") -> DataF
     10 ** (-score / n_tokens)."""
     new = "n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     rows, others, schema = replacing(docs, text, new)
-    models = docs.sparkSession.sparkContext.broadcast(model)
+    models = shipped(docs.sparkSession, model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for stream, lengths in _streams(batch.column(len(others)), CHUNK_TOKENS):
-                count, plain, chance = models.value.score(stream)
+                count, plain, chance = models().score(stream)
                 at = np.cumsum(lengths) - lengths
                 known = np.add.reduceat((count > 0).astype(np.int64), at)
                 found.append((lengths, known, np.add.reduceat(plain, at), np.add.reduceat(chance, at)))
             lengths, known, plain, chance = map(np.concatenate, zip(*found)) if found else [np.empty(0)] * 4
-            total = np.full(len(lengths), models.value.tokens)
+            total = np.full(len(lengths), models().tokens)
             columns = [*(pa.array(x, pa.int64()) for x in (lengths, known, total)), *(pa.array(x, pa.float64()) for x in (plain, chance))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], schema.names)
 

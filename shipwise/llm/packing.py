@@ -27,13 +27,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from shipwise.llm.work import stored
+from shipwise.llm.work import shipped, stored
 
 # Executors need not have this package: what runs there travels with the tasks.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Word encodings a worker remembers before it starts afresh.
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 400_000
 #: Groups that pieces are ranked in, per length; about 100,000 pieces each keeps a task small.
 PIECES_PER_GROUP = 100_000
 
@@ -67,11 +67,12 @@ class WordEncoder:
 
         self.source = tokenizer_json
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.merges = self.tokenizer.model
         self.known: dict[str, bytes] = {}
         self.words = re.compile(r"[ \n]*[^ \n]+|[ \n]+").findall
-        self.other_space = re.compile(r"[^\S \n]|[\x1c-\x1f\x85]").search
+        # Texts with other white space, or with the string of a special token, are encoded as a whole.
+        special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.undivided = re.compile("|".join([r"[^\S \n]", r"[\x1c-\x1f\x85]", *special])).search
 
     def __reduce__(self):
         return WordEncoder, (self.source,)
@@ -99,7 +100,7 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
-        if self.other_space(text):
+        if self.undivided(text):
             return self._encoded(text)
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
@@ -111,7 +112,7 @@ def _cut(encoders, end_id: int, most: int, keep_ids: bool):
     end = int(end_id).to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoders.value
+        encoder = encoders()
         for batch in batches:
             source, pieces, starts, lengths, sums, ids = [], [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
@@ -146,8 +147,8 @@ def cut_documents(
     empty and gives one piece, the end token."""
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("string"))
     fields = f"id {rows.schema['id'].dataType.simpleString()}, piece int, start bigint, length bigint, ids_crc32 bigint"
-    # A broadcast object lives as long as the worker process, and so do the words it remembers.
-    encoders = docs.sparkSession.sparkContext.broadcast(WordEncoder(tokenizer_json))
+    # The encoder lives as long as the worker process, and so do the words it remembers.
+    encoders = shipped(docs.sparkSession, WordEncoder(tokenizer_json))
     return rows.mapInArrow(_cut(encoders, end_id, most, keep_ids), fields + ", ids array<int>" * keep_ids)
 
 

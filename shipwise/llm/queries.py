@@ -21,6 +21,8 @@ from shipwise.llm.work import stored
 from shipwise.session import fresh_dir
 
 SEQUENCE_TOKENS = 1024
+#: Tokens are the only bound; pieces and attention cost count alike in the choice of a sequence.
+SEQUENCE = Capacity(tokens=SEQUENCE_TOKENS, weights=(1.0, 1.0, 1.0))
 #: The token that closes each document in a training sequence.
 END_OF_DOCUMENT = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -63,7 +65,7 @@ def sequences_of(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     """``docs`` packed into sequences; the tokenizer's folder defaults to TOKENIZER_DIR."""
     tokenizer = read_tokenizer(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     pieces = stored(cut_documents(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS), "pieces")
-    return pack(pieces, Capacity(tokens=SEQUENCE_TOKENS)).withColumnRenamed("id", "doc_id")
+    return pack(pieces, SEQUENCE).withColumnRenamed("id", "doc_id")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from typing import Any
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,6 +34,21 @@ def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def shipped(spark: SparkSession, value: Any) -> Callable[[], Any]:
+    """A function that gives tasks ``value``, a model for example.
+
+    The value travels with the code of its classes, so executors need not have
+    this package. Each worker opens it once."""
+    packed = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+    def opened() -> Any:
+        if not hasattr(packed, "opened"):
+            packed.opened = cloudpickle.loads(packed.value)
+        return packed.opened
+
+    return opened
+
+
 def replacing(df: DataFrame, text: str, new: str) -> tuple[DataFrame, list[str], StructType]:
     """Input and output of a task that turns one text column into new ones.
 

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import math
 import os
+import subprocess
+import sys
 from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
+from tokenizers import Tokenizer
 
 from shipwise.llm.language_id import identify_languages, learn_languages
+from shipwise.llm.licenses import Scanner
 from shipwise.llm.ngram_model import END, learn_ngrams, score_texts
 from shipwise.llm.packing import Capacity, WordEncoder, cut_documents, pack, plan_sequences, read_tokenizer
 from shipwise.llm.queries import document_languages
@@ -93,14 +98,30 @@ def tokenizer() -> str:
     return read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
-@pytest.mark.parametrize("text", ["It's a  test, don't.\t \n x", "é²., ⅧxⅧ. «a» 1,5.", " ", "a\x1cb !\x1c", "<|endoftext|> a", "Über straße, los."])
+@pytest.mark.parametrize("text", ["It's a  test, don't.\t \n x", "é²., ⅧxⅧ. «a» 1,5.", " ", "a\x1cb !\x1c", "<|endoftext|> a", "a <|endoftext|> b", "a.  <|endoftext|>. b", "Über straße, los."])
 def test_word_encoding_is_the_tokenizers(text):
     encoder = WordEncoder(tokenizer())
-    want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    want = Tokenizer.from_str(tokenizer()).encode(text, add_special_tokens=False).ids
     for _ in range(2):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want
 
 
+def test_models_open_without_the_package(spark, tmp_path):
+    """As on executors that have only the libraries."""
+    docs = spark.createDataFrame(LABELLED, SCHEMA)
+    scanner = Scanner([("MIT", "Permission is hereby granted, free of charge, to any person", "Permission")], {}, 1)
+    calls = {
+        "encode": (WordEncoder(tokenizer()), "some text"),
+        "predict": (learn_languages(docs), "the thing"),
+        "score": (learn_ngrams(docs, parts=2), np.array([END, END], np.uint64)),
+        "best": (scanner, "Permission is hereby granted"),
+    }
+    (tmp_path / "models").write_bytes(cloudpickle.dumps(calls))
+    code = "import pickle, sys; calls = pickle.load(open(sys.argv[1], 'rb')); [getattr(m, n)(x) for n, (m, x) in calls.items()]; assert 'shipwise' not in sys.modules; print(len(calls))"
+    done = subprocess.run([sys.executable, "-I", "-c", code, str(tmp_path / "models")], capture_output=True, text=True, cwd=tmp_path)
+    assert done.stdout.strip() == "4", done.stderr
+
+
 def test_sequences_hold_every_token_once(spark):
     docs = spark.createDataFrame([(i, "word " * (7 * i), "", "") for i in range(40)] + [(90, None, "", "")], SCHEMA)
     pieces = stored(cut_documents(docs, tokenizer(), 2, 64, keep_ids=True), "test-pieces")
