@@ -19,14 +19,13 @@ from __future__ import annotations
 import heapq
 import sys
 import zlib
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from decimal import Decimal
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,79 +42,119 @@ LEAST_DOCUMENTS = 3
 SCALE = 1_000_000_000
 #: Words of a source that are reported.
 TOP_TERMS = 200
-#: Counts that a task holds before it spills, about 200 bytes each.
-HELD_COUNTS = 400_000
-#: Merged words returned at once, and pairs of sources compared at once.
-BATCH_TERMS, BATCH_PAIRS = 20_000, 2_000_000
+#: Words that a task holds before it spills, about 50 bytes each.
+BLOCK_WORDS = 3_000_000
+#: Pairs of sources compared at once.
+BATCH_PAIRS = 2_000_000
 
 #: Letters of words are all but ASCII characters that are not letters; A-Z count as a-z.
 _LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)).lower()
-_RUN = pa.schema([("lang", pa.string()), ("term", pa.binary()), ("source", pa.string()), ("n", pa.int64()), ("docs", pa.int64())])
-
-
-def _runs(held: dict[tuple[str, str], tuple[Counter, Counter]], shards: int) -> pa.RecordBatch:
-    """All counts held, as one run for each shard, sorted by language and term."""
-    runs = defaultdict(list)
-    for (lang, source), (counts, docs) in held.items():
-        for term, n in counts.items():
-            runs[zlib.crc32(term) % shards].append((lang, term, source, n, docs[term]))
-    packed = []
-    for run in runs.values():
-        run.sort()
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, _RUN, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-            writer.write_batch(pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*run), _RUN)], schema=_RUN))
-        packed.append(sink.getvalue().to_pybytes())
-    return pa.RecordBatch.from_arrays([pa.array(runs, pa.int32()), pa.array(packed, pa.binary())], ["shard", "run"])
+_POSTING = pa.struct([("source", pa.string()), ("n", pa.int64()), ("docs", pa.int64())])
+_RUN = pa.schema([("key", pa.binary()), ("postings", pa.list_(_POSTING))])
+
+
+def _starts(*columns: np.ndarray) -> np.ndarray:
+    """Where a row differs from the one before in some column."""
+    return np.flatnonzero(np.concatenate([[True], np.any([c[1:] != c[:-1] for c in columns], axis=0)]))
+
+
+class Block:
+    """The words read since the last spill."""
+
+    def __init__(self):
+        self.words: list[pa.Array] = []
+        self.lengths: list[int] = []
+        self.groups: list[tuple[str, str]] = []
+        self.size = 0
+
+    def add(self, text: str, lang: str, source: str) -> None:
+        self.words.append(pa.array(text.encode("utf-8").translate(_LETTERS).split(), pa.binary()))
+        self.lengths.append(len(self.words[-1]))
+        self.groups.append((lang, source))
+        self.size += self.lengths[-1]
+
+    def runs(self, shards: int) -> pa.RecordBatch:
+        """All postings, as one run for each shard, sorted by term and language."""
+        words = pa.concat_arrays(self.words).dictionary_encode()
+        terms, n = words.dictionary.to_pylist(), len(words.dictionary)
+        groups = sorted(set(self.groups))
+        number = {group: i for i, group in enumerate(groups)}
+        group = np.array([number[g] for g in self.groups])
+        # How often each text has each of its terms, then the same for each group of texts.
+        text = np.repeat(np.arange(len(self.lengths)), self.lengths)
+        found, times = np.unique(text * n + words.indices.to_numpy(), return_counts=True)
+        found, at = np.unique(group[found // n] * n + found % n, return_inverse=True)
+        times, docs = np.bincount(at, times).astype(np.int64), np.bincount(at)
+
+        group, term = found // n, found % n
+        langs = sorted({lang for lang, _ in groups})
+        lang = np.array([langs.index(lang) for lang, _ in groups])[group]
+        place = np.empty(n, np.int64)
+        place[pc.sort_indices(words.dictionary).to_numpy()] = np.arange(n)
+        shard = np.fromiter(map(zlib.crc32, terms), np.int64, n)[term] % shards
+        order = np.lexsort((lang, place[term], shard))
+        group, term, lang, shard = group[order], term[order], lang[order], shard[order]
+        sources = pa.array([source for _, source in groups]).take(pa.array(group))
+        postings = pa.StructArray.from_arrays([sources, pa.array(times[order]), pa.array(docs[order])], fields=list(_POSTING))
+        keys = _starts(term, lang)
+        lists = pa.ListArray.from_arrays(pa.array([*keys, len(term)], pa.int32()), postings, type=_RUN.field("postings").type)
+        ending = [b"\0" + lang.encode("utf-8") for lang in langs]
+        whole = pa.RecordBatch.from_arrays([pa.array([terms[t] + ending[k] for t, k in zip(term[keys], lang[keys])], pa.binary()), lists], schema=_RUN)
+        cuts, packed = [*_starts(shard[keys]), len(keys)], []
+        for start, end in zip(cuts, cuts[1:]):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, _RUN, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                writer.write_batch(whole.slice(start, end - start))
+            packed.append(sink.getvalue().to_pybytes())
+        return pa.RecordBatch.from_arrays([pa.array(shard[keys][cuts[:-1]], pa.int32()), pa.array(packed, pa.binary())], ["shard", "run"])
 
 
 def _index(shards: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = defaultdict(lambda: (Counter(), Counter())), 0
+        block = Block()
         for batch in batches:
-            for text, *group in zip(*batch.columns):
-                terms = (text.as_py() or "").encode("utf-8").translate(_LETTERS).split()
-                counts, docs = held[tuple(x.as_py() for x in group)]
-                size -= len(counts)
-                counts.update(terms)
-                docs.update(set(terms))
-                size += len(counts)
-                if size >= HELD_COUNTS:
-                    yield _runs(held, shards)
-                    held.clear()
-                    size = 0
-        if size:
-            yield _runs(held, shards)
+            for row in zip(*batch.columns):
+                block.add(*(value.as_py() for value in row))
+                if block.size >= BLOCK_WORDS:
+                    yield block.runs(shards)
+                    block = Block()
+        if block.size:
+            yield block.runs(shards)
 
     return run
 
 
-def _entries(run: bytes) -> Iterator[tuple]:
-    with pa.ipc.open_stream(run) as reader:
-        for batch in reader:
-            yield from zip(*(column.to_pylist() for column in batch.columns))
-
-
 def _merge(least: int):
     """Merges the runs of a shard and returns the terms that enough texts have."""
-    names = ["lang", "term", "sources", "counts"]
-    kinds = [pa.string(), pa.string(), pa.list_(pa.string()), pa.list_(pa.int64())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = [_entries(blob.as_py()) for batch in batches for blob in batch.column(0)]
-        found = []
-        for (lang, term), entries in groupby(heapq.merge(*runs), itemgetter(0, 1)):
-            counts, docs = {}, 0
-            for _, _, source, n, texts in entries:
-                counts[source] = counts.get(source, 0) + n
-                docs += texts
-            if docs >= least:
-                found.append((lang, term.decode(), list(counts), list(counts.values())))
-            if len(found) == BATCH_TERMS:
-                yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*found), kinds)], names)
-                found = []
-        if found:
-            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*found), kinds)], names)
+        runs = [part for batch in batches for blob in batch.column(0) for part in pa.ipc.open_stream(blob.as_py())]
+        if not runs:
+            return
+        # Each key with its row among all rows of the runs.
+        rows = np.cumsum([0, *(part.num_rows for part in runs)])
+        keys, row = zip(*heapq.merge(*(zip(part.column(0).to_pylist(), range(first, first + part.num_rows)) for part, first in zip(runs, rows))))
+        keys = pa.array(keys, pa.binary())
+        new = np.concatenate([[True], pc.not_equal(keys[1:], keys[:-1]).to_numpy(zero_copy_only=False)])
+        postings = pa.concat_arrays([part.column(1) for part in runs])
+        offsets, row = postings.offsets.to_numpy(), np.array(row)
+        start, times = offsets[row], offsets[row + 1] - offsets[row]
+        at = np.arange(times.sum()) + np.repeat(start - np.cumsum(times) + times, times)
+        flat = postings.values
+        sources = flat.field("source").dictionary_encode()
+        n = len(sources.dictionary)
+        found, at_found = np.unique(np.repeat(np.cumsum(new) - 1, times) * n + sources.indices.to_numpy()[at], return_inverse=True)
+        counts = np.bincount(at_found, flat.field("n").to_numpy()[at]).astype(np.int64)
+        docs = np.bincount(np.repeat(np.cumsum(new) - 1, times), flat.field("docs").to_numpy()[at])
+        kept = (docs >= least)[found // n]
+        found, counts = found[kept], counts[kept]
+        if not len(found):
+            return
+        starts = _starts(found // n)
+        terms, langs = zip(*(key.decode("utf-8").split("\0", 1) for key in keys.take(pa.array(np.flatnonzero(new)[found[starts] // n])).to_pylist()))
+        bounds = pa.array([*starts, len(found)], pa.int32())
+        lists = [pa.ListArray.from_arrays(bounds, values) for values in (sources.dictionary.take(pa.array(found % n)), pa.array(counts))]
+        yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(terms, pa.string()), *lists], ["lang", "term", "sources", "counts"])
 
     return run
 

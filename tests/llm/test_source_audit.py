@@ -46,7 +46,7 @@ def made_up_rows() -> list[tuple]:
 
 
 def test_audit_matches_loops(spark, monkeypatch):
-    monkeypatch.setattr(source_audit, "HELD_COUNTS", 100)  # many runs to merge
+    monkeypatch.setattr(source_audit, "BLOCK_WORDS", 300)  # many runs to merge
     monkeypatch.setattr(source_audit, "BATCH_PAIRS", 50)
     rows = made_up_rows()
     docs = spark.createDataFrame([(*row, "extra") for row in rows], "text string, lang string, source string, term string").repartition(5)
