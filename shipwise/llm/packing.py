@@ -33,7 +33,7 @@ from shipwise.llm.work import shipped, stored
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Word encodings a worker remembers before it starts afresh.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 900_000
 #: Groups that pieces are ranked in, per length; about 100,000 pieces each keeps a task small.
 PIECES_PER_GROUP = 100_000
 
@@ -71,8 +71,8 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
         self.words = re.compile(r"[ \n]*[^ \n]+|[ \n]+").findall
         # Texts with other white space, or with the string of a special token, are encoded as a whole.
-        special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.undivided = re.compile("|".join([r"[^\S \n]", r"[\x1c-\x1f\x85]", *special])).search
+        self.other_space = re.compile(r"[^\S \n]|[\x1c-\x1f\x85]").search
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
 
     def __reduce__(self):
         return WordEncoder, (self.source,)
@@ -100,7 +100,7 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
-        if self.undivided(text):
+        if self.other_space(text) or any(token in text for token in self.special):
             return self._encoded(text)
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
