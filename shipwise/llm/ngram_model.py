@@ -313,7 +313,7 @@ def _summary(part: int, counts: np.ndarray) -> tuple[int, bytes, bytes]:
 
 
 def _write_triples(model: NgramModel):
-    """Writes a range of triples; returns for the pairs that end them how many different words come before, and a summary as part -1."""
+    """Writes a range of triples; returns for the pairs that end them, by their places, how many different words come before, and a summary as part -1."""
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         part = int(rows["part"].iloc[0])
@@ -322,7 +322,10 @@ def _write_triples(model: NgramModel):
         _save(model.folder, f"triple_count-{part}", _narrow(counts))
         first = model.column("pair").part(part)[(triples >> model.word_bits).astype(np.int64) - model.pair_starts[part]]
         last = triples & ((np.uint64(1) << model.word_bits) - np.uint64(1))
-        found = _by_range(*np.unique((first << np.uint64(32)) | last, return_counts=True), model.pair_range)
+        pairs, different = np.unique((first << np.uint64(32)) | last, return_counts=True)
+        # Places lie closer together than keys, and so take half the space.
+        places = model.column("pair").find(pairs, model.pair_range(pairs)).astype(np.uint64)
+        found = _by_range(places, different, lambda places: np.searchsorted(model.pair_starts, places.astype(np.int64), side="right") - 1)
         return pd.DataFrame([*found, _summary(part, counts)], columns=["part", "keys", "counts"])
 
     return run
@@ -338,7 +341,7 @@ def _write_pair_statistics(model: NgramModel):
         # Nothing comes before the start of a text: its pairs keep their own counts.
         counts = np.where(first == end, occurs, 0).astype(np.uint32)
         for keys, different in zip(rows["keys"], rows["counts"]):
-            counts[np.searchsorted(pairs, _unpacked(keys, np.uint64))] += _unpacked(different, np.uint32)
+            counts[_unpacked(keys, np.uint64).astype(np.int64) - model.pair_starts[part]] += _unpacked(different, np.uint32)
         _save(model.folder, f"pair_before-{part}", _narrow(counts))
         left = np.zeros(len(pairs))
         if model.triple_starts[part + 1] > model.triple_starts[part]:
