@@ -15,6 +15,7 @@ pieces themselves stay on the executors and find their places by their rank.
 from __future__ import annotations
 
 import re
+import struct
 import sys
 import zlib
 from collections.abc import Iterator
@@ -33,7 +34,7 @@ from shipwise.llm.work import shipped, stored
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Word encodings a worker remembers before it starts afresh.
-CACHED_WORDS = 900_000
+CACHED_WORDS = 600_000
 #: Groups that pieces are ranked in, per length; about 100,000 pieces each keeps a task small.
 PIECES_PER_GROUP = 100_000
 
@@ -41,6 +42,7 @@ PIECES_PER_GROUP = 100_000
 # Byte-level BPE writes each byte as a printable character: itself where it is one, else the next from 256 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _BYTE_SYMBOLS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_SPACE = chr(_BYTE_SYMBOLS[ord(" ")])
 
 
 @dataclass(frozen=True)
@@ -79,8 +81,9 @@ class WordEncoder:
 
     def _encoded(self, text: str) -> bytes:
         if text.isalpha() or (text[:1] == " " and text[1:].isalpha()):  # one word: only the merges are left to do
-            symbols = text.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
-            return np.array([token.id for token in self.merges.tokenize(symbols)], "<u4").tobytes()
+            symbols = text.replace(" ", _SPACE) if text.isascii() else text.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
+            ids = [token.id for token in self.merges.tokenize(symbols)]
+            return struct.pack(f"<{len(ids)}I", *ids)
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _word(self, word: str) -> bytes:
