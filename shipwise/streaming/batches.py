@@ -46,12 +46,10 @@ def commits(spark: SparkSession, out_dir: str) -> list[tuple[int, str]]:
     return sorted((r["batch_id"], r["attempt"]) for r in rows)
 
 
-def read_part(spark: SparkSession, out_dir: str, part: str, schema: str, latest_only: bool = False) -> DataFrame:
-    """One output over all committed micro-batches (or the latest one), with
-    a ``batch_id`` column, read as a single scan."""
+def read_part(spark: SparkSession, out_dir: str, part: str, schema: str) -> DataFrame:
+    """One output over all committed micro-batches, with a ``batch_id``
+    column, read as a single scan."""
     done = commits(spark, out_dir)
-    if latest_only:
-        done = done[-1:]
     if not done:
         return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("bigint"))
     paths = [f"{out_dir}/{part}/batch_id={b}/attempt={a}" for b, a in done]
@@ -60,3 +58,10 @@ def read_part(spark: SparkSession, out_dir: str, part: str, schema: str, latest_
         .parquet(*paths)
         .withColumn("batch_id", F.regexp_extract(F.input_file_name(), r"batch_id=([0-9]+)", 1).cast("bigint"))
     )
+
+
+def read_latest(spark: SparkSession, out_dir: str, part: str, schema: str, key: str) -> DataFrame:
+    """An output whose micro-batches replace rows by ``key``: the latest row of each key."""
+    rows = read_part(spark, out_dir, part, schema)
+    latest = rows.groupBy(key).agg(F.max_by(F.struct(*rows.columns), "batch_id").alias("row"))
+    return latest.select("row.*").drop("batch_id")

@@ -1,11 +1,11 @@
 """Streaming customer-state report over the order feed.
 
-Orders stream in (late rows included); their line, payment and review rollups
-come from tables that are read whole, aggregated on ``order_id`` and written
-once before the stream starts, so every micro-batch joins its new orders to
-compact, pre-aggregated tables instead of re-aggregating the raw ones. The
-per-state aggregate is additive, so its state is one row per state, and each
-micro-batch commits a new version of the whole (small) report table.
+Orders stream in (late rows included); what their lines, payments and reviews
+add up to is written once before the stream starts, as one table with a row
+per order, so that every micro-batch looks its orders up in a single join. The
+per-state aggregate is additive, so its state is one row per state. Each
+micro-batch writes only the states that it changes; the report holds the
+latest row of each.
 """
 
 from __future__ import annotations
@@ -16,22 +16,19 @@ from pyspark.sql.streaming import StreamingQuery
 from shipwise.functions.timing import is_bad_review
 from shipwise.operators import facts as fx
 from shipwise.operators import reports as rp
-from shipwise.streaming.batches import read_part, write_batch
+from shipwise.streaming.batches import read_latest, write_batch
 
 
 def static_rollups(
     spark: SparkSession, items: DataFrame, payments: DataFrame, reviews: DataFrame, customers: DataFrame, out_dir: str
 ) -> dict[str, DataFrame]:
-    """Writes the per-order rollups and the customer states once and returns
-    them read back."""
-    parts = {
-        "items": fx.item_rollup(items),
-        "payments": fx.payment_rollup(payments),
-        "reviews": fx.review_rollup(reviews),
-        "customers": customers.select("customer_id", "customer_state"),
-    }
+    """Writes one table of all that is known per order and one of the
+    customers' states, and returns them read back."""
+    per_order = fx.item_rollup(items)
+    for other in (fx.payment_rollup(payments), fx.review_rollup(reviews)):
+        per_order = per_order.join(other, "order_id", "full_outer")
     out = {}
-    for name, df in parts.items():
+    for name, df in {"orders": per_order, "customers": customers.select("customer_id", "customer_state")}.items():
         df.write.parquet(f"{out_dir}/{name}")
         out[name] = spark.read.parquet(f"{out_dir}/{name}")
     return out
@@ -45,9 +42,7 @@ def streaming_facts(orders: DataFrame, rollups: dict[str, DataFrame]) -> DataFra
         )
     )
     return (
-        base.join(rollups["items"], "order_id", "left")
-        .join(rollups["payments"], "order_id", "left")
-        .join(rollups["reviews"], "order_id", "left")
+        base.join(rollups["orders"], "order_id", "left")
         .join(rollups["customers"], "customer_id", "left")
         .withColumn("bad_review", is_bad_review("review_score"))
     )
@@ -57,14 +52,14 @@ def run_state_report(
     orders_stream: DataFrame, rollups: dict[str, DataFrame], report_dir: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Keeps the report under ``report_dir`` equal to the state metrics of all
-    orders so far; :func:`read_state_report` gives its current version."""
+    orders so far; :func:`read_state_report` gives its current rows."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.sparkSession, report_dir, batch_id, {"report": batch})
 
     q = (
         rp.state_metrics(streaming_facts(orders_stream, rollups))
-        .writeStream.outputMode("complete")
+        .writeStream.outputMode("update")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
     )
@@ -84,5 +79,5 @@ REPORT_SCHEMA = (
 
 
 def read_state_report(spark: SparkSession, report_dir: str) -> DataFrame:
-    """The current state report: the latest committed micro-batch's output."""
-    return read_part(spark, report_dir, "report", REPORT_SCHEMA, latest_only=True).drop("batch_id")
+    """The current state report: each state's latest row."""
+    return read_latest(spark, report_dir, "report", REPORT_SCHEMA, "customer_state")

@@ -1,10 +1,7 @@
 """Structured Streaming jobs over the scoring-request feed.
 
-Requests arrive in ``received_at`` order; a repeated delivery is an identical
-copy of the first, so de-duplication keys on (request_id, received_at) under a
-watermark on ``received_at``: the de-duplication state for a request is
-dropped once the watermark passes it, and the state stays bounded however long
-the stream runs. Outputs are written per micro-batch and committed once
+A request may be delivered more than once, and late; it counts once, by its
+request id. Outputs are written per micro-batch and committed once
 (``shipwise.streaming.batches``), so a restart from the checkpoint neither
 loses nor repeats results and nothing written earlier is overwritten.
 """
@@ -16,7 +13,7 @@ import time
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,7 +23,7 @@ from shipwise.operators import regressor as rg
 from shipwise.operators import scoring as sc
 from shipwise.plans.store import exists, is_folder
 from shipwise.sources.tables import SCHEMAS
-from shipwise.streaming.batches import is_committed, read_part, write_batch
+from shipwise.streaming.batches import is_committed, read_latest, read_part, write_batch
 
 log = logging.getLogger(__name__)
 
@@ -105,7 +102,7 @@ def _batch_writer(out_dir: str, model_for_batch: Callable[[], rg.NetworkModel]):
         validated = sc.validated_for_scoring(batch).persist()
         try:
             if validated.isEmpty():
-                return  # e.g. a batch run only to advance the watermark
+                return  # e.g. a batch of repeated deliveries only
             model = model_for_batch()
             predictions, rejects = sc.split_scored(validated, model)
             write_batch(spark, out_dir, batch_id, {"predictions": predictions, "rejects": rejects})
@@ -245,10 +242,4 @@ def run_hourly_volume(stream: DataFrame, out_dir: str, checkpoint: str, availabl
 def read_hourly_volume(spark: SparkSession, out_dir: str) -> DataFrame:
     """Each hour's latest counts over the committed micro-batches."""
     schema = "hour timestamp_ntz, n_requests bigint, n_valid bigint, n_late bigint"
-    latest = Window.partitionBy("hour").orderBy(F.desc("batch_id"))
-    return (
-        read_part(spark, out_dir, "updates", schema)
-        .withColumn("_rn", F.row_number().over(latest))
-        .filter(F.col("_rn") == 1)
-        .select("hour", "n_requests", "n_valid", "n_late")
-    )
+    return read_latest(spark, out_dir, "updates", schema, "hour")

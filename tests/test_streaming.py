@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pandas as pd
 import pyarrow as pa
@@ -13,6 +14,7 @@ from shipwise.operators import regressor as rg
 from shipwise.plans import delivery_model as dm
 from shipwise.plans import operations as ops
 from shipwise.plans import requests as rq
+from shipwise.plans import streams
 from shipwise.sources.tables import Tables
 from shipwise.streaming import orders as so
 from shipwise.streaming import requests as sr
@@ -139,3 +141,51 @@ def test_a_folder_table_in_many_files_loses_nothing(spark, odd, tmp_path):
     sr.run_hourly_volume(sr.table_stream(spark, str(tmp_path / "tables"), "score_requests", 1), hours, str(tmp_path / "ck-hours"))
     counted = sr.read_hourly_volume(spark, hours).selectExpr("sum(n_requests)").first()[0]
     assert counted == requests.filter("sent_at is not null").select("request_id").distinct().count()
+
+
+def test_a_running_stream_switches_its_model(spark, sf01, tmp_path):
+    dm.trained_model(spark, sf01)
+    dm.train(spark, sf01, name="2layer", epochs=1)
+    land, out, control = (str(tmp_path / name) for name in ("land", "out", "control"))
+    requests = _requests(sf01)
+    half = requests.num_rows // 2
+    _land(requests.slice(0, half), land, "part-0.parquet")
+    _land(requests.slice(half), land, "part-1.parquet")
+    os.utime(f"{land}/part-0.parquet", (0, 0))  # read first
+    switch = sr.ModelSwitch(spark, {n: dm.run_path(spark, sf01, n) for n in ("default", "2layer")}, ("default",), control)
+
+    def asked_during_the_first_batch() -> rg.NetworkModel:
+        model = switch()
+        if model.name == "default":
+            sr.request_switch(spark, control, "2layer")
+        return model
+
+    sr.run_scoring(sr.table_stream(spark, land, "score_requests", 1), out, str(tmp_path / "ck"), asked_during_the_first_batch)
+    scored = sr.read_output(spark, out, "predictions", sr.PREDICTION_SCHEMA).toPandas().set_index("request_id").model_name
+    first = set(requests.slice(0, half)["request_id"].to_pylist())
+    assert set(scored[scored.index.isin(first)]) == {"default"}
+    assert set(scored[~scored.index.isin(first)]) == {"2layer"}
+
+
+def test_jobs_go_on_where_they_stopped(spark, sf001, tmp_path):
+    """Called twice with the same folder, the second time after more files have arrived."""
+    tables = tmp_path / "tables"
+    tables.mkdir()
+    for name in ("order_items", "order_payments", "order_reviews", "customers"):
+        shutil.copy(f"{sf001}/{name}.parquet", tables)
+    jobs = {
+        "request_id": streams.dedupe_request_stream,
+        "hour": streams.hourly_request_volume,
+        "customer_state": streams.stream_state_metrics,
+    }
+    for half in (0, 1):
+        for name in ("score_requests", "shop_orders"):
+            rows = pq.read_table(f"{sf001}/{name}.parquet")
+            middle = rows.num_rows // 2
+            _land(rows.slice(middle * half, middle if half == 0 else None), str(tables / f"{name}.parquet"), f"part-{half}.parquet")
+        got = {key: job(spark, str(tables), str(tmp_path / key)).toPandas() for key, job in jobs.items()}
+    for key, job in jobs.items():
+        want = job(spark, sf001).toPandas()
+        assert got[key][key].is_unique
+        a, b = (x.sort_values(key).reset_index(drop=True) for x in (got[key], want))
+        pd.testing.assert_frame_equal(a, b, check_exact=False, rtol=1e-12)
