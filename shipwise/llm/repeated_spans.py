@@ -112,6 +112,8 @@ def remove_repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     # One row per task and span is shuffled here, however often a passage repeats.
     place = F.struct("id", "first")
     again = spans.groupBy("span").agg(F.min(place).alias("kept"), F.count(F.lit(1)).alias("n")).filter("n > 1").select("span", "kept")
+    # Stored, so that the join can split the rows of a very frequent span.
+    again = stored(again, "repeated-runs")
     later = spans.join(again, "span").filter(place != F.col("kept"))
     later = stored(later.groupBy("id").agg(F.collect_set(F.struct("first", "size")).alias("repeated")), "repeated-spans")
 

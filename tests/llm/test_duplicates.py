@@ -129,6 +129,35 @@ def test_repeated_passage_stays_once(spark):
     assert found[7]["text"] == ""
 
 
+def brute_repeats(docs):
+    """The sentences of each document that lie in a later occurrence of a run, by trying every run."""
+    places = {}
+    for i, text in docs:
+        words = [tuple(s.lower().split()) for s in sentences(text or "")]
+        enough = lambda a, b: b - a >= 3 and sum(map(len, words[a:b])) >= 12
+        for a, b in itertools.combinations(range(len(words) + 1), 2):
+            shortest = enough(a, b) and not (enough(a, b - 1) and enough(a + 1, b))
+            if shortest or (b - a < 3 and sum(map(len, words[a:b])) >= 40):
+                places.setdefault(tuple(words[a:b]), []).append((i, a, b))
+    gone = {i: set() for i, _ in docs}
+    for found in places.values():
+        for i, a, b in sorted(found)[1:]:
+            gone[i] |= set(range(a, b))
+    return gone
+
+
+def test_repeated_passages_match_brute_force(spark):
+    rng = random.Random(5)
+    pool = [" ".join(rng.choices("ab Cd é0 x,y zz".split(), k=rng.choice([1, 3, 5, 8, 45]))) + rng.choice([". ", "! ", "\n"]) for _ in range(12)]
+    docs = [(i, "".join(rng.choices(pool, k=rng.choice([2, 5, 12])))) for i in range(90)] + [(90, None), (91, ""), (92, "...")]
+    want = brute_repeats(docs)
+    assert 100 < sum(map(len, want.values())) < sum(len(sentences(t or "")) for _, t in docs)
+    for r in remove_repeated_spans(spark.createDataFrame(docs, "doc_id bigint, text string")).collect():
+        whole, gone = dict(docs)[r["doc_id"]], want[r["doc_id"]]
+        assert r["n_removed"] == len(gone)
+        assert r["text"] == ("".join(s for i, s in enumerate(sentences(whole)) if i not in gone).rstrip("\n") if gone else whole)
+
+
 @pytest.mark.parametrize("text", ["", "a", "a. b", "\n\na.b! ?\n c..  ", "..."])
 def test_sentences_join_to_the_text(text):
     assert "".join(sentences(text)) == text
