@@ -70,21 +70,43 @@ def forward(vec: np.ndarray, sizes: list[int], x: np.ndarray) -> tuple[np.ndarra
     return h[:, 0], acts
 
 
+def _gradient_into(layers: list, grads: list, x: np.ndarray, y: np.ndarray) -> float:
+    """Writes the gradient of a batch's mean squared error into ``grads`` and
+    returns the error summed over its rows. No single row's result leaves this
+    function, so BLAS may sum in any order."""
+    acts = [x]
+    for i, (w, b) in enumerate(layers):
+        z = acts[-1] @ w.T
+        z += b
+        acts.append(np.maximum(z, 0.0, out=z) if i < len(layers) - 1 else z)
+    off = acts.pop() - y[:, None]
+    delta = (2.0 / len(y)) * off
+    for i in range(len(layers) - 1, -1, -1):
+        grad_w, grad_b = grads[i]
+        np.matmul(delta.T, acts[i], out=grad_w)
+        np.add.reduce(delta, axis=0, out=grad_b)
+        if i > 0:
+            delta = delta @ layers[i][0]
+            delta *= acts[i] > 0
+    return float(np.vdot(off, off))
+
+
 def mse_gradient(vec: np.ndarray, sizes: list[int], x: np.ndarray, y: np.ndarray) -> tuple[float, np.ndarray]:
     """Mean squared error of a batch and its gradient for every parameter."""
-    out, acts = forward(vec, sizes, x)
-    n = x.shape[0]
-    delta = (2.0 / n) * (out - y)[:, None]
+    g = np.empty_like(vec)
+    return _gradient_into(unpack(vec, sizes), unpack(g, sizes), x, y) / len(y), g
+
+
+def squared_error(vec: np.ndarray, sizes: list[int], x: np.ndarray, y: np.ndarray) -> float:
+    """Squared error summed over all rows."""
+    h = x
     layers = unpack(vec, sizes)
-    grads: list[np.ndarray] = []
-    for i in range(len(layers) - 1, -1, -1):
-        w, _ = layers[i]
-        grads.append(delta.sum(axis=0))
-        grads.append((delta.T @ acts[i]).ravel())
-        if i > 0:
-            delta = (delta @ w) * (acts[i] > 0)
-    grads.reverse()
-    return float(np.mean((out - y) ** 2)), np.concatenate(grads)
+    for i, (w, b) in enumerate(layers):
+        h = h @ w.T + b
+        if i < len(layers) - 1:
+            np.maximum(h, 0.0, out=h)
+    off = h[:, 0] - y
+    return float(np.vdot(off, off))
 
 
 def adam_epoch(
@@ -104,17 +126,23 @@ def adam_epoch(
     (batch loss x batch rows), taken while the weights move."""
     b1, b2 = ADAM_BETAS
     vec, m, v = vec.copy(), m.copy(), v.copy()
+    g, change = np.empty_like(vec), np.empty_like(vec)
+    layers, grads = unpack(vec, sizes), unpack(g, sizes)  # views, so they follow every step
+    x, y = x[order], y[order]
     loss_sum = 0.0
     for start in range(0, len(order), batch_size):
-        idx = order[start : start + batch_size]
-        loss, g = mse_gradient(vec, sizes, x[idx], y[idx])
-        loss_sum += loss * len(idx)
+        loss_sum += _gradient_into(layers, grads, x[start : start + batch_size], y[start : start + batch_size])
         step += 1
-        m = b1 * m + (1 - b1) * g
-        v = b2 * v + (1 - b2) * g * g
-        m_hat = m / (1 - b1**step)
-        v_hat = v / (1 - b2**step)
-        vec = vec - lr * m_hat / (np.sqrt(v_hat) + ADAM_EPS)
+        m *= b1
+        m += np.multiply(g, 1 - b1, out=change)
+        v *= b2
+        g *= g
+        v += np.multiply(g, 1 - b2, out=change)
+        np.sqrt(np.divide(v, 1 - b2**step, out=change), out=change)
+        change += ADAM_EPS
+        np.divide(m, change, out=change)
+        change *= lr / (1 - b1**step)
+        vec -= change
     return vec, m, v, step, loss_sum
 
 

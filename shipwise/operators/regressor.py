@@ -1,15 +1,14 @@
 """Delivery-days regressor: data-parallel training on Spark, saving, loading
 and scoring.
 
-Training rows are assigned to shards by a hash of the order key and hash
-partitioned on the shard once; the partitioned rows are persisted, so no epoch
-shuffles them again. Each epoch sends out the parameters and Adam moments
-(a few thousand numbers), runs one seeded pass of mini-batch Adam per shard
-inside ``mapInPandas``, and averages the shard results weighted by rows. The
-number of shards is a parameter and the same for every input size. A task
-takes its rows one Arrow batch after the other, so its memory does not grow
-with the shard. Validation loss is one more aggregate per epoch. Only
-parameters ever reach the driver.
+Training rows are assigned to shards by a hash of the order key, one partition
+for each shard, and packed into blocks of numbers. The blocks are persisted, so
+an epoch neither shuffles rows nor converts them again. Each epoch is one Spark
+job: it sends out the parameters and Adam moments (a few thousand numbers),
+takes their loss on the shard's validation rows, runs one seeded pass of
+mini-batch Adam over its training rows, and averages the shard results weighted
+by rows. The number of shards grows with the rows, so that a task's time and
+memory do not. Only parameters and losses ever reach the driver.
 """
 
 from __future__ import annotations
@@ -22,8 +21,9 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,8 +34,10 @@ from shipwise.operators.preprocessing import PreparedState, load_state, save_sta
 # The network kernels travel to Python workers by value.
 cloudpickle.register_pickle_by_value(sys.modules[nn.__name__])
 
-# Shards trained side by side in every epoch. One is plain sequential Adam.
-SHARDS = 8
+# Training rows of a shard, and the fewest and most shards trained side by side
+# in every epoch. One shard is plain sequential Adam. The upper bound keeps the
+# averaging of their parameters small.
+SHARD_ROWS, LEAST_SHARDS, MOST_SHARDS = 50_000, 8, 1_000
 
 
 @dataclass
@@ -92,66 +94,67 @@ def load_model(spark: SparkSession, path: str) -> NetworkModel:
 # --------------------------------------------------------------- training
 
 
-def _shard_rows(train: DataFrame, n_shards: int) -> DataFrame:
-    return (
-        train.select("order_id", "features", F.col("delivery_days").alias("y"))
-        .withColumn("shard", F.pmod(F.xxhash64(F.lit("shard"), "order_id"), F.lit(n_shards)).cast("int"))
-        .repartition(n_shards, "shard")
-        .sortWithinPartitions("shard", "order_id")
-    )
+def shard_count(n_train: int) -> int:
+    """Shards for a number of training rows, whatever the cluster."""
+    return min(MOST_SHARDS, max(LEAST_SHARDS, math.ceil(n_train / SHARD_ROWS)))
+
 
+def _pack_fn():
+    """Rows of one shard as blocks of float64: inputs row by row, and labels."""
 
-def _epoch_fn(params: np.ndarray, m: np.ndarray, v: np.ndarray, step: int, sizes, lr, batch_size, seed, epoch):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        states, rngs, totals = {}, {}, {}
-        for pdf in batches:
-            for shard, part in pdf.groupby("shard", sort=True):
-                x = np.stack(part["features"].to_numpy()).astype(np.float64)
-                y = part["y"].to_numpy(dtype=np.float64)
-                rng = rngs.setdefault(shard, np.random.default_rng([seed, epoch, int(shard)]))
-                state = states.get(shard, (params, m, v, step))
-                *state, loss_sum = nn.adam_epoch(*state, sizes, x, y, rng.permutation(len(y)), lr, batch_size)
-                n, loss_before = totals.get(shard, (0, 0.0))
-                states[shard], totals[shard] = state, (n + len(y), loss_before + loss_sum)
-        for shard, (p2, m2, v2, s2) in states.items():
-            n, loss_sum = totals[shard]
-            yield pd.DataFrame(
-                {
-                    "shard": [int(shard)],
-                    "n": [n],
-                    "loss_sum": [loss_sum],
-                    "steps": [s2 - step],
-                    "state": [np.concatenate([p2, m2, v2])],
-                }
-            )
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n_train = batch.column("held_out").to_pylist().count(False)
+            for part in (batch.slice(0, n_train), batch.slice(n_train)):
+                if len(part):
+                    x, y = (c.to_numpy(zero_copy_only=False).astype(np.float64) for c in (part.column("features").flatten(), part.column("y")))
+                    columns = [part.column("shard")[:1], part.column("held_out")[:1], pa.array([x.tobytes()]), pa.array([y.tobytes()])]
+                    yield pa.RecordBatch.from_arrays(columns, ["shard", "held_out", "x", "y"])
 
     return run
 
 
-def _mse_fn(params: np.ndarray, sizes):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sq, n = 0.0, 0
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = np.stack(pdf["features"].to_numpy()).astype(np.float64)
-            out, _ = nn.forward(params, sizes, x)
-            sq += float(np.sum((out - pdf["y"].to_numpy(dtype=np.float64)) ** 2))
-            n += len(pdf)
-        yield pd.DataFrame({"sq": [sq], "n": [n]})
+def _join_fn(n_inputs: int):
+    """The blocks of one shard as (shard, training inputs, labels, validation inputs, labels)."""
+
+    def run(blocks: Iterator[Row]) -> Iterator[tuple]:
+        blocks = list(blocks)
+        if blocks:
+            rows = []
+            for held_out in (False, True):
+                x, y = (np.frombuffer(b"".join(b[c] for b in blocks if b["held_out"] == held_out)) for c in "xy")
+                rows += [x.reshape(len(y), n_inputs), y]
+            yield blocks[0]["shard"], *rows
 
     return run
 
 
-_EPOCH_SCHEMA = "shard int, n long, loss_sum double, steps long, state array<double>"
+def _shards(prepared: DataFrame, n_shards: int) -> RDD:
+    """Training and validation rows as arrays, one partition and element for each shard."""
+    rows = prepared.filter(F.col("split").isin("train", "validation")).select(
+        F.pmod(F.xxhash64(F.lit("shard"), "order_id"), F.lit(n_shards)).cast("int").alias("shard"),
+        (F.col("split") == "validation").alias("held_out"),
+        "order_id",
+        "features",
+        F.col("delivery_days").alias("y"),
+    )
+    placed = rows.repartitionById(n_shards, "shard").sortWithinPartitions("held_out", "order_id")
+    return placed.mapInArrow(_pack_fn(), "shard int, held_out boolean, x binary, y binary").rdd.mapPartitions(_join_fn(len(FEATURES)))
 
 
-def _average(results: DataFrame) -> tuple[np.ndarray, int, float, int]:
-    """Row-weighted average of shard states; also rows, loss sum and steps."""
-    rows = sorted(results.collect(), key=lambda r: r["shard"])
-    n = sum(r["n"] for r in rows)
-    average = sum(np.asarray(r["state"]) * (r["n"] / n) for r in rows)
-    return average, n, sum(r["loss_sum"] for r in rows), max(r["steps"] for r in rows)
+def _epoch_fn(params: np.ndarray, m: np.ndarray, v: np.ndarray, step: int, sizes, lr, batch_size, seed, epoch, learn: bool):
+    """Validation loss of ``params`` over one shard and, if it is to ``learn``, an epoch of training from them."""
+
+    def run(rows: tuple) -> dict:
+        shard, x, y, x_val, y_val = rows
+        found = {"shard": shard, "n_val": len(y_val), "val_sum": nn.squared_error(params, sizes, x_val, y_val)}
+        if learn:
+            order = np.random.default_rng([seed, epoch, shard]).permutation(len(y))
+            *state, after, loss_sum = nn.adam_epoch(params, m, v, step, sizes, x, y, order, lr, batch_size)
+            found |= {"n": len(y), "loss_sum": loss_sum, "steps": after - step, "state": np.concatenate(state)}
+        return found
+
+    return run
 
 
 def stop_after(losses: list[tuple[float, float]], patience: int | None) -> int | None:
@@ -168,13 +171,6 @@ def stop_after(losses: list[tuple[float, float]], patience: int | None) -> int |
     return None
 
 
-def mse(rows: DataFrame, params: np.ndarray, sizes: list[int]) -> float:
-    """Row-weighted mean squared error with frozen weights; 0 when empty."""
-    out = rows.mapInPandas(_mse_fn(params, sizes), "sq double, n long").agg(F.sum("sq").alias("sq"), F.sum("n").alias("n"))
-    r = out.collect()[0]
-    return float(r["sq"] / r["n"]) if r["n"] else 0.0
-
-
 def fit(
     prepared: DataFrame,
     state: PreparedState,
@@ -185,7 +181,7 @@ def fit(
     epochs: int = 150,
     patience: int | None = 3,
     seed: int = 42,
-    n_shards: int = SHARDS,
+    n_shards: int | None = None,
     name: str = "default",
 ) -> NetworkModel:
     """Trains on the ``train`` split and keeps the weights of the epoch with
@@ -193,44 +189,47 @@ def fit(
     epochs whose validation loss exceeds their training loss. The output bias
     starts at the mean train label, so training sets out from the constant
     prediction it has to beat."""
-    train = prepared.filter(F.col("split") == "train")
-    mean_label = train.agg(F.avg("delivery_days")).first()[0]
-    if mean_label is None:
+    labels = prepared.filter(F.col("split") == "train").agg(F.avg("delivery_days").alias("mean"), F.count(F.lit(1)).alias("n")).first()
+    if labels["mean"] is None:
         raise ValueError("no training rows")
-    val = prepared.filter(F.col("split") == "validation").select("features", F.col("delivery_days").alias("y"))
-    shards = _shard_rows(train, n_shards).persist(StorageLevel.MEMORY_AND_DISK)
-    val = val.persist(StorageLevel.MEMORY_AND_DISK)
+    shards = _shards(prepared, n_shards or shard_count(labels["n"])).persist(StorageLevel.MEMORY_AND_DISK)
 
     sizes = nn.layer_sizes(len(FEATURES), hidden_dim, num_hidden)
     size = nn.n_params(sizes)
     params = nn.init_params(sizes, seed)
-    params[-1] = mean_label
+    params[-1] = labels["mean"]
     m = np.zeros(size)
     v = np.zeros(size)
     step = 0
     best_val, best = math.inf, params.copy()
     history: list[dict] = []
     losses: list[tuple[float, float]] = []
+    train_loss = None
     try:
-        for epoch in range(1, epochs + 1):
-            results = shards.mapInPandas(_epoch_fn(params, m, v, step, sizes, lr, batch_size, seed, epoch), _EPOCH_SCHEMA)
-            avg, n, loss_sum, steps = _average(results)
-            params, m, v = avg[:size], avg[size : 2 * size], avg[2 * size :]
-            step += steps
-            train_loss = loss_sum / n
-            val_loss = mse(val, params, sizes)
-            history.append({"epoch": epoch, "train_loss": train_loss, "val_loss": val_loss, "is_best": False})
-            if val_loss < best_val:
-                best_val, best = val_loss, params.copy()
-                for h in history:
-                    h["is_best"] = False
-                history[-1]["is_best"] = True
-            losses.append((train_loss, val_loss))
-            if stop_after(losses, patience) is not None:
-                break
+        # The job of an epoch also takes the validation loss of the epoch before it.
+        for epoch in range(1, epochs + 2):
+            learn = epoch <= epochs
+            run = _epoch_fn(params, m, v, step, sizes, lr, batch_size, seed, epoch, learn)
+            found = sorted(shards.map(run).collect(), key=lambda r: r["shard"])
+            if train_loss is not None:
+                n_val = sum(r["n_val"] for r in found)
+                val_loss = sum(r["val_sum"] for r in found) / n_val if n_val else 0.0
+                history.append({"epoch": epoch - 1, "train_loss": train_loss, "val_loss": val_loss, "is_best": False})
+                if val_loss < best_val:
+                    best_val, best = val_loss, params.copy()
+                    for h in history:
+                        h["is_best"] = False
+                    history[-1]["is_best"] = True
+                losses.append((train_loss, val_loss))
+                if not learn or stop_after(losses, patience) is not None:
+                    break
+            n = sum(r["n"] for r in found)
+            average = sum(r["state"] * (r["n"] / n) for r in found)
+            params, m, v = average[:size], average[size : 2 * size], average[2 * size :]
+            step += max(r["steps"] for r in found)
+            train_loss = sum(r["loss_sum"] for r in found) / n
     finally:
         shards.unpersist()
-        val.unpersist()
     return NetworkModel(sizes=sizes, params=[float(x) for x in best], state=state, history=history, name=name)
 
 

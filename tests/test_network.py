@@ -106,6 +106,21 @@ def test_sharded_epoch_equals_sequential_adam_for_one_shard(spark):
     assert [h["val_loss"] for h in model.history] == pytest.approx(val_losses, rel=1e-9)
 
 
+def test_more_rows_make_more_shards_not_larger_ones():
+    assert [rg.shard_count(n) for n in (1, 400_000, 1_400_000, 8_000_000)] == [8, 8, 28, 160]
+    assert rg.shard_count(10**9) == 1_000
+
+
+def test_every_shard_is_a_task_of_its_own_and_holds_each_row_once(spark):
+    rows = [(f"o{i:04d}", ("train", "validation", "test")[i % 3], [float(i)] * 17, float(i)) for i in range(900)]
+    df = spark.createDataFrame(rows, "order_id string, split string, features array<double>, delivery_days double")
+    tasks = rg._shards(df, 8).glom().collect()
+    assert [len(t) for t in tasks] == [1] * 8
+    assert sorted(y for [(_, x, ys, _, _)] in tasks for y in ys) == list(range(0, 900, 3))
+    assert sorted(y for [(_, _, _, x, ys)] in tasks for y in ys) == list(range(1, 900, 3))
+    assert all((x[:, 0] == y).all() for [(_, x, y, _, _)] in tasks)
+
+
 @pytest.fixture(scope="module")
 def trained(spark, sf01):
     return dm.trained_model(spark, sf01)
