@@ -24,8 +24,6 @@ SPLITS = ("train", "validation", "test")
 # Split buckets: the top bits of the row hash. Bucket counts are the only
 # thing collected to find the exact split boundaries.
 SPLIT_BUCKET_BITS = 16
-# A vocabulary larger than this is joined with a shuffle instead of inlined.
-MAX_INLINE_VOCABULARY = 10_000
 # Ordinal codes are for categorical columns; a column with more distinct
 # values than this is refused rather than pulled into the fitted state.
 MAX_VOCABULARY = 1_000_000
@@ -170,14 +168,12 @@ def fit_vocabularies(df: DataFrame, columns: Sequence[str]) -> dict[str, list[st
 
 
 def encode(df: DataFrame, column: str, values: Sequence[str], out: str) -> DataFrame:
-    """Code of each value by position in ``values``; null and unseen give -1."""
-    if len(values) <= MAX_INLINE_VOCABULARY:
-        mapping = F.create_map(*[x for i, v in enumerate(values) for x in (F.lit(v), F.lit(i))]) if values else None
-        code = F.coalesce(mapping[F.col(column)], F.lit(-1)) if mapping is not None else F.lit(-1)
-        return df.withColumn(out, code.cast("int"))
-    spark = df.sparkSession
-    table = spark.createDataFrame([(v, i) for i, v in enumerate(values)], f"`{column}` string, `{out}` int")
-    return df.join(table, column, "left").withColumn(out, F.coalesce(F.col(out), F.lit(-1)))
+    """Code of each value by position in ``values``; null and unseen give -1.
+
+    The codes are joined. As an expression with a branch for each value they
+    would make a method so long that the JVM only interprets it."""
+    table = df.sparkSession.createDataFrame([(v, i) for i, v in enumerate(values)], f"`{column}` string, `{out}` int")
+    return df.join(F.broadcast(table), column, "left").withColumn(out, F.coalesce(F.col(out), F.lit(-1)))
 
 
 def vocabulary_table(spark: SparkSession, vocab: dict[str, list[str]]) -> DataFrame:
@@ -210,8 +206,7 @@ def impute(df: DataFrame, columns: Sequence[str], medians: dict, by: str | None
     """Replaces missing and infinite values with the group's median."""
     out = df
     for c in columns:
-        x = _finite_or_null(c)
-        bad = x.isNull() | (x == F.lit(float("inf"))) | (x == F.lit(float("-inf")))
+        x = F.col(c).cast("double")
         if by:
             fill = F.lit(None).cast("double")
             for g, per in medians.items():
@@ -219,7 +214,8 @@ def impute(df: DataFrame, columns: Sequence[str], medians: dict, by: str | None
                     fill = F.when(F.col(by) == F.lit(g), F.lit(float(per[c]))).otherwise(fill)
         else:
             fill = F.lit(medians.get(c)).cast("double")
-        out = out.withColumn(c, F.when(bad, fill).otherwise(x))
+        # NaN counts as greater than infinity.
+        out = out.withColumn(c, F.coalesce(F.when(F.abs(x) < F.lit(float("inf")), x), fill))
     return out
 
 
@@ -331,7 +327,11 @@ def prepare(
         ),
         state.vocabularies,
     )
-    rows = impute(rows, NUMERIC_FEATURES, state.split_medians).dropna(subset=list(FEATURES))
+    rows = impute(rows, NUMERIC_FEATURES, state.split_medians)
+    # Only an input without any value in a split is still missing there.
+    unknown = [c for c in NUMERIC_FEATURES if any(per.get(c) is None for per in state.split_medians.values())]
+    if unknown:
+        rows = rows.dropna(subset=unknown)
     state.means, state.stds, state.scales = fit_scaler(rows.filter(F.col("split") == "train"), FEATURES)
     prepared = rows.select(
         "order_id",

@@ -130,3 +130,12 @@ def test_large_group_path_gives_the_same_medians(spark, sf01, monkeypatch):
     for s, per in small.items():
         for f, v in per.items():
             assert large[s][f] == pytest.approx(v, abs=1e-12), (s, f)
+
+
+def test_a_long_vocabulary_makes_no_long_expression(spark):
+    # The JVM only interprets a method longer than 8,000 bytes.
+    values = [f"value {i:03d}" for i in range(200)]
+    rows = spark.createDataFrame([(v,) for v in [*values, "unseen", None]], "kind string")
+    coded = pp.encode(rows, "kind", values, "code")
+    assert {r["kind"]: r["code"] for r in coded.collect()} == {**{v: i for i, v in enumerate(values)}, "unseen": -1, None: -1}
+    assert "CASE WHEN" not in coded._jdf.queryExecution().optimizedPlan().toString()
