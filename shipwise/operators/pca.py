@@ -4,23 +4,31 @@ to lateness.
 All feature rows are encoded, imputed and standardised with statistics over
 all rows (no split). MLlib's PCA computes the covariance as a distributed
 tree aggregate; only the 17x17 eigen-decomposition happens on the driver.
-Scores are plain column arithmetic, and the correlation of every component
-with lateness is one more aggregate.
+Scores are one small matrix product for each batch of rows, and the correlation
+of every component with lateness is one more aggregate.
 """
 
 from __future__ import annotations
 
 import json
+import sys
 from dataclasses import asdict, dataclass, field
 
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shipwise.operators import network as nn
 from shipwise.operators import preprocessing as pp
 from shipwise.operators.features import CATEGORICALS, FEATURES, NUMERIC_FEATURES
 
+# The matrix product travels to Python workers by value.
+cloudpickle.register_pickle_by_value(sys.modules[nn.__name__])
+
 MAX_COMPONENTS = 15
 
 
@@ -74,17 +82,19 @@ def fit_pca(scaled: DataFrame, max_components: int = MAX_COMPONENTS) -> PcaResul
     return PcaResult([f"PC{c + 1}" for c in range(k)], ratios, loadings)
 
 
-def _score(c: int, pca: PcaResult) -> Column:
-    terms = [F.col("x")[i] * F.lit(w) for i, w in enumerate(pca.loadings[c])]
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total
+def pca_scores(scaled: DataFrame, pca: PcaResult) -> DataFrame:
+    """Each row's scaled inputs projected on every kept component, PC1 first.
+
+    One product for each Arrow batch: as column expressions, the terms of all
+    components make a method so long that the JVM only interprets it."""
+    weights = np.array(pca.loadings).T
 
+    @F.pandas_udf("array<double>")
+    def project(xs: pd.Series) -> pd.Series:
+        return pd.Series(list(nn.rowwise_matmul(np.stack(xs.to_numpy()), weights)) if len(xs) else [], dtype=object)
 
-def pca_scores(scaled: DataFrame, pca: PcaResult) -> DataFrame:
-    """Each row's scaled inputs projected on every kept component, PC1 first."""
-    return scaled.select("order_id", F.array(*[_score(c, pca) for c in range(len(pca.names))]).alias("scores"), "is_late")
+    scores = project("x") if pca.names else F.array().cast("array<double>")
+    return scaled.select("order_id", scores.alias("scores"), "is_late")
 
 
 def explained_variance(spark: SparkSession, pca: PcaResult) -> DataFrame:
