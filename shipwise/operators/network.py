@@ -14,6 +14,8 @@ import numpy as np
 
 ADAM_BETAS = (0.9, 0.999)
 ADAM_EPS = 1e-8
+# Batches of each shard that are put in order at a time.
+GATHERED_BATCHES = 64
 
 
 def layer_sizes(n_inputs: int, hidden_dim: int, num_hidden: int) -> list[int]:
@@ -37,12 +39,13 @@ def init_params(sizes: list[int], seed: int) -> np.ndarray:
 
 
 def unpack(vec: np.ndarray, sizes: list[int]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Weights and biases of each layer, as views of the last dimension of ``vec``."""
     layers, pos = [], 0
     for i in range(len(sizes) - 1):
         w_n = sizes[i + 1] * sizes[i]
-        w = vec[pos : pos + w_n].reshape(sizes[i + 1], sizes[i])
+        w = vec[..., pos : pos + w_n].reshape(*vec.shape[:-1], sizes[i + 1], sizes[i])
         pos += w_n
-        b = vec[pos : pos + sizes[i + 1]]
+        b = vec[..., pos : pos + sizes[i + 1]]
         pos += sizes[i + 1]
         layers.append((w, b))
     return layers
@@ -70,31 +73,33 @@ def forward(vec: np.ndarray, sizes: list[int], x: np.ndarray) -> tuple[np.ndarra
     return h[:, 0], acts
 
 
-def _gradient_into(layers: list, grads: list, x: np.ndarray, y: np.ndarray) -> float:
-    """Writes the gradient of a batch's mean squared error into ``grads`` and
-    returns the error summed over its rows. No single row's result leaves this
-    function, so BLAS may sum in any order."""
+def _gradient_into(layers: list, grads: list, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Writes the gradients of several networks, each for the mean squared error
+    of its own batch, into ``grads`` and returns the errors summed over the rows
+    of each batch. The networks are the first dimension of every array. No
+    single row's result leaves this function, so BLAS may sum in any order."""
     acts = [x]
     for i, (w, b) in enumerate(layers):
-        z = acts[-1] @ w.T
-        z += b
+        z = acts[-1] @ w.transpose(0, 2, 1)
+        z += b[:, None]
         acts.append(np.maximum(z, 0.0, out=z) if i < len(layers) - 1 else z)
-    off = acts.pop() - y[:, None]
-    delta = (2.0 / len(y)) * off
+    off = acts.pop() - y
+    delta = (2.0 / y.shape[1]) * off
     for i in range(len(layers) - 1, -1, -1):
         grad_w, grad_b = grads[i]
-        np.matmul(delta.T, acts[i], out=grad_w)
-        np.add.reduce(delta, axis=0, out=grad_b)
+        np.matmul(delta.transpose(0, 2, 1), acts[i], out=grad_w)
+        np.add.reduce(delta, axis=1, out=grad_b)
         if i > 0:
             delta = delta @ layers[i][0]
             delta *= acts[i] > 0
-    return float(np.vdot(off, off))
+    return (off.transpose(0, 2, 1) @ off)[:, 0, 0]
 
 
 def mse_gradient(vec: np.ndarray, sizes: list[int], x: np.ndarray, y: np.ndarray) -> tuple[float, np.ndarray]:
     """Mean squared error of a batch and its gradient for every parameter."""
-    g = np.empty_like(vec)
-    return _gradient_into(unpack(vec, sizes), unpack(g, sizes), x, y) / len(y), g
+    g = np.empty_like(vec)[None]
+    (error,) = _gradient_into(unpack(vec[None], sizes), unpack(g, sizes), x[None], y[None, :, None])
+    return float(error) / len(y), g[0]
 
 
 def squared_error(vec: np.ndarray, sizes: list[int], x: np.ndarray, y: np.ndarray) -> float:
@@ -109,6 +114,62 @@ def squared_error(vec: np.ndarray, sizes: list[int], x: np.ndarray, y: np.ndarra
     return float(np.vdot(off, off))
 
 
+def _adam_steps(
+    state: np.ndarray, step: int, sizes: list[int], shards: list[tuple], start: int, stop: int, lr: float, batch_size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Adam over the batches of rows ``order[start:stop]`` of each shard, after
+    ``step`` earlier steps. Returns the new state and each shard's summed error."""
+    b1, b2 = ADAM_BETAS
+    vec, m, v = (s.copy() for s in state)
+    g, change = np.empty_like(vec), np.empty_like(vec)
+    layers, grads = unpack(vec, sizes), unpack(g, sizes)  # views, so they follow every step
+    lost = np.zeros(len(shards))
+    for at in range(start, stop, GATHERED_BATCHES * batch_size):
+        picked = [order[at : min(stop, at + GATHERED_BATCHES * batch_size)] for _, _, order in shards]
+        xs = np.stack([x[rows].reshape(-1, batch_size, x.shape[1]) for (x, _, _), rows in zip(shards, picked)], axis=1)
+        ys = np.stack([y[rows].reshape(-1, batch_size, 1) for (_, y, _), rows in zip(shards, picked)], axis=1)
+        for x, y in zip(xs, ys):
+            lost += _gradient_into(layers, grads, x, y)
+            step += 1
+            m *= b1
+            m += np.multiply(g, 1 - b1, out=change)
+            v *= b2
+            g *= g
+            v += np.multiply(g, 1 - b2, out=change)
+            np.sqrt(np.divide(v, 1 - b2**step, out=change), out=change)
+            change += ADAM_EPS
+            np.divide(m, change, out=change)
+            change *= lr / (1 - b1**step)
+            vec -= change
+    return np.stack([vec, m, v]), lost
+
+
+def adam_epochs(
+    vec: np.ndarray, m: np.ndarray, v: np.ndarray, step: int, sizes: list[int], shards: list[tuple], lr: float, batch_size: int
+) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, int, float]]:
+    """:func:`adam_epoch` for each of several shards (x, y, order), all from the
+    same state. A batch is so small that NumPy's calls cost more than its
+    arithmetic, so the shards that still have a full batch take their steps in
+    the same calls. No shard's result depends on the others."""
+    state = np.repeat(np.stack([vec, m, v])[:, None], len(shards), axis=1)
+    lost = np.zeros(len(shards))
+    n = np.array([len(order) for _, _, order in shards])
+    full = n // batch_size * batch_size
+    start = 0
+    for stop in np.unique(full[full > 0]).tolist():
+        going = np.flatnonzero(full >= stop)
+        state[:, going], error = _adam_steps(
+            state[:, going], step + start // batch_size, sizes, [shards[i] for i in going], start, stop, lr, batch_size
+        )
+        lost[going] += error
+        start = stop
+    for i in np.flatnonzero(n > full).tolist():
+        rest = int(n[i] - full[i])
+        state[:, [i]], error = _adam_steps(state[:, [i]], step + int(full[i]) // batch_size, sizes, [shards[i]], int(full[i]), int(n[i]), lr, rest)
+        lost[i] += error[0]
+    return [(*state[:, i], step + -(-int(n[i]) // batch_size), float(lost[i])) for i in range(len(shards))]
+
+
 def adam_epoch(
     vec: np.ndarray,
     m: np.ndarray,
@@ -124,26 +185,7 @@ def adam_epoch(
     """One pass of mini-batch Adam over rows in ``order``. Returns the new
     parameters and moments, the step count and the sum over batches of
     (batch loss x batch rows), taken while the weights move."""
-    b1, b2 = ADAM_BETAS
-    vec, m, v = vec.copy(), m.copy(), v.copy()
-    g, change = np.empty_like(vec), np.empty_like(vec)
-    layers, grads = unpack(vec, sizes), unpack(g, sizes)  # views, so they follow every step
-    x, y = x[order], y[order]
-    loss_sum = 0.0
-    for start in range(0, len(order), batch_size):
-        loss_sum += _gradient_into(layers, grads, x[start : start + batch_size], y[start : start + batch_size])
-        step += 1
-        m *= b1
-        m += np.multiply(g, 1 - b1, out=change)
-        v *= b2
-        g *= g
-        v += np.multiply(g, 1 - b2, out=change)
-        np.sqrt(np.divide(v, 1 - b2**step, out=change), out=change)
-        change += ADAM_EPS
-        np.divide(m, change, out=change)
-        change *= lr / (1 - b1**step)
-        vec -= change
-    return vec, m, v, step, loss_sum
+    return adam_epochs(vec, m, v, step, sizes, [(x, y, order)], lr, batch_size)[0]
 
 
 def input_gradient(vec: np.ndarray, sizes: list[int], x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -5,10 +5,10 @@ Training rows are assigned to shards by a hash of the order key, one partition
 for each shard, and packed into blocks of numbers. The blocks are persisted, so
 an epoch neither shuffles rows nor converts them again. Each epoch is one Spark
 job: it sends out the parameters and Adam moments (a few thousand numbers),
-takes their loss on the shard's validation rows, runs one seeded pass of
+takes their loss on each shard's validation rows, runs one seeded pass of
 mini-batch Adam over its training rows, and averages the shard results weighted
-by rows. The number of shards grows with the rows, so that a task's time and
-memory do not. Only parameters and losses ever reach the driver.
+by rows. The number of shards grows with the rows, and a task trains a bounded
+number of them side by side. Only parameters and losses ever reach the driver.
 """
 
 from __future__ import annotations
@@ -38,6 +38,8 @@ cloudpickle.register_pickle_by_value(sys.modules[nn.__name__])
 # in every epoch. One shard is plain sequential Adam. The upper bound keeps the
 # averaging of their parameters small.
 SHARD_ROWS, LEAST_SHARDS, MOST_SHARDS = 50_000, 8, 1_000
+# Shards that one task may train; a shard of full size takes about 10 MB.
+TASK_SHARDS = 16
 
 
 @dataclass
@@ -142,16 +144,22 @@ def _shards(prepared: DataFrame, n_shards: int) -> RDD:
     return placed.mapInArrow(_pack_fn(), "shard int, held_out boolean, x binary, y binary").rdd.mapPartitions(_join_fn(len(FEATURES)))
 
 
+def task_count(n_shards: int, cores: int) -> int:
+    """Tasks that train ``n_shards`` shards on ``cores`` cores: as few for each core as their memory allows."""
+    return min(n_shards, cores * math.ceil(n_shards / (cores * TASK_SHARDS)))
+
+
 def _epoch_fn(params: np.ndarray, m: np.ndarray, v: np.ndarray, step: int, sizes, lr, batch_size, seed, epoch, learn: bool):
-    """Validation loss of ``params`` over one shard and, if it is to ``learn``, an epoch of training from them."""
+    """For each shard of a task, the validation loss of ``params`` and, if it is to ``learn``, an epoch of training from them."""
 
-    def run(rows: tuple) -> dict:
-        shard, x, y, x_val, y_val = rows
-        found = {"shard": shard, "n_val": len(y_val), "val_sum": nn.squared_error(params, sizes, x_val, y_val)}
+    def run(shards: Iterator[tuple]) -> list[dict]:
+        shards = list(shards)
+        found = [{"shard": s, "n_val": len(y_val), "val_sum": nn.squared_error(params, sizes, x_val, y_val)} for s, _, _, x_val, y_val in shards]
         if learn:
-            order = np.random.default_rng([seed, epoch, shard]).permutation(len(y))
-            *state, after, loss_sum = nn.adam_epoch(params, m, v, step, sizes, x, y, order, lr, batch_size)
-            found |= {"n": len(y), "loss_sum": loss_sum, "steps": after - step, "state": np.concatenate(state)}
+            order = lambda shard, n: np.random.default_rng([seed, epoch, shard]).permutation(n)
+            rows = [(x, y, order(shard, len(y))) for shard, x, y, _, _ in shards]
+            for one, (_, y, _), (*state, after, loss_sum) in zip(found, rows, nn.adam_epochs(params, m, v, step, sizes, rows, lr, batch_size)):
+                one |= {"n": len(y), "loss_sum": loss_sum, "steps": after - step, "state": np.concatenate(state)}
         return found
 
     return run
@@ -183,16 +191,21 @@ def fit(
     seed: int = 42,
     n_shards: int | None = None,
     name: str = "default",
+    side_by_side: int = 1,
 ) -> NetworkModel:
     """Trains on the ``train`` split and keeps the weights of the epoch with
     the strictly lowest validation loss. Stops after ``patience`` consecutive
     epochs whose validation loss exceeds their training loss. The output bias
     starts at the mean train label, so training sets out from the constant
-    prediction it has to beat."""
+    prediction it has to beat. ``side_by_side`` is the number of networks that
+    are trained at the same time and share the cores."""
     labels = prepared.filter(F.col("split") == "train").agg(F.avg("delivery_days").alias("mean"), F.count(F.lit(1)).alias("n")).first()
     if labels["mean"] is None:
         raise ValueError("no training rows")
-    shards = _shards(prepared, n_shards or shard_count(labels["n"])).persist(StorageLevel.MEMORY_AND_DISK)
+    n_shards = n_shards or shard_count(labels["n"])
+    # Which shards share a task changes no result.
+    tasks = task_count(n_shards, max(1, prepared.sparkSession.sparkContext.defaultParallelism // side_by_side))
+    shards = _shards(prepared, n_shards).coalesce(tasks).persist(StorageLevel.MEMORY_AND_DISK)
 
     sizes = nn.layer_sizes(len(FEATURES), hidden_dim, num_hidden)
     size = nn.n_params(sizes)
@@ -210,7 +223,7 @@ def fit(
         for epoch in range(1, epochs + 2):
             learn = epoch <= epochs
             run = _epoch_fn(params, m, v, step, sizes, lr, batch_size, seed, epoch, learn)
-            found = sorted(shards.map(run).collect(), key=lambda r: r["shard"])
+            found = sorted(shards.mapPartitions(run).collect(), key=lambda r: r["shard"])
             if train_loss is not None:
                 n_val = sum(r["n_val"] for r in found)
                 val_loss = sum(r["val_sum"] for r in found) / n_val if n_val else 0.0

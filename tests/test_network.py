@@ -106,6 +106,23 @@ def test_sharded_epoch_equals_sequential_adam_for_one_shard(spark):
     assert [h["val_loss"] for h in model.history] == pytest.approx(val_losses, rel=1e-9)
 
 
+def test_shards_trained_side_by_side_match_each_trained_alone():
+    rng = np.random.default_rng(2)
+    sizes = nn.layer_sizes(5, 4, 2)
+    vec = nn.init_params(sizes, 1)
+    zero = np.zeros_like(vec)
+    shards = [(rng.normal(size=(n, 5)), rng.normal(size=n), rng.permutation(n)) for n in (130, 0, 64, 30, 5000)]
+    for shard, found in zip(shards, nn.adam_epochs(vec, zero, zero, 3, sizes, shards, 1e-2, 32)):
+        alone = nn.adam_epoch(vec, zero, zero, 3, sizes, *shard, 1e-2, 32)
+        assert found[3] == alone[3] == 3 + -(-len(shard[1]) // 32)
+        assert np.allclose(np.concatenate(found[:3]), np.concatenate(alone[:3]), rtol=1e-12, atol=1e-15)
+        assert found[4] == pytest.approx(alone[4])
+
+
+def test_tasks_hold_several_shards_but_not_more_than_fit():
+    assert [rg.task_count(n, 8) for n in (1, 8, 28, 128, 129, 1_000)] == [1, 8, 8, 8, 16, 64]
+
+
 def test_more_rows_make_more_shards_not_larger_ones():
     assert [rg.shard_count(n) for n in (1, 400_000, 1_400_000, 8_000_000)] == [8, 8, 28, 160]
     assert rg.shard_count(10**9) == 1_000
