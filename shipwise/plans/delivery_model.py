@@ -236,14 +236,16 @@ def backtest_delivery_model(spark: SparkSession, tables_dir: str) -> DataFrame:
             return None
         prepared, state = pp.prepare(pp.split_assignment(train, fractions=(0.8, 0.2, 0.0)))
         hidden, layers, lr, epochs = CONFIGS["default"]
-        model = rg.fit(written(prepared, "backtest-rows"), state, hidden_dim=hidden, num_hidden=layers, lr=lr, epochs=epochs)
+        shape = {"hidden_dim": hidden, "num_hidden": layers, "lr": lr, "epochs": epochs}
+        model = rg.fit(written(prepared, "backtest-rows"), state, **shape, side_by_side=SIDE_BY_SIDE)
         off = lambda days: F.avg(F.abs(days - F.col("delivery_days")))
         scored = predicted_days(model, test.withColumn("promised", F.col("estimated_days")))
         errors = scored.agg(F.count(F.lit(1)), off(F.col("predicted_days")), off(F.col("promised")), off(F.lit(learned["mean"]))).first()
         return f"{at.year}-Q{(at.month + 2) // 3}", learned["n"], *errors
 
+    # The last quarters learn from the most orders. They go first, so that none of them is left to run alone.
     with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
-        found = [r for r in pool.map(replay, quarters) if r]
+        found = [r for r in pool.map(replay, reversed(quarters)) if r][::-1]
     return spark.createDataFrame(found, "quarter string, n_train bigint, n_test bigint, model_mae double, promise_mae double, constant_mae double")
 
 
