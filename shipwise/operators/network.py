@@ -16,6 +16,8 @@ ADAM_BETAS = (0.9, 0.999)
 ADAM_EPS = 1e-8
 # Batches of each shard that are put in order at a time.
 GATHERED_BATCHES = 64
+# Rows whose errors are taken at a time.
+ERROR_ROWS = 1024
 
 
 def layer_sizes(n_inputs: int, hidden_dim: int, num_hidden: int) -> list[int]:
@@ -73,44 +75,78 @@ def forward(vec: np.ndarray, sizes: list[int], x: np.ndarray) -> tuple[np.ndarra
     return h[:, 0], acts
 
 
-def _gradient_into(layers: list, grads: list, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+def _joined(sizes: list[int]) -> np.ndarray:
+    """The order of the parameters in which every unit's bias follows its weights.
+    With a row of ones below its inputs, a layer is then a single product."""
+    layers = unpack(np.arange(n_params(sizes)), sizes)
+    return np.concatenate([np.column_stack([w, b]).ravel() for w, b in layers])
+
+
+def _joined_layers(vec: np.ndarray, sizes: list[int]) -> list[np.ndarray]:
+    """Weights and biases of each layer in one array, as views of ``vec`` in the order of :func:`_joined`."""
+    ends = np.cumsum([(n + 1) * units for n, units in zip(sizes, sizes[1:])])[:-1]
+    parts = np.split(vec, ends, axis=-1)
+    return [part.reshape(*vec.shape[:-1], units, n + 1) for part, n, units in zip(parts, sizes, sizes[1:])]
+
+
+def _activations(sizes: list[int], networks: int, rows: int) -> list[np.ndarray]:
+    """Room for the outputs of every hidden layer, with a row of ones below them."""
+    return [np.ones((networks, units + 1, rows)) for units in sizes[1:-1]]
+
+
+def _gradient_into(layers: list, grads: list, room: list, x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Writes the gradients of several networks, each for the mean squared error
     of its own batch, into ``grads`` and returns the errors summed over the rows
-    of each batch. The networks are the first dimension of every array. No
-    single row's result leaves this function, so BLAS may sum in any order."""
-    acts = [x]
-    for i, (w, b) in enumerate(layers):
-        z = acts[-1] @ w.transpose(0, 2, 1)
-        z += b[:, None]
-        acts.append(np.maximum(z, 0.0, out=z) if i < len(layers) - 1 else z)
-    off = acts.pop() - y
-    delta = (2.0 / y.shape[1]) * off
+    of each batch. The networks are the first dimension of every array and the
+    rows of a batch the last, which is the faster way round for layers that are
+    narrower than a batch. No single row's result leaves this function, so BLAS
+    may sum in any order."""
+    acts = [x, *room]
+    for layer, before, after in zip(layers, acts, room):
+        np.matmul(layer, before, out=after[:, :-1])
+        np.maximum(after, 0.0, out=after)
+    off = layers[-1] @ acts[-1] - y
+    delta = (2.0 / y.shape[2]) * off
     for i in range(len(layers) - 1, -1, -1):
-        grad_w, grad_b = grads[i]
-        np.matmul(delta.transpose(0, 2, 1), acts[i], out=grad_w)
-        np.add.reduce(delta, axis=1, out=grad_b)
+        np.matmul(delta, acts[i].transpose(0, 2, 1), out=grads[i])
         if i > 0:
-            delta = delta @ layers[i][0]
-            delta *= acts[i] > 0
-    return (off.transpose(0, 2, 1) @ off)[:, 0, 0]
+            delta = layers[i][:, :, :-1].transpose(0, 2, 1) @ delta
+            delta *= acts[i][:, :-1] > 0
+    return (off @ off.transpose(0, 2, 1))[:, 0, 0]
+
+
+def _columns(shards: list[np.ndarray], batch_size: int) -> np.ndarray:
+    """The batches of equally many rows of each shard, with a column for each row and a row of ones below."""
+    n, width = shards[0].shape
+    out = np.ones((n // batch_size, len(shards), width + 1, batch_size))
+    for i, x in enumerate(shards):
+        out[:, i, :-1] = x.reshape(-1, batch_size, width).transpose(0, 2, 1)
+    return out
 
 
 def mse_gradient(vec: np.ndarray, sizes: list[int], x: np.ndarray, y: np.ndarray) -> tuple[float, np.ndarray]:
     """Mean squared error of a batch and its gradient for every parameter."""
-    g = np.empty_like(vec)[None]
-    (error,) = _gradient_into(unpack(vec[None], sizes), unpack(g, sizes), x[None], y[None, :, None])
-    return float(error) / len(y), g[0]
+    order = _joined(sizes)
+    g, found = np.empty((1, len(vec))), np.empty(len(vec))
+    layers, grads = _joined_layers(vec[None, order], sizes), _joined_layers(g, sizes)
+    (error,) = _gradient_into(layers, grads, _activations(sizes, 1, len(y)), _columns([x], len(y))[0], y[None, None])
+    found[order] = g[0]
+    return float(error) / len(y), found
 
 
 def squared_error(vec: np.ndarray, sizes: list[int], x: np.ndarray, y: np.ndarray) -> float:
     """Squared error summed over all rows."""
-    h = x
+    off = np.empty(len(y))
     layers = unpack(vec, sizes)
-    for i, (w, b) in enumerate(layers):
-        h = h @ w.T + b
-        if i < len(layers) - 1:
-            np.maximum(h, 0.0, out=h)
-    off = h[:, 0] - y
+    for at in range(0, len(y), ERROR_ROWS):  # so few rows that the processor's cache holds their activations
+        h = x[at : at + ERROR_ROWS].T
+        for i, (w, b) in enumerate(layers):
+            h = w @ h
+            h += b[:, None]
+            if i < len(layers) - 1:
+                np.maximum(h, 0.0, out=h)
+        off[at : at + ERROR_ROWS] = h[0]
+    off -= y
     return float(np.vdot(off, off))
 
 
@@ -120,16 +156,18 @@ def _adam_steps(
     """Adam over the batches of rows ``order[start:stop]`` of each shard, after
     ``step`` earlier steps. Returns the new state and each shard's summed error."""
     b1, b2 = ADAM_BETAS
-    vec, m, v = (s.copy() for s in state)
+    joined = _joined(sizes)
+    vec, m, v = (np.ascontiguousarray(s[:, joined]) for s in state)
     g, change = np.empty_like(vec), np.empty_like(vec)
-    layers, grads = unpack(vec, sizes), unpack(g, sizes)  # views, so they follow every step
+    layers, grads = _joined_layers(vec, sizes), _joined_layers(g, sizes)  # views, so they follow every step
+    room = _activations(sizes, len(shards), batch_size)
     lost = np.zeros(len(shards))
     for at in range(start, stop, GATHERED_BATCHES * batch_size):
         picked = [order[at : min(stop, at + GATHERED_BATCHES * batch_size)] for _, _, order in shards]
-        xs = np.stack([x[rows].reshape(-1, batch_size, x.shape[1]) for (x, _, _), rows in zip(shards, picked)], axis=1)
-        ys = np.stack([y[rows].reshape(-1, batch_size, 1) for (_, y, _), rows in zip(shards, picked)], axis=1)
+        xs = _columns([x[rows] for (x, _, _), rows in zip(shards, picked)], batch_size)
+        ys = np.stack([y[rows].reshape(-1, 1, batch_size) for (_, y, _), rows in zip(shards, picked)], axis=1)
         for x, y in zip(xs, ys):
-            lost += _gradient_into(layers, grads, x, y)
+            lost += _gradient_into(layers, grads, room, x, y)
             step += 1
             m *= b1
             m += np.multiply(g, 1 - b1, out=change)
@@ -141,7 +179,9 @@ def _adam_steps(
             np.divide(m, change, out=change)
             change *= lr / (1 - b1**step)
             vec -= change
-    return np.stack([vec, m, v]), lost
+    after = np.empty_like(state)
+    after[:, :, joined] = np.stack([vec, m, v])
+    return after, lost
 
 
 def adam_epochs(

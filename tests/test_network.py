@@ -3,6 +3,8 @@ quality, save and load."""
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -28,6 +30,20 @@ def test_gradient_matches_finite_differences():
         assert g[i] == pytest.approx(num, rel=1e-4, abs=1e-6)
 
 
+def test_validation_loss_holds_few_activations_at_a_time():
+    sizes = nn.layer_sizes(17, 10, 4)
+    vec = nn.init_params(sizes, 1)
+    rng = np.random.default_rng(0)
+    x, y = rng.normal(size=(40_000, 17)), rng.normal(size=40_000)
+    tracemalloc.start()
+    found = nn.squared_error(vec, sizes, x, y)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    out, _ = nn.forward(vec, sizes, x)
+    assert found == pytest.approx(float(((out - y) ** 2).sum()), rel=1e-9)
+    assert most < 2_000_000
+
+
 def test_input_gradient_matches_finite_differences():
     sizes = nn.layer_sizes(4, 6, 3)
     vec = nn.init_params(sizes, 5)
