@@ -13,9 +13,10 @@ group of near copies in about as many comparisons as it has members. Halves
 whose documents are all in one component by then are settled. The tables are
 formed from the others, and every pair that meets in a table but is in
 different components is compared, so no candidate link between components is
-left out. Only pairs that cannot be similar enough are spared: a shingle that
-no other unsettled document has is common to no pair, which bounds the
-similarity from above. A link counts only if the full shingle sets confirm it.
+left out. Only pairs that cannot be similar enough are spared, by two exact
+bounds: a shingle that no other unsettled document has is common to no pair,
+and the parities of two sets, folded into a few bits, differ in no more places
+than the sets do. A link counts only if the full shingle sets confirm it.
 """
 
 from __future__ import annotations
@@ -44,8 +45,8 @@ HUB_ROUNDS = 2
 #: Two bits of every minhash make a sketch. Sets at similarity 0.8 differ in 15 of 100 of these
 #: bit pairs; four deviations more rule a pair out before its sets are fetched.
 SKETCH_DIFFERENCE = 0.251
-#: Shingles of partner sets that may be broadcast, 8 bytes each.
-MAX_BROADCAST_SHINGLES = 6_000_000
+#: Bits that tell for a part of all possible shingles whether a set has an odd number of them.
+PARITY_BITS = 1024
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -104,11 +105,21 @@ def _signatures(size: int):
     return run
 
 
+def parities(found: np.ndarray) -> np.ndarray:
+    """Which of ``PARITY_BITS`` parts hold an odd number of the shingles. A
+    shingle that only one of two sets has changes one bit, so the sets differ
+    in at least as many shingles as their parities do in bits."""
+    odd = np.bincount((found % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        longs = pa.list_(pa.int64())
         for batch in batches:
-            found = [shingles(text.as_py(), size).view(np.int64) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["id", "shingles"])
+            found = [shingles(text.as_py(), size) for text in batch.column(1)]
+            columns = [pa.array([x.view(np.int64) for x in found], longs), pa.array([parities(x) for x in found], longs)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "shingles", "parities"])
 
     return run
 
@@ -150,16 +161,24 @@ def _may_link(one: str, other: str, percent: int) -> Column:
     return (100 * common >= percent * (of(one, "size") + of(other, "size") - common)) & (apart <= int(SKETCH_DIFFERENCE * hashes))
 
 
+def _differ_little(one: str, other: str, percent: int) -> Column:
+    """Whether the parities of two sets allow them to be similar enough."""
+    differs = lambda i: F.get(f"{one}.parities", F.lit(i)).bitwiseXOR(F.get(f"{other}.parities", F.lit(i)))
+    apart = sum((F.bit_count(differs(i)) for i in range(PARITY_BITS // 64)), F.lit(0))
+    return (100 + percent) * apart <= (100 - percent) * (F.col(f"{one}.size") + F.col(f"{other}.size"))
+
+
 def _within_reach(halves: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``halves`` with the reach of each document: its shingles that another of them has too.
+    """``halves`` with the parities and the reach of each document: its shingles that another of them has too.
 
     Documents with too many shingles of their own to be linked are left out."""
     ids = small_side(stored(halves.select("doc.id").distinct(), "unsettled"))
     holders = sets.join(ids, "id", "left_semi").select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
     own = holders.agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n")).filter("n = 1").groupBy("id").agg(F.count(F.lit(1)).alias("own"))
-    found = halves.join(own, halves["doc.id"] == own["id"], "left")
+    known = sets.join(ids, "id", "left_semi").select("id", "parities").join(own, "id", "left")
+    found = halves.join(known, halves["doc.id"] == known["id"])
     reach = F.col("doc.size") - F.coalesce("own", F.lit(0))
-    found = found.select("half", "place", F.col("doc").withField("reach", reach).alias("doc"))
+    found = found.select("half", "place", F.col("doc").withField("reach", reach).withField("parities", F.col("parities")).alias("doc"))
     return found.filter(100 * F.col("doc.reach") >= percent * F.col("doc.size"))
 
 
@@ -177,15 +196,12 @@ def _pair(one: str, other: str) -> list[Column]:
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose shingle sets are similar enough.
 
-    Few documents are partners (b) of many. If their sets are small enough to
-    be broadcast, no set is shuffled for each of its pairs. As long as the
-    pairs themselves can be broadcast, they travel to the sets and not the
-    sets to them."""
+    As long as the pairs can be broadcast, they travel to the sets and not the
+    sets to them. Whole sets are never broadcast: the driver would have to
+    hold them."""
     pairs = small_side(stored(pairs.distinct(), "candidate-pairs"))
     partners = sets.join(small_side(pairs.select(F.col("b").alias("id")).distinct()), "id", "left_semi")
     partners = partners.select(F.col("id").alias("b"), F.col("shingles").alias("b_set"))
-    if (partners.agg(F.sum(F.size("b_set"))).first()[0] or 0) <= MAX_BROADCAST_SHINGLES:
-        partners = F.broadcast(partners)
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("a_set")), "a").join(partners, "b")
     common = F.size(F.array_intersect("a_set", "b_set"))
     return both.filter(100 * common >= percent * (F.size("a_set") + F.size("b_set") - common)).select("a", "b")
@@ -224,7 +240,7 @@ def near_duplicates(
     doc = F.struct("id", F.col("id").alias("component"), F.col("n_shingles").alias("size"), F.col("n_shingles").alias("reach"), "sketch").alias("doc")
     halves = stored(halves.join(distinct.select("id", doc), "id").select("half", "place", "doc"), "shared-halves")
     meeting = stored(halves.select("doc.id").distinct(), "meeting")
-    sets = found.join(small_side(meeting), "id", "left_semi").mapInArrow(_sets(size), f"id {id_type}, shingles array<bigint>")
+    sets = found.join(small_side(meeting), "id", "left_semi").mapInArrow(_sets(size), f"id {id_type}, shingles array<bigint>, parities array<bigint>")
     sets = stored(sets.dropDuplicates(["id"]), "shingle-sets")
 
     links = None
@@ -256,6 +272,7 @@ def near_duplicates(
         (F.col("in_main") | (F.col("doc.id") > F.col("with.id")))
         & (F.col("doc.component") != F.col("with.component"))
         & _may_link("doc", "with", percent)
+        & _differ_little("doc", "with", percent)
         & _first_table("marks", "with_marks")
     )
     links = stored(links.unionByName(_linked(pairs.select(*_pair("doc", "with")), sets, percent)), "links")

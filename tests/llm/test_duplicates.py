@@ -7,11 +7,12 @@ import itertools
 import random
 import re
 
+import numpy as np
 import pytest
 
 from shipwise.llm.decontamination import contamination_report, drop_contaminated
 from shipwise.llm.digest_index import deduplicate, open_index
-from shipwise.llm.near_duplicates import components, drop_near_duplicates, near_duplicates
+from shipwise.llm.near_duplicates import _differ_little, components, drop_near_duplicates, near_duplicates, parities
 from shipwise.llm.repeated_spans import remove_repeated_spans, sentences
 from shipwise.session import fresh_dir
 
@@ -58,6 +59,21 @@ def test_near_duplicates_match_all_pairs(spark):
     }
 
 
+def test_only_sets_that_differ_too_much_are_spared(spark):
+    rng = np.random.default_rng(6)
+    rows, similar = [], []
+    for common, alone in ((0, 1), (1, 0), (300, 2), (320, 40), (319, 40), (300, 50), (8000, 1000), (10, 4000)):
+        both, *alones = (rng.integers(0, 2**63, n, np.uint64) for n in (common, alone, alone))
+        pair = [np.concatenate([both, other]) for other in alones]
+        rows.append(tuple({"size": len(x), "parities": parities(x).tolist()} for x in pair))
+        similar.append(100 * common >= 80 * (common + 2 * alone))
+    sides = "struct<size: bigint, parities: array<bigint>>"
+    found = spark.createDataFrame(rows, f"one {sides}, other {sides}").select(_differ_little("one", "other", 80)).collect()
+    assert all(kept for (kept,), alike in zip(found, similar) if alike)
+    # Sets of ordinary size at a similarity of 0.75 are told from those at 0.8.
+    assert not found[5][0]
+
+
 def test_near_duplicates_of_odd_rows(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_duplicates(empty).count() == 0
