@@ -27,7 +27,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shipwise.llm.work import replacing, shipped, stored
+from shipwise.llm.work import replacing, shipped, shuffles_freed, stored
 from shipwise.session import fresh_dir
 
 # Executors need not have this package: what runs there travels with the tasks.
@@ -412,7 +412,8 @@ def learn_ngrams(docs: DataFrame, text: str = "text", folder: str | None = None,
     fields = "part int, keys binary, counts binary"
 
     counted = texts.mapInArrow(_counted(lambda stream: stream[1:], lambda keys: _hash_range(keys, parts)), fields)
-    words = counted.groupBy("part").applyInPandas(_write_words(folder), "part int, words bigint, tokens bigint").collect()
+    with shuffles_freed(spark):
+        words = counted.groupBy("part").applyInPandas(_write_words(folder), "part int, words bigint, tokens bigint").collect()
     if not words:
         return model
     model.word_starts = _starts({r["part"]: r["words"] for r in words}, parts)
@@ -424,7 +425,8 @@ def learn_ngrams(docs: DataFrame, text: str = "text", folder: str | None = None,
         return (ids[:-1] << np.uint64(32)) | ids[1:]
 
     counted = texts.mapInArrow(_counted(pairs, model.pair_range), fields)
-    written = counted.groupBy("part").applyInPandas(_write_pairs(folder), "part int, pairs bigint").collect()
+    with shuffles_freed(spark):
+        written = counted.groupBy("part").applyInPandas(_write_pairs(folder), "part int, pairs bigint").collect()
     model.pair_starts = _starts({r["part"]: r["pairs"] for r in written}, parts)
     if int(model.pair_starts[-1]).bit_length() + int(model.word_bits) > 64:
         raise ValueError("too many different words and pairs for keys of 64 bits")
@@ -446,8 +448,9 @@ def learn_ngrams(docs: DataFrame, text: str = "text", folder: str | None = None,
     statistics = stored(found.applyInPandas(_write_pair_statistics(model), fields), "word-statistics")
     model.pair_discounts = _summaries(statistics, parts)[1]
     found = statistics.filter("part >= 0").groupBy("part")
-    found = found.applyInPandas(_write_statistics(folder, model.word_starts), "part int, n1 bigint, n2 bigint, n3 bigint, n4 bigint, more bigint")
-    n = np.array([r[1:] for r in found.collect()], float).sum(axis=0)
+    with shuffles_freed(spark):
+        found = found.applyInPandas(_write_statistics(folder, model.word_starts), "part int, n1 bigint, n2 bigint, n3 bigint, n4 bigint, more bigint")
+        n = np.array([r[1:] for r in found.collect()], float).sum(axis=0)
     model.word_discounts, model.continued = _discounts(list(n[:4])), np.array([n[0], n[1], n[4]])
     return model
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import cloudpickle
@@ -16,13 +17,29 @@ from shipwise.session import fresh_dir
 MAX_BROADCAST_ROWS = 1_000_000
 
 
+#: Makes Spark remove the shuffle files of a query when it ends, and not when the driver happens to collect garbage.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Queries that are made and run in this block leave no shuffle files on the executors' disks."""
+    before = spark.conf.get(FREE_SHUFFLES, None)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(FREE_SHUFFLES) if before is None else spark.conf.set(FREE_SHUFFLES, before)
+
+
 def stored(df: DataFrame, kind: str) -> DataFrame:
     """``df`` written once to the shared work folder and read back.
 
     Later jobs read the files instead of repeating the work, and nothing is
-    lost with an executor."""
+    lost with an executor. The shuffle files of ``df`` are removed."""
     path = fresh_dir(df.sparkSession, f"llm/{kind}")
-    df.write.parquet(path)
+    with shuffles_freed(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -6,6 +6,7 @@ import math
 import os
 import subprocess
 import sys
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -88,6 +89,26 @@ def test_perplexity_uses_two_words_of_context(spark):
     assert single < lower < single + (2 * d2[0] + d2[1]) / 4
 
 
+def _shuffle_files(spark, most: int = 0) -> int:
+    """Shuffle files on this machine's disk. Spark removes them in the background: waits up to 10 s until there are at most so many."""
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    for _ in range(20):
+        found = disk.getAllFiles().mkString("\n").count("/shuffle_")
+        if found <= most:
+            break
+        time.sleep(0.5)
+    return found
+
+
+def test_counting_leaves_no_shuffle_files(spark):
+    docs = spark.createDataFrame([(i, f"the cat sat on mat {i}") for i in range(50)], "doc_id bigint, text string")
+    before = _shuffle_files(spark)
+    learn_ngrams(docs)
+    assert _shuffle_files(spark, before) <= before
+    assert len(stored(docs.groupBy("text").count(), "counts").collect()) == 50
+    assert _shuffle_files(spark, before) <= before
+
+
 def test_empty_training_text(spark):
     nothing = spark.createDataFrame([], SCHEMA)
     found = score_texts(spark.createDataFrame([(1, "a", "", "")], SCHEMA), learn_ngrams(nothing)).collect()
